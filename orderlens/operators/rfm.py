@@ -166,6 +166,9 @@ FROM s
 """
 
 
+MART_KEYS = (CUSTOMER_ID, COUNTRY)
+
+
 def customer_mart(lines: DataFrame, method: str = "range") -> DataFrame:
     """Master table per customer and delivery country.
 
@@ -174,8 +177,17 @@ def customer_mart(lines: DataFrame, method: str = "range") -> DataFrame:
     last order time, RFM metrics and scores, segment, AOV (rounded to 2
     places, NULL for no orders) and lifespan in days.
     """
-    keys = (CUSTOMER_ID, COUNTRY)
-    scored = score_metrics(rfm_metrics(lines, keys), keys=keys, method=method)
+    return score_mart(rfm_metrics(lines, MART_KEYS), method=method)
+
+
+def score_mart(metrics: DataFrame, method: str = "range") -> DataFrame:
+    """The customer mart from per-(customer, country) RFM metrics.
+
+    ``metrics`` holds ``customer_id, country, first_date, last_date, recency,
+    frequency, monetary``; the incremental mart refresh scores its merged
+    state with this same function.
+    """
+    scored = score_metrics(metrics, keys=MART_KEYS, method=method)
     return scored.select(
         CUSTOMER_ID,
         COUNTRY,

@@ -1,0 +1,139 @@
+"""Tables that jobs write, replace and append to without deleting files.
+
+A table is a folder. Every write lands in a new subfolder and becomes visible
+only when a commit record naming it is appended to the table's ``_commits``
+folder (Spark's readers skip folders that start with an underscore). So:
+
+* readers never see a half-written table, and a failed write leaves nothing
+  visible: the next run simply writes again;
+* a rerun *replaces* a table by committing a newer snapshot, and *appends*
+  by committing one more batch; a batch id that is already committed is
+  skipped, which makes replays of the same batch harmless;
+* no write removes files. Older snapshots stay for audit or rollback until
+  a retention job of the operator's choosing removes them.
+
+One job writes a given table at a time. The commit log holds one tiny row per
+commit, so reading it costs one small scan.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMITS = "_commits"
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("committed_at", T.StringType()),
+        T.StructField("note", T.StringType()),
+    ]
+)
+
+
+def _stamp() -> str:
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1e6) % 10**6:06d}"
+
+
+def commits(spark: SparkSession, table: str) -> DataFrame:
+    """The commit records of ``table`` (empty when nothing was committed)."""
+    try:
+        return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{table}/{_COMMITS}")
+    except Exception as err:  # the folder does not exist before the first commit
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], _COMMIT_SCHEMA)
+        raise
+
+
+def _commit(spark: SparkSession, table: str, record: dict) -> None:
+    row = [tuple(record.get(f.name) for f in _COMMIT_SCHEMA.fields)]
+    spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{table}/{_COMMITS}"
+    )
+
+
+def _write_folder(df: DataFrame, table: str, prefix: str) -> tuple[str, None]:
+    folder = f"{prefix}-{_stamp()}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{table}/{folder}")
+    return folder, None
+
+
+def replace_table(df: DataFrame, table: str, note: str | None = None) -> str:
+    """Write ``df`` as the new current snapshot of ``table``; returns its path."""
+    folder, rows = _write_folder(df, table, "snapshot")
+    _commit(
+        df.sparkSession,
+        table,
+        {"batch_id": folder, "folder": folder, "kind": "snapshot", "rows": rows,
+         "committed_at": _stamp(), "note": note},
+    )
+    return f"{table}/{folder}"
+
+
+def latest_commit(spark: SparkSession, table: str, kind: str = "snapshot"):
+    """The newest commit record of ``kind``, or None."""
+    rows = (
+        commits(spark, table)
+        .filter(F.col("kind") == kind)
+        .orderBy(F.col("committed_at").desc(), F.col("folder").desc())
+        .limit(1)
+        .collect()
+    )
+    return rows[0] if rows else None
+
+
+def read_table(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current snapshot of ``table``; empty with ``schema`` when there is none."""
+    last = latest_commit(spark, table)
+    if last is None:
+        if schema is None:
+            raise FileNotFoundError(f"no committed snapshot in {table}")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{table}/{last['folder']}")
+
+
+def committed_batch_ids(spark: SparkSession, table: str) -> set[str]:
+    """Ids of the batches appended to ``table`` so far."""
+    rows = commits(spark, table).filter(F.col("kind") == "batch").select("batch_id").collect()
+    return {r["batch_id"] for r in rows}
+
+
+def append_batch(
+    df: DataFrame, table: str, batch_id: str, note: str | None = None
+) -> bool:
+    """Append ``df`` to ``table`` as batch ``batch_id`` unless it is already there.
+
+    Returns False (and writes nothing) for a batch that is already committed.
+    """
+    spark = df.sparkSession
+    if batch_id in committed_batch_ids(spark, table):
+        return False
+    folder, rows = _write_folder(df, table, "batch")
+    _commit(
+        spark,
+        table,
+        {"batch_id": batch_id, "folder": folder, "kind": "batch", "rows": rows,
+         "committed_at": _stamp(), "note": note},
+    )
+    return True
+
+
+def read_batches(
+    spark: SparkSession, table: str, schema: T.StructType, batch_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """The union of the committed batches of ``table`` (all, or ``batch_ids``)."""
+    recs = commits(spark, table).filter(F.col("kind") == "batch")
+    if batch_ids is not None:
+        recs = recs.filter(F.col("batch_id").isin(list(batch_ids)))
+    folders = [r["folder"] for r in recs.select("folder").distinct().collect()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table}/{f}" for f in folders])
