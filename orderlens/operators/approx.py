@@ -1,8 +1,9 @@
 """Approximate variants for very large inputs.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
-merge partial sketches instead of shuffling every distinct value; percentiles
-use Greenwald-Khanna summaries (``percentile_approx``). Revenue stays exact.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which merge
+partial sketches of a few kilobytes instead of shuffling every distinct value,
+and count exactly while a group has few values; percentiles use
+Greenwald-Khanna summaries (``percentile_approx``). Revenue stays exact.
 """
 
 from __future__ import annotations
@@ -15,39 +16,45 @@ from orderlens.functions.money import as_money, line_amount
 from orderlens.operators.measures import customer_clv
 from orderlens.schema import CUSTOMER_ID, DESCRIPTION, INVOICE_DATE, INVOICE_NO
 
-# Relative standard deviation of the sketches: a 2 % bound is four standard
-# deviations at 0.005 and a 5 % bound five at 0.01.
-TIGHT_RSD = 0.005
-LOOSE_RSD = 0.01
+# Sketch sizes (log2 of the register count). The relative standard error is
+# about 1.04 / sqrt(2^k): 0.41 % at 16, so a 2 % bound is five standard errors,
+# and 0.81 % at 14, so a 5 % bound is six.
+TIGHT_LG_K = 16
+LOOSE_LG_K = 14
+
+
+def approx_distinct(column: str, lg_k: int):
+    """Estimated distinct non-NULL values of ``column`` from an HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
 CLV_PERCENTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
 
 
-def approx_kpi_summary(lines: DataFrame, rsd: float = TIGHT_RSD) -> DataFrame:
+def approx_kpi_summary(lines: DataFrame, lg_k: int = TIGHT_LG_K) -> DataFrame:
     """Estimated distinct customers and orders, with exact revenue."""
     return lines.agg(
-        F.approx_count_distinct(CUSTOMER_ID, rsd).cast("bigint").alias("total_customers"),
-        F.approx_count_distinct(INVOICE_NO, rsd).cast("bigint").alias("total_orders"),
+        approx_distinct(CUSTOMER_ID, lg_k).cast("bigint").alias("total_customers"),
+        approx_distinct(INVOICE_NO, lg_k).cast("bigint").alias("total_orders"),
         as_money(F.sum(line_amount())).alias("total_revenue"),
     )
 
 
-def approx_monthly_active_customers(lines: DataFrame, rsd: float = LOOSE_RSD) -> DataFrame:
+def approx_monthly_active_customers(lines: DataFrame, lg_k: int = LOOSE_LG_K) -> DataFrame:
     """Estimated distinct customers per month, with exact revenue."""
     return (
         lines.groupBy(year_month(INVOICE_DATE).alias("ym"))
         .agg(
-            F.approx_count_distinct(CUSTOMER_ID, rsd).cast("bigint").alias("active_customers"),
+            approx_distinct(CUSTOMER_ID, lg_k).cast("bigint").alias("active_customers"),
             as_money(F.sum(line_amount())).alias("revenue"),
         )
         .orderBy(F.col("ym").asc_nulls_first())
     )
 
 
-def approx_product_buyers(lines: DataFrame, rsd: float = LOOSE_RSD) -> DataFrame:
+def approx_product_buyers(lines: DataFrame, lg_k: int = LOOSE_LG_K) -> DataFrame:
     """Exact line counts and estimated distinct buyers per description."""
     return lines.groupBy(DESCRIPTION).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct(CUSTOMER_ID, rsd).cast("bigint").alias("buyers"),
+        approx_distinct(CUSTOMER_ID, lg_k).cast("bigint").alias("buyers"),
     )
 
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,12 +62,18 @@ def with_position(
 
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ([F.col(group).asc_nulls_first()] if group else []) + list(order)
-    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    tagged = _checkpoint(
-        ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
-            _SEQ, F.monotonically_increasing_id()
+    # Sampling the range bounds and shuffling both read the input; keep it
+    # for the two passes. It is deterministic, so a lost block is recomputed.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = source.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+        tagged = _checkpoint(
+            ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
+                _SEQ, F.monotonically_increasing_id()
+            )
         )
-    )
+    finally:
+        source.unpersist()
 
     # At most one row per partition and group: partitions hold contiguous key
     # ranges, so there are fewer than partitions + groups such rows.

@@ -7,6 +7,7 @@ rerun replaces every table and a dashboard never reads a half-written one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -35,19 +36,26 @@ _SIZES = T.StructType(
 )
 
 
-def publish_dashboard_views(lines: DataFrame, root: str) -> DataFrame:
+def publish_dashboard_views(lines: DataFrame, root: str, parallel_jobs: int = 4) -> DataFrame:
     """Write each dashboard table under ``root`` and report its rows read back.
 
-    The staged lines are cached for the twelve analyses that read them; a
+    The twelve analyses are independent, so up to ``parallel_jobs`` of them
+    are submitted at once: Spark runs jobs from several threads side by side,
+    which keeps executors busy while one analysis waits on a small final
+    stage. The staged lines are cached for the analyses that read them; a
     lost cached block is recomputed from the scan, which is deterministic.
     """
     spark = lines.sparkSession
     cached = lines.persist()
-    sizes = []
+
+    def publish_one(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int]:
+        name, build = item
+        path = replace_table(build(cached), f"{root}/{name}", note=f"dashboard table {name}")
+        return name, spark.read.parquet(path).count()
+
     try:
-        for name, build in DASHBOARD_VIEWS.items():
-            path = replace_table(build(cached), f"{root}/{name}", note=f"dashboard table {name}")
-            sizes.append((name, spark.read.parquet(path).count()))
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            sizes = list(pool.map(publish_one, DASHBOARD_VIEWS.items()))
     finally:
         cached.unpersist()
     return spark.createDataFrame(sizes, _SIZES)
