@@ -120,24 +120,32 @@ def with_tiles(
     scores: Sequence[tuple[str, Sequence[Column]]],
     tiles: int = 5,
     method: str = "range",
+    group: str | None = None,
 ) -> DataFrame:
     """Add one ``ntile(tiles)`` column per ``(name, order)`` in ``scores``.
 
-    Every order must be total. The input is read once and its row count is
-    taken from the first positioned frame, so an expensive input plan is not
-    recomputed for each score.
+    Every order must be total. With ``group``, tiles are taken within each
+    group (one scoring per snapshot month, say). Each positioning step reads
+    the checkpoint of the previous one, so an expensive input plan runs once.
     """
     if method == "window":
+        w = Window.partitionBy(group) if group else Window.partitionBy()
         out = df
         for name, order in scores:
-            out = out.withColumn(name, F.ntile(tiles).over(Window.orderBy(*order)))
+            out = out.withColumn(name, F.ntile(tiles).over(w.orderBy(*order)))
         return out
 
     out = df
     for name, order in scores:
-        out = with_position(out, order, f"_pos_{name}", method=method)
-    total = out.agg(F.count(F.lit(1)).alias("_tile_total"))
-    out = out.crossJoin(F.broadcast(total))
+        out = with_position(out, order, f"_pos_{name}", group=group, method=method)
+    if group:
+        total = out.groupBy(F.col(group).alias("_tile_g")).agg(
+            F.count(F.lit(1)).alias("_tile_total")
+        )
+        out = out.join(total, out[group].eqNullSafe(total["_tile_g"]), "inner").drop("_tile_g")
+    else:
+        total = out.agg(F.count(F.lit(1)).alias("_tile_total"))
+        out = out.crossJoin(F.broadcast(total))
     for name, _ in scores:
         out = out.withColumn(name, tile_of(F.col(f"_pos_{name}"), F.col("_tile_total"), tiles))
     return out.drop("_tile_total", *[f"_pos_{name}" for name, _ in scores])

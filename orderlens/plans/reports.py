@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.models import churn, clusters, forecast
 from orderlens.operators import (
     amounts,
     approx,
     cohorts,
     customers,
+    drift,
     geography,
     health,
     journeys,
@@ -278,3 +280,23 @@ def approx_clv_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``health.customer_health_report`` over the order lines of ``tables_dir``."""
     return health.customer_health_report(read_order_lines(spark, tables_dir))
+
+
+def rfm_kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``clusters.rfm_kmeans_clusters`` over the order lines of ``tables_dir``."""
+    return clusters.rfm_kmeans_clusters(read_order_lines(spark, tables_dir))
+
+
+def churn_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``churn.churn_propensity_model`` over the order lines of ``tables_dir``."""
+    return churn.churn_propensity_model(read_order_lines(spark, tables_dir))
+
+
+def clv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``forecast.clv_forecast`` over the order lines of ``tables_dir``."""
+    return forecast.clv_forecast(read_order_lines(spark, tables_dir))
+
+
+def segment_drift_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``drift.segment_drift_tracking`` over the order lines of ``tables_dir``."""
+    return drift.segment_drift_tracking(read_order_lines(spark, tables_dir))
