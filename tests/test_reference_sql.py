@@ -9,6 +9,7 @@ from orderlens.operators import (
     cohorts,
     customers,
     geography,
+    health,
     journeys,
     kpis,
     measures,
@@ -19,7 +20,7 @@ from orderlens.operators import (
 from orderlens.plans import reports
 from tests.compare import diff_rows, duck_connection, duck_rows, same_rows, spark_rows
 
-MODULES = (amounts, kpis, customers, products, geography, journeys, cohorts, rfm, measures, quality)
+MODULES = (amounts, kpis, customers, products, geography, journeys, cohorts, rfm, measures, quality, health)
 CASES = sorted(
     (name[:-4].lower(), sql)
     for mod in MODULES
