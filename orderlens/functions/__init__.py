@@ -7,6 +7,7 @@ from orderlens.functions.money import (
     ratio_double,
     rounded_ratio,
 )
+from orderlens.functions.scalars import with_one_row
 from orderlens.functions.text import description_normal_form
 
 __all__ = [
@@ -18,5 +19,6 @@ __all__ = [
     "month_label",
     "ratio_double",
     "rounded_ratio",
+    "with_one_row",
     "year_month",
 ]

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.scalars import with_one_row
 from orderlens.models.features import signed_log
 from orderlens.operators.rfm import rfm_metrics
 from orderlens.schema import CUSTOMER_ID
@@ -36,7 +37,7 @@ def rfm_kmeans_clusters(
     """
     metrics = rfm_metrics(lines).filter(F.col(CUSTOMER_ID).isNotNull())
     worst = metrics.agg(F.max("recency").alias("_worst"))
-    prepared = metrics.crossJoin(F.broadcast(worst)).select(
+    prepared = with_one_row(metrics, worst).select(
         CUSTOMER_ID,
         "recency",
         "frequency",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_index, month_label, year_month
 from orderlens.functions.money import as_money, line_amount, rounded_ratio
+from orderlens.functions.scalars import with_one_row
 from orderlens.operators.sqltext import AMOUNT, round_div
 from orderlens.schema import CUSTOMER_ID, INVOICE_DATE, INVOICE_NO
 
@@ -179,7 +180,7 @@ def cohort_retention_matrix(lines: DataFrame, horizon: int = 12) -> DataFrame:
     counts = rows.groupBy(F.col("_first").alias("_cohort")).agg(
         *[F.count_if(F.col("_k") == k).alias(f"_n{k}") for k in range(horizon + 1)]
     )
-    with_last = counts.crossJoin(F.broadcast(last))
+    with_last = with_one_row(counts, last)
     cells = [
         F.when(
             F.col("_cohort") + k <= F.col("_last"),
@@ -228,7 +229,7 @@ def retention_milestones(lines: DataFrame, months: Sequence[int] = (1, 3, 6)) ->
         F.count_if(F.col("_k") == 0).alias("_size"),
         *[F.count_if(F.col("_k") == k).alias(f"_r{k}") for k in months],
     )
-    with_last = cohorts.crossJoin(F.broadcast(last))
+    with_last = with_one_row(cohorts, last)
     totals = with_last.agg(
         *[
             F.sum(F.when(F.col("_cohort") + k <= F.col("_last"), F.col("_size"))).alias(f"_e{k}")

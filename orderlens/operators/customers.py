@@ -4,7 +4,8 @@ Every per-customer result starts from one aggregation of the lines by
 customer. Spark aggregates each map task's rows first, so the wholesale buyer
 who holds a tenth of all lines reaches the reducer as one partial row per task
 rather than as a tenth of the data. The anchor date (the latest invoice date
-of the whole input) is taken from the aggregated rows, not from a second scan.
+of the whole input) is a one-column global maximum, partially aggregated in
+every scan task and read as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import day_gap
 from orderlens.functions.money import as_money, line_amount, ratio_double, rounded_ratio
+from orderlens.functions.scalars import with_one_row
 from orderlens.operators.kpis import invoice_pairs
 from orderlens.operators.sqltext import AMOUNT, round_div
 from orderlens.schema import CUSTOMER_ID, INVOICE_DATE, INVOICE_NO
@@ -50,9 +52,9 @@ def customer_profile(lines: DataFrame, keys: Sequence[str] = (CUSTOMER_ID,)) ->
         F.count_distinct(INVOICE_NO).cast("bigint").alias("orders"),
         as_money(F.sum(line_amount())).alias("revenue"),
     )
-    anchor = agg.agg(F.max("last_date").alias("_anchor"))
+    anchor = lines.agg(F.max(INVOICE_DATE).alias("_anchor"))
     return (
-        agg.crossJoin(F.broadcast(anchor))
+        with_one_row(agg, anchor)
         .withColumn("recency", day_gap("last_date", "_anchor").cast("int"))
         .drop("_anchor")
     )
@@ -193,7 +195,7 @@ def churn_summary(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("customers"), as_money(F.sum("revenue")).alias("revenue"))
     )
     total = states.agg(F.sum("revenue").alias("_total"))
-    return states.crossJoin(F.broadcast(total)).select(
+    return with_one_row(states, total).select(
         "churn_flag",
         "customers",
         "revenue",

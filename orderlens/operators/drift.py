@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import day_gap, month_index, month_label
 from orderlens.functions.money import as_money, line_amount
+from orderlens.functions.scalars import with_one_row
 from orderlens.operators.ranking import with_tiles
 from orderlens.operators.rfm import rfm_segment, score_orders
 from orderlens.schema import CUSTOMER_ID, INGESTED_AT, INVOICE_DATE, INVOICE_NO
@@ -52,7 +53,7 @@ def monthly_rfm_snapshots(lines: DataFrame, method: str = "range") -> DataFrame:
         .select(_M, "_anchor")
     )
     starts = per_month.groupBy(CUSTOMER_ID).agg(F.min(_M).alias("_from"))
-    grid = starts.crossJoin(F.broadcast(months)).select(
+    grid = with_one_row(starts, months).select(
         CUSTOMER_ID, F.explode(F.sequence(F.col("_from"), F.col("_hi"))).alias(_M)
     )
     key = [grid[CUSTOMER_ID].eqNullSafe(per_month[CUSTOMER_ID]), grid[_M] == per_month[_M]]
@@ -74,6 +75,7 @@ def monthly_rfm_snapshots(lines: DataFrame, method: str = "range") -> DataFrame:
             F.coalesce(F.sum("_new_orders").over(so_far), F.lit(0)).cast("bigint").alias("frequency"),
             as_money(F.sum("_rev").over(so_far)).alias("monetary"),
         )
+        # One row per load month: bounded by the months of history, not the lines.
         .join(F.broadcast(anchors), _M)
         .withColumn("recency", day_gap("last_date", "_anchor").cast("int"))
         .drop("_anchor")

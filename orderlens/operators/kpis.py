@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import as_money, line_amount, rounded_ratio
+from orderlens.functions.scalars import with_one_row
 from orderlens.operators.sqltext import AMOUNT, round_div
 from orderlens.schema import CUSTOMER_ID, INVOICE_NO
 
@@ -96,7 +97,7 @@ def executive_summary(lines: DataFrame) -> DataFrame:
     kpis = kpi_summary(lines).select(
         "total_customers", "total_orders", "total_revenue", "avg_order_value"
     )
-    return kpis.crossJoin(repeat_purchase_rate(lines))
+    return with_one_row(kpis, repeat_purchase_rate(lines))
 
 
 EXECUTIVE_SUMMARY_SQL = f"""

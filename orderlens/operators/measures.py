@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import as_money, line_amount, rounded_ratio
+from orderlens.functions.scalars import with_one_row
 from orderlens.operators.ranking import with_position
 from orderlens.operators.rfm import CUSTOMER_MART_SQL, customer_mart
 from orderlens.operators.sqltext import AMOUNT, round_div
@@ -49,14 +50,14 @@ def clv_summary(lines: DataFrame, method: str = "range") -> DataFrame:
     )
     total = clv.agg(F.count(F.lit(1)).alias("_n"), F.sum("clv").alias("_sum"))
     middle = (
-        clv.crossJoin(F.broadcast(total))
+        with_one_row(clv, total)
         .filter(
             (F.col("_pos") == F.floor((F.col("_n") + 1) / 2))
             | (F.col("_pos") == F.floor(F.col("_n") / 2) + 1)
         )
         .agg(F.sum("clv").alias("_mid_sum"), F.count(F.lit(1)).alias("_mid_n"))
     )
-    return total.crossJoin(middle).select(
+    return with_one_row(total, middle).select(
         rounded_ratio("_sum", "_n", 2).alias("avg_clv"),
         rounded_ratio("_mid_sum", "_mid_n", 2).alias("median_clv"),
     )
@@ -90,11 +91,11 @@ def top_decile_revenue_share(
         "_k", F.ceil(F.col("_n").cast("decimal(20,0)") * frac).cast("bigint")
     )
     top = (
-        clv.crossJoin(F.broadcast(total))
+        with_one_row(clv, total)
         .filter(F.col("_pos") <= F.col("_k"))
         .agg(F.sum("clv").alias("_top"))
     )
-    return total.crossJoin(top).select(
+    return with_one_row(total, top).select(
         F.col("_k").alias("top_customers"),
         as_money("_top").alias("top_revenue"),
         rounded_ratio(F.col("_top") * 100, "_sum", 2).alias("revenue_share_pct"),
@@ -152,7 +153,7 @@ def segment_summary(lines: DataFrame, method: str = "range") -> DataFrame:
         )
     )
     total = per_segment.agg(F.sum("revenue").alias("_total"))
-    return per_segment.crossJoin(F.broadcast(total)).select(
+    return with_one_row(per_segment, total).select(
         "segment",
         "customers",
         "revenue",

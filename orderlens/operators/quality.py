@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import year_month
 from orderlens.functions.money import as_money, line_amount
+from orderlens.functions.scalars import with_one_row
 from orderlens.functions.text import description_normal_form
 from orderlens.operators.kpis import headline_totals
 from orderlens.operators.sqltext import AMOUNT
@@ -159,11 +160,10 @@ def revenue_reconciliation(lines: DataFrame) -> DataFrame:
         .unionByName(regrouped("revenue_by_mart_row", CUSTOMER_ID, COUNTRY))
         .unionByName(regrouped("revenue_by_month", year_month(INVOICE_DATE)))
     )
-    money_checks = checks.crossJoin(F.broadcast(total))
-    orders = lines.agg(
-        F.count_distinct(INVOICE_NO).cast("decimal(38,2)").alias("left_value")
-    ).crossJoin(
-        headline_totals(lines).select(F.col("total_orders").cast("decimal(38,2)").alias("right_value"))
+    money_checks = with_one_row(checks, total)
+    orders = with_one_row(
+        lines.agg(F.count_distinct(INVOICE_NO).cast("decimal(38,2)").alias("left_value")),
+        headline_totals(lines).select(F.col("total_orders").cast("decimal(38,2)").alias("right_value")),
     ).select(F.lit("order_count").alias("check_name"), "left_value", "right_value")
     return (
         money_checks.select("check_name", "left_value", "right_value")

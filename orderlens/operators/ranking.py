@@ -28,6 +28,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.scalars import with_one_row
+
 _PART = "_rk_part"
 _SEQ = "_rk_seq"
 _GROUP = "_rk_group"
@@ -145,7 +147,7 @@ def with_tiles(
         out = out.join(total, out[group].eqNullSafe(total["_tile_g"]), "inner").drop("_tile_g")
     else:
         total = out.agg(F.count(F.lit(1)).alias("_tile_total"))
-        out = out.crossJoin(F.broadcast(total))
+        out = with_one_row(out, total)
     for name, _ in scores:
         out = out.withColumn(name, tile_of(F.col(f"_pos_{name}"), F.col("_tile_total"), tiles))
     return out.drop("_tile_total", *[f"_pos_{name}" for name, _ in scores])

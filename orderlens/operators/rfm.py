@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import day_gap
 from orderlens.functions.money import rounded_ratio
+from orderlens.functions.scalars import with_one_row
 from orderlens.operators.customers import customer_profile
 from orderlens.operators.ranking import with_tiles
 from orderlens.operators.sqltext import AMOUNT, round_div
@@ -253,7 +254,7 @@ def approx_rfm_scores(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
             for i in range(len(probs))
         )
 
-    scored = metrics.crossJoin(F.broadcast(cuts)).select(
+    scored = with_one_row(metrics, cuts).select(
         CUSTOMER_ID,
         "recency",
         "frequency",

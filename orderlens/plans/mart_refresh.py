@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import day_gap
 from orderlens.functions.money import as_money, line_amount
+from orderlens.functions.scalars import with_one_row
 from orderlens.operators.rfm import score_mart
 from orderlens.plans.tables import latest_commit, read_table, replace_table
 from orderlens.schema import COUNTRY, CUSTOMER_ID, INGESTED_AT, INVOICE_DATE, INVOICE_NO
@@ -62,7 +63,7 @@ def mart_metrics(state: DataFrame) -> DataFrame:
     )
     anchor = agg.agg(F.max("last_date").alias("_anchor"))
     return (
-        agg.crossJoin(F.broadcast(anchor))
+        with_one_row(agg, anchor)
         .withColumn("recency", day_gap("last_date", "_anchor").cast("int"))
         .drop("_anchor")
     )

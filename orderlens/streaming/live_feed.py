@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.calendar import day_gap, year_month
 from orderlens.functions.money import as_money, line_amount, rounded_ratio
+from orderlens.functions.scalars import with_one_row
 from orderlens.operators.customers import churn_flag
 from orderlens.operators.sqltext import round_div
 from orderlens.plans.tables import append_batch, committed_batch_ids, read_batches
@@ -238,7 +239,7 @@ def live_churn_status(spark: SparkSession, store: str) -> DataFrame:
     )
     anchor = last.agg(F.max("last_date").alias("_anchor"))
     days = day_gap("last_date", "_anchor").cast("int")
-    return last.crossJoin(F.broadcast(anchor)).select(
+    return with_one_row(last, anchor).select(
         CUSTOMER_ID,
         "last_date",
         days.alias("date_inactive"),
@@ -259,7 +260,7 @@ def live_kpi_summary(spark: SparkSession, store: str) -> DataFrame:
     revenue = read_batches(spark, tables["month_revenue"], MONTH_REVENUE_SCHEMA).agg(
         as_money(F.sum("revenue")).alias("total_revenue")
     )
-    return customers.crossJoin(orders).crossJoin(revenue).select(
+    return with_one_row(with_one_row(customers, orders), revenue).select(
         "total_customers",
         "total_orders",
         "total_revenue",
