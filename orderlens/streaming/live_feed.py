@@ -150,9 +150,13 @@ def process_batch(
             .select(year_month(INVOICE_DATE).alias("ym"), CUSTOMER_ID)
             .distinct()
         )
+        # A pair can only repeat one of an earlier batch in its own month, so
+        # only the months this batch touches are read back: a handful of
+        # values, pushed to the Parquet scan, instead of all history.
+        months = [r["ym"] for r in pairs.select("ym").distinct().collect()]
         old_pairs = read_batches(
             spark, tables["month_pairs"], MONTH_PAIR_SCHEMA, _earlier(spark, tables["month_pairs"], bid)
-        )
+        ).filter(F.col("ym").isin(months))
         append_batch(
             pairs.join(old_pairs, ["ym", CUSTOMER_ID], "left_anti"), tables["month_pairs"], bid
         )
