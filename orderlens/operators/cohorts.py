@@ -331,3 +331,57 @@ SELECT m.ym, m.revenue, CAST(m.orders AS BIGINT) AS orders,
        {round_div('m.revenue', 'm.orders')} AS avg_order_value
 FROM m ORDER BY m.ym
 """
+
+
+def cohort_revenue_retention(lines: DataFrame) -> DataFrame:
+    """Revenue each monthly cohort brings in each month since its first purchase.
+
+    A cohort is the identified customers whose earliest dated line falls in
+    one month. ``revenue`` is the cohort's net revenue (returns included) in
+    month ``month_number`` after that, and ``revenue_retention_pct`` is it as
+    a percentage of the cohort's month-0 revenue, rounded to 2 places; NULL
+    when the month-0 revenue is 0 or unknown. Only months in which some of the
+    cohort bought have a row.
+
+    Lines shrink to one row per (customer, month) before the window finds each
+    customer's first month, and the month-0 revenue is taken by a window over
+    one cohort's months, so no group grows with the number of lines.
+    """
+    dated = lines.filter(F.col(CUSTOMER_ID).isNotNull() & F.col(INVOICE_DATE).isNotNull())
+    months = (
+        dated.groupBy(CUSTOMER_ID, month_index(INVOICE_DATE).alias(_MI))
+        .agg(F.sum(line_amount()).alias("_rev"))
+        .withColumn("_first", F.min(_MI).over(Window.partitionBy(CUSTOMER_ID)))
+    )
+    cells = months.groupBy(
+        F.col("_first").alias("_cohort"), (F.col(_MI) - F.col("_first")).alias("_k")
+    ).agg(as_money(F.sum("_rev")).alias("revenue"))
+    base = F.max(F.when(F.col("_k") == 0, F.col("revenue"))).over(
+        Window.partitionBy("_cohort")
+    )
+    return (
+        cells.withColumn("_base", base)
+        .orderBy("_cohort", "_k")
+        .select(
+            month_label("_cohort").alias("cohort_month"),
+            F.col("_k").cast("int").alias("month_number"),
+            "revenue",
+            rounded_ratio(F.col("revenue") * 100, F.col("_base"), 2).alias(
+                "revenue_retention_pct"
+            ),
+        )
+    )
+
+
+COHORT_REVENUE_RETENTION_SQL = f"""
+WITH l AS (SELECT customer_id, year(invoice_date) * 12 + month(invoice_date) AS m, {AMOUNT} AS amt
+           FROM order_lines WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS cohort FROM l GROUP BY customer_id),
+c AS (SELECT f.cohort, l.m - f.cohort AS k, CAST(sum(l.amt) AS DECIMAL(38,2)) AS revenue
+      FROM l JOIN f ON l.customer_id = f.customer_id GROUP BY 1, 2)
+SELECT printf('%04d-%02d', (c.cohort - 1) // 12, c.cohort - ((c.cohort - 1) // 12) * 12) AS cohort_month,
+       CAST(c.k AS INTEGER) AS month_number, c.revenue,
+       {round_div('100 * c.revenue', 'b.revenue')} AS revenue_retention_pct
+FROM c LEFT JOIN c AS b ON b.cohort = c.cohort AND b.k = 0
+ORDER BY c.cohort, c.k
+"""

@@ -7,12 +7,12 @@ aggregation before the distinct counts expand them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import as_money, line_amount, ratio_double
+from orderlens.functions.money import as_money, line_amount, ratio_double, rounded_ratio
 from orderlens.operators.ranking import with_rank
-from orderlens.operators.sqltext import AMOUNT
+from orderlens.operators.sqltext import AMOUNT, round_div
 from orderlens.schema import COUNTRY, CUSTOMER_ID, INVOICE_NO
 
 
@@ -95,3 +95,55 @@ SELECT country, customer_id, revenue,
        CAST(rank() OVER (PARTITION BY country ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS customer_rank
 FROM p
 """
+
+
+def country_mix_by_customer(lines: DataFrame) -> DataFrame:
+    """Identified customers whose lines go to more than one delivery country.
+
+    One row per such customer and country, spelled exactly as on the lines
+    (NULL is a country of its own), the grain at which the customer mart
+    gives a customer several rows. ``countries`` is how many the customer
+    has, and ``revenue_share_pct`` is the country's revenue as a percentage
+    of the customer's, rounded to 2 places (NULL when that total is 0 or
+    unknown).
+
+    Lines shrink to (customer, country, invoice) rows first; the windows then
+    run over one customer's countries only.
+    """
+    triples = lines.filter(F.col(CUSTOMER_ID).isNotNull()).groupBy(
+        CUSTOMER_ID, COUNTRY, INVOICE_NO
+    ).agg(F.sum(line_amount()).alias("_rev"))
+    pairs = triples.groupBy(CUSTOMER_ID, COUNTRY).agg(
+        as_money(F.sum("_rev")).alias("revenue"),
+        F.count(INVOICE_NO).cast("bigint").alias("orders"),
+    )
+    per_customer = Window.partitionBy(CUSTOMER_ID)
+    return (
+        pairs.withColumn("countries", F.count(F.lit(1)).over(per_customer).cast("int"))
+        .withColumn("_total", F.sum("revenue").over(per_customer))
+        .filter(F.col("countries") > 1)
+        .orderBy(CUSTOMER_ID, F.col(COUNTRY).asc_nulls_first())
+        .select(
+            CUSTOMER_ID,
+            COUNTRY,
+            "countries",
+            "revenue",
+            "orders",
+            rounded_ratio(F.col("revenue") * 100, F.col("_total"), 2).alias("revenue_share_pct"),
+        )
+    )
+
+
+COUNTRY_MIX_BY_CUSTOMER_SQL = f"""
+WITH p AS (
+  SELECT customer_id, country, CAST(sum({AMOUNT}) AS DECIMAL(38,2)) AS revenue,
+         CAST(count(DISTINCT invoice_no) AS BIGINT) AS orders
+  FROM order_lines WHERE customer_id IS NOT NULL GROUP BY customer_id, country),
+c AS (
+  SELECT *, CAST(count(*) OVER (PARTITION BY customer_id) AS INTEGER) AS countries,
+         sum(revenue) OVER (PARTITION BY customer_id) AS total
+  FROM p)
+SELECT customer_id, country, countries, revenue, orders,
+       {round_div('100 * revenue', 'total')} AS revenue_share_pct
+FROM c WHERE countries > 1 ORDER BY customer_id, country NULLS FIRST
+"""

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import ratio_double
-from orderlens.schema import CUSTOMER_ID, DESCRIPTION, INVOICE_NO
+from orderlens.functions.calendar import year_month
+from orderlens.functions.money import as_money, line_amount, ratio_double, rounded_ratio
+from orderlens.operators.sqltext import AMOUNT, round_div
+from orderlens.schema import CUSTOMER_ID, DESCRIPTION, INVOICE_DATE, INVOICE_NO, QUANTITY, STOCK_CODE
 
 
 def single_order_customers(lines: DataFrame) -> DataFrame:
@@ -78,3 +80,67 @@ SELECT description, CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_custom
 FROM order_lines GROUP BY description HAVING count(DISTINCT customer_id) >= 20
 ORDER BY orders_per_customer DESC, description NULLS FIRST LIMIT 10
 """
+
+
+def returns_report(lines: DataFrame) -> DataFrame:
+    """Returned units and credited revenue against sales, per product code and month.
+
+    Lines on credit notes (invoice numbers starting with ``C``) are returns,
+    counted in the month of the credit note; lines on other invoices, except
+    bad-debt adjustments (``A``) and lines without an invoice number, are
+    sales. ``returned_units`` and ``returned_revenue`` are reported as
+    positive figures, and ``return_rate_pct`` is returned units as a
+    percentage of sold units in the same month, rounded to 2 places (NULL
+    without sales). Stock codes and the NULL month are grouped as they are.
+
+    One aggregation with conditional sums does the work; the product holding
+    a large share of lines reaches its reducer as one partial row per task.
+    """
+    is_return = F.col(INVOICE_NO).startswith("C")
+    is_sale = F.col(INVOICE_NO).isNotNull() & ~is_return & ~F.col(INVOICE_NO).startswith("A")
+    kept = lines.filter(is_return | is_sale).select(
+        STOCK_CODE,
+        year_month(INVOICE_DATE).alias("ym"),
+        is_return.alias("_ret"),
+        F.col(QUANTITY),
+        line_amount().alias("_amt"),
+    )
+    totals = kept.groupBy(STOCK_CODE, "ym").agg(
+        F.sum(F.when(~F.col("_ret"), F.col(QUANTITY))).alias("_sold"),
+        F.sum(F.when(F.col("_ret"), -F.col(QUANTITY))).alias("_returned"),
+        F.sum(F.when(~F.col("_ret"), F.col("_amt"))).alias("_sales"),
+        F.sum(F.when(F.col("_ret"), -F.col("_amt"))).alias("_credited"),
+    )
+    return totals.orderBy(
+        F.col(STOCK_CODE).asc_nulls_first(), F.col("ym").asc_nulls_first()
+    ).select(
+        STOCK_CODE,
+        "ym",
+        F.coalesce("_sold", F.lit(0)).cast("bigint").alias("sold_units"),
+        F.coalesce("_returned", F.lit(0)).cast("bigint").alias("returned_units"),
+        as_money(F.coalesce("_sales", F.lit(0))).alias("sales_revenue"),
+        as_money(F.coalesce("_credited", F.lit(0))).alias("returned_revenue"),
+        rounded_ratio(
+            F.coalesce("_returned", F.lit(0)) * 100, F.nullif(F.col("_sold"), F.lit(0)), 2
+        ).alias("return_rate_pct"),
+    )
+
+
+RETURNS_REPORT_SQL = f"""
+WITH k AS (
+  SELECT stock_code, strftime(invoice_date, '%Y-%m') AS ym, starts_with(invoice_no, 'C') AS ret,
+         quantity, {AMOUNT} AS amt
+  FROM order_lines
+  WHERE invoice_no IS NOT NULL AND NOT starts_with(invoice_no, 'A')),
+t AS (
+  SELECT stock_code, ym,
+         coalesce(sum(quantity) FILTER (WHERE NOT ret), 0) AS sold,
+         coalesce(-sum(quantity) FILTER (WHERE ret), 0) AS returned,
+         coalesce(sum(amt) FILTER (WHERE NOT ret), 0) AS sales,
+         coalesce(-sum(amt) FILTER (WHERE ret), 0) AS credited
+  FROM k GROUP BY ALL)
+SELECT stock_code, ym, CAST(sold AS BIGINT) AS sold_units, CAST(returned AS BIGINT) AS returned_units,
+       CAST(sales AS DECIMAL(38,2)) AS sales_revenue, CAST(credited AS DECIMAL(38,2)) AS returned_revenue,
+       {round_div('100 * returned', 'sold')} AS return_rate_pct
+FROM t ORDER BY stock_code NULLS FIRST, ym NULLS FIRST
+"""

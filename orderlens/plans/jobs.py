@@ -48,6 +48,11 @@ def export_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return exports.export_validation_summary(read_export_rows(spark, tables_dir))
 
 
+def export_quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected export lines per export file and reason."""
+    return exports.export_quarantine_reasons(read_export_rows(spark, tables_dir))
+
+
 def load_order_lines_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``order_lines`` files into the staged table, resuming where it stopped."""
     target = workspace(spark, tables_dir, "streamed_order_lines")

@@ -300,3 +300,18 @@ def clv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_drift_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``drift.segment_drift_tracking`` over the order lines of ``tables_dir``."""
     return drift.segment_drift_tracking(read_order_lines(spark, tables_dir))
+
+
+def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``cohorts.cohort_revenue_retention`` over the order lines of ``tables_dir``."""
+    return cohorts.cohort_revenue_retention(read_order_lines(spark, tables_dir))
+
+
+def returns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``products.returns_report`` over the order lines of ``tables_dir``."""
+    return products.returns_report(read_order_lines(spark, tables_dir))
+
+
+def country_mix_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``geography.country_mix_by_customer`` over the order lines of ``tables_dir``."""
+    return geography.country_mix_by_customer(read_order_lines(spark, tables_dir))

@@ -146,6 +146,20 @@ def export_validation_summary(rows: DataFrame) -> DataFrame:
     )
 
 
+def export_quarantine_reasons(rows: DataFrame) -> DataFrame:
+    """Per export file and reject reason, how many lines the export load rejected.
+
+    A line counts once, under the first rule it breaks (see
+    :func:`parse_export_rows`); files without rejected lines have no row.
+    """
+    return (
+        rejected_lines(parse_export_rows(rows))
+        .groupBy("source_file", "reject_reason")
+        .agg(F.count(F.lit(1)).alias("rejected_lines"))
+        .orderBy("source_file", "reject_reason")
+    )
+
+
 def _date_sql(col: str) -> str:
     parts = []
     for pattern, groups in DATE_FORMS:
@@ -197,3 +211,15 @@ EXPORT_VALIDATION_SUMMARY_SQL = (
 FROM t GROUP BY source_file ORDER BY source_file
 """
 )
+
+EXPORT_QUARANTINE_REASONS_SQL = (
+    _PARSE_SQL
+    + """SELECT source_file,
+       CASE WHEN invoice_date IS NULL THEN 'invoice_date' WHEN quantity IS NULL THEN 'quantity'
+            WHEN unit_price IS NULL THEN 'unit_price'
+            WHEN customer_id IS NULL AND NOT guest THEN 'customer_id'
+            ELSE 'total_amount' END AS reject_reason,
+       CAST(count(*) AS BIGINT) AS rejected_lines
+FROM t WHERE NOT (ok AND total_amount IS NOT NULL) GROUP BY 1, 2 ORDER BY 1, 2
+"""
+)

@@ -10,12 +10,18 @@ import datetime as dt
 from decimal import Decimal
 
 from orderlens.schema import EXPORT_ROW_SCHEMA
+import pytest
+
+from orderlens.plans import jobs
+from orderlens.sources import exports
 from orderlens.sources.exports import (
     accepted_lines,
+    export_quarantine_reasons,
     export_validation_summary,
     parse_export_rows,
     rejected_lines,
 )
+from tests.compare import diff_rows, duck_connection, duck_rows, same_rows, spark_rows
 
 LINES = [
     # (line_no, invoice_no, quantity, invoice_date, unit_price, customer_id)
@@ -69,3 +75,23 @@ def test_every_line_lands_in_exactly_one_table(spark):
 def test_summary_counts(spark):
     row = export_validation_summary(_rows(spark)).first()
     assert (row.lines, row.accepted, row.rejected) == (15, 5, 10)
+
+
+def test_quarantine_reasons_count_each_rejected_line_once(spark):
+    got = {(r.reject_reason, r.rejected_lines) for r in export_quarantine_reasons(_rows(spark)).collect()}
+    assert got == {("invoice_date", 4), ("quantity", 2), ("unit_price", 3), ("customer_id", 1)}
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("export_validation_summary", exports.EXPORT_VALIDATION_SUMMARY_SQL),
+        ("export_quarantine_reasons", exports.EXPORT_QUARANTINE_REASONS_SQL),
+    ],
+)
+def test_export_summaries_match_reference_sql(spark, data_root, table_set, name, sql):
+    tables = f"{data_root}/{table_set}"
+    got = spark_rows(getattr(jobs, name)(spark, tables))
+    want = duck_rows(duck_connection(tables), sql)
+    assert same_rows(got, want), diff_rows(got, want)
