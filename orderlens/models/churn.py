@@ -27,6 +27,7 @@ from orderlens.models.features import (
     model_inputs,
 )
 from orderlens.schema import CUSTOMER_ID, INVOICE_DATE
+from orderlens.session import ensure_checkpoint_dir
 
 
 def churn_training_set(lines: DataFrame, cutoff: dt.datetime, horizon_days: int = 90) -> DataFrame:
@@ -58,13 +59,21 @@ def churn_pipeline(reg: float = 0.01) -> Pipeline:
     )
 
 
-def fit_churn_model(lines: DataFrame, horizon_days: int = 90) -> PipelineModel:
-    """Fit the churn model on the look-back window ending ``horizon_days`` ago."""
-    latest = latest_invoice_time(lines)
+def fit_churn_model(
+    lines: DataFrame, horizon_days: int = 90, latest: dt.datetime | None = None
+) -> PipelineModel:
+    """Fit the churn model on the look-back window ending ``horizon_days`` ago.
+
+    The training set (one row per customer) is checkpointed to the session's
+    shared folder first: the scaler and every optimiser iteration pass over
+    it, and without the checkpoint each pass would aggregate the lines again.
+    """
+    latest = latest or latest_invoice_time(lines)
     if latest is None:
         raise ValueError("no dated lines to learn from")
     train = churn_training_set(lines, latest - dt.timedelta(days=horizon_days), horizon_days)
-    return churn_pipeline().fit(train)
+    ensure_checkpoint_dir(lines.sparkSession)
+    return churn_pipeline().fit(train.checkpoint(eager=True))
 
 
 def churn_holdout_auc(lines: DataFrame, horizon_days: int = 90, seed: int = 7) -> float:
@@ -80,17 +89,24 @@ def churn_propensity_model(lines: DataFrame, horizon_days: int = 90) -> DataFram
     """Each identified customer's probability of no purchase in the next horizon.
 
     Also returns the features' raw recency, frequency and monetary value and
-    ``predicted_churn`` (probability at least one half).
+    ``predicted_churn`` (probability at least one half). The raw figures ride
+    along through the model, so scoring is one pass with no join back.
     """
-    model = fit_churn_model(lines, horizon_days)
     latest = latest_invoice_time(lines)
-    raw = customer_features(lines, latest)
-    scored = model.transform(model_inputs(raw)).select(CUSTOMER_ID, vector_to_array("probability")[1].alias("churn_probability"))
-    return raw.select(
+    model = fit_churn_model(lines, horizon_days, latest)
+    raw = customer_features(lines, latest).select(
+        "*",
+        F.col("recency_days").cast("int").alias("_recency"),
+        F.col("frequency").cast("bigint").alias("_frequency"),
+        F.round("monetary", 2).cast("decimal(38,2)").alias("_monetary"),
+    )
+    scored = model.transform(model_inputs(raw))
+    probability = vector_to_array("probability")[1]
+    return scored.select(
         CUSTOMER_ID,
-        F.col("recency_days").cast("int").alias("recency"),
-        F.col("frequency").cast("bigint").alias("frequency"),
-        F.round("monetary", 2).cast("decimal(38,2)").alias("monetary"),
-    ).join(scored, CUSTOMER_ID).withColumn(
-        "predicted_churn", F.col("churn_probability") >= 0.5
+        F.col("_recency").alias("recency"),
+        F.col("_frequency").alias("frequency"),
+        F.col("_monetary").alias("monetary"),
+        probability.alias("churn_probability"),
+        (probability >= 0.5).alias("predicted_churn"),
     )
