@@ -14,6 +14,15 @@ from pyspark.sql import types as T
 
 from orderlens.operators import cohorts, customers, journeys, kpis, products, rfm
 from orderlens.plans.tables import replace_table
+from orderlens.schema import (
+    COUNTRY,
+    CUSTOMER_ID,
+    DESCRIPTION,
+    INVOICE_DATE,
+    INVOICE_NO,
+    QUANTITY,
+    UNIT_PRICE,
+)
 
 # Dashboard table name -> the analysis that fills it.
 DASHBOARD_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -31,6 +40,9 @@ DASHBOARD_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "customer_mart": rfm.customer_mart,
 }
 
+# The order-line columns the dashboard analyses read; the rest are not cached.
+DASHBOARD_COLUMNS = (INVOICE_NO, DESCRIPTION, QUANTITY, INVOICE_DATE, UNIT_PRICE, CUSTOMER_ID, COUNTRY)
+
 _SIZES = T.StructType(
     [T.StructField("view_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -42,11 +54,11 @@ def publish_dashboard_views(lines: DataFrame, root: str, parallel_jobs: int = 4)
     The twelve analyses are independent, so up to ``parallel_jobs`` of them
     are submitted at once: Spark runs jobs from several threads side by side,
     which keeps executors busy while one analysis waits on a small final
-    stage. The staged lines are cached for the analyses that read them; a
+    stage. The columns the analyses read are cached once for all of them; a
     lost cached block is recomputed from the scan, which is deterministic.
     """
     spark = lines.sparkSession
-    cached = lines.persist()
+    cached = lines.select(*DASHBOARD_COLUMNS).persist()
 
     def publish_one(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int]:
         name, build = item
