@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import year_month
-from orderlens.functions.money import as_money, line_amount
+from orderlens.functions.money import as_money, line_amount, rounded_ratio
 from orderlens.functions.scalars import with_one_row
 from orderlens.functions.text import description_normal_form
 from orderlens.operators.kpis import headline_totals
-from orderlens.operators.sqltext import AMOUNT
+from orderlens.operators.sqltext import AMOUNT, round_div
 from orderlens.schema import (
     COUNTRY,
     CUSTOMER_ID,
@@ -190,3 +190,47 @@ UNION ALL
 SELECT 'order_count', CAST(count(DISTINCT invoice_no) AS DECIMAL(38,2)),
        CAST(count(DISTINCT invoice_no) AS DECIMAL(38,2)), true FROM order_lines
 """
+
+
+def guest_checkout_share(lines: DataFrame) -> DataFrame:
+    """Per month, the lines and revenue of guest checkouts (no customer).
+
+    Customer-level analyses leave guest lines out; this sizes what they miss.
+    ``guest_line_pct`` and ``guest_revenue_pct`` are percentages of the
+    month's lines and revenue, rounded to 2 places (NULL when the month's
+    revenue is 0 or unknown). Undated lines form the first row, with ``ym``
+    NULL. One aggregation with conditional sums; no shuffle beyond it.
+    """
+    guest = F.col(CUSTOMER_ID).isNull()
+    amount = line_amount()
+    totals = lines.groupBy(year_month(INVOICE_DATE).alias("ym")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(guest).alias("guest_lines"),
+        as_money(F.sum(amount)).alias("revenue"),
+        as_money(F.coalesce(F.sum(F.when(guest, amount)), F.lit(0))).alias("guest_revenue"),
+    )
+    return totals.orderBy(F.col("ym").asc_nulls_first()).select(
+        "ym",
+        "lines",
+        "guest_lines",
+        "revenue",
+        "guest_revenue",
+        rounded_ratio(F.col("guest_lines") * 100, F.col("lines"), 2).alias("guest_line_pct"),
+        rounded_ratio(F.col("guest_revenue") * 100, F.col("revenue"), 2).alias(
+            "guest_revenue_pct"
+        ),
+    )
+
+
+GUEST_CHECKOUT_SHARE_SQL = f"""
+WITH t AS (
+  SELECT strftime(invoice_date, '%Y-%m') AS ym, CAST(count(*) AS BIGINT) AS lines,
+         CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) AS guest_lines,
+         CAST(sum({AMOUNT}) AS DECIMAL(38,2)) AS revenue,
+         CAST(coalesce(sum({AMOUNT}) FILTER (WHERE customer_id IS NULL), 0) AS DECIMAL(38,2)) AS guest_revenue
+  FROM order_lines GROUP BY 1)
+SELECT ym, lines, guest_lines, revenue, guest_revenue,
+       {round_div('100 * guest_lines', 'lines')} AS guest_line_pct,
+       {round_div('100 * guest_revenue', 'revenue')} AS guest_revenue_pct
+FROM t ORDER BY ym NULLS FIRST
+"""

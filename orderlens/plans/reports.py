@@ -315,3 +315,8 @@ def returns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_mix_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``geography.country_mix_by_customer`` over the order lines of ``tables_dir``."""
     return geography.country_mix_by_customer(read_order_lines(spark, tables_dir))
+
+
+def guest_checkout_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``quality.guest_checkout_share`` over the order lines of ``tables_dir``."""
+    return quality.guest_checkout_share(read_order_lines(spark, tables_dir))
