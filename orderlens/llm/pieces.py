@@ -169,7 +169,7 @@ def decode_column(ids: Column, model: bytes) -> Column:
     """The texts of a column of piece ids; null gives an empty text."""
 
     @F.arrow_udf("binary")
-    def texts(batch: pa.ListArray) -> pa.Array:
+    def texts(batch: pa.Array) -> pa.Array:
         values, transducer = batch.values.to_numpy(), _transducer(model)
         ends = batch.offsets.to_numpy()
         return pa.array([transducer.decode(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.binary())
