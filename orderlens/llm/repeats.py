@@ -236,40 +236,52 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return ranges.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("range")).alias("ranges"))
 
 
-def cut_ranges(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
-    """The text without the given ranges, which are sorted, and how many runs they form."""
-    kept, at, runs = [], 0, 0
-    reached = -1
-    for start, end in ranges:
-        if start > reached:
-            kept.append(text[at:start])
-            runs += 1
-        reached = max(reached, end)
-        at = reached
-    return b"".join([*kept, text[at:]]), runs
+def cut_ranges(text: bytes, ranges: list[tuple[int, int]], whole_characters: bool = False) -> tuple[bytes, int]:
+    """The text without the given ranges, which are sorted, and how many runs they form.
 
+    With ``whole_characters``, a character that is cut in part goes as a whole.
+    """
+    runs: list[list[int]] = []
+    for start, end in ranges:
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    kept, at = [], 0
+    for start, end in runs:
+        while whole_characters and 0 < start < len(text) and text[start] & 0xC0 == 0x80:
+            start -= 1
+        while whole_characters and end < len(text) and text[end] & 0xC0 == 0x80:
+            end += 1
+        kept.append(text[at:start])
+        at = end
+    return b"".join([*kept, text[at:]]), len(runs)
+
+
+def _cut_column(text: Column, ranges: Column, whole_characters: bool) -> Column:
+    """A struct of ``kept`` and ``n_spans``; both null where ``ranges`` is."""
 
-def _kept_column(text: Column, ranges: Column) -> Column:
     @F.pandas_udf("kept binary, n_spans long")
-    def kept(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        rows = [cut_ranges(t, list(zip(a, b, strict=True))) for t, a, b in zip(texts, starts, ends, strict=True)]
-        return pd.DataFrame({"kept": [r[0] for r in rows], "n_spans": [r[1] for r in rows]})
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        rows = [
+            (None, None) if t is None else cut_ranges(t, list(zip(a, b, strict=True)), whole_characters)
+            for t, a, b in zip(texts, starts, ends, strict=True)
+        ]
+        return pd.DataFrame({"kept": [r[0] for r in rows], "n_spans": pd.array([r[1] for r in rows], "Int64")})
 
-    return kept(text, ranges["start"], ranges["end"])
+    return cut(F.when(ranges.isNotNull(), text), ranges["start"], ranges["end"])
 
 
-def _with_kept(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, ``kept`` (both binary) and ``n_spans`` of every row."""
+def _with_cut(docs: DataFrame, whole_characters: bool) -> DataFrame:
+    """``docs`` as the struct ``doc``, with its ``text`` in bytes and what :func:`_cut_column` gives."""
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select("doc_id", F.hash(text).alias("text_hash"), text.cast("binary").alias("text"))
-    ranges = repeated_ranges(keyed)
-    same = keyed.doc_id.eqNullSafe(ranges.doc_id) & (keyed.text_hash == ranges.text_hash)
-    joined = keyed.join(ranges, same, "left").select(keyed["*"], "ranges")
-    cut = joined.where("ranges is not null").withColumn("cut", _kept_column(F.col("text"), F.col("ranges")))
-    whole = joined.where("ranges is null")
-    return cut.select("doc_id", "text_hash", "text", "cut.kept", "cut.n_spans").union(
-        whole.select("doc_id", "text_hash", "text", "text", F.lit(0).cast("long"))
+    keyed = docs.select(
+        "doc_id", F.hash(text).alias("text_hash"), text.cast("binary").alias("text"), F.struct(*docs.drop("text").columns).alias("doc")
     )
+    ranges = repeated_ranges(keyed.select("doc_id", "text_hash", "text"))
+    same = keyed.doc_id.eqNullSafe(ranges.doc_id) & (keyed.text_hash == ranges.text_hash)
+    joined = keyed.join(ranges, same, "left").select("doc", "text", "ranges")
+    return joined.select("doc", "text", _cut_column(F.col("text"), F.col("ranges"), whole_characters).alias("cut"))
 
 
 def measure_repeats(docs: DataFrame) -> DataFrame:
@@ -279,15 +291,27 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
     in any other place too, in the same text or another. Null texts count as empty;
     repeated rows repeat each other's text; other columns are ignored.
     """
-    return _with_kept(docs).select(
-        "doc_id",
+    kept = F.coalesce("cut.kept", "text")
+    return _with_cut(docs.select("doc_id", "text"), False).select(
+        "doc.doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
-        (F.octet_length("text") - F.octet_length("kept")).cast("long").alias("n_removed"),
-        "n_spans",
-        F.sha2("kept", 256).alias("kept_sha256"),
+        (F.octet_length("text") - F.octet_length(kept)).cast("long").alias("n_removed"),
+        F.coalesce("cut.n_spans", F.lit(0)).alias("n_spans"),
+        F.sha2(kept, 256).alias("kept_sha256"),
     )
 
 
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated strings cut from ``text``, in whole characters.
+
+    Every row stays, with an empty text if all of it repeats. ``n_chars``, if there,
+    follows the new text; null texts become empty.
+    """
+    cut = _with_cut(docs, True).withColumn("text", F.coalesce("cut.kept", "text").cast("string"))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return cut.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere."""
     return measure_repeats(read_table(spark, tables_dir, "documents"))
