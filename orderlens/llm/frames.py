@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from orderlens.session import ensure_checkpoint_dir
 from orderlens.sources.tables import table_path
 
+HOT_KEY_PARTS = 64
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name``, a file or a folder of files."""
@@ -25,6 +27,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_split(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``many`` rows with ``one`` row per key, without a task that holds a hot key.
+
+    ``one`` has ``n``, how many of the rows bear its key. Keys with over a thousandth of
+    all rows, of which there are fewer than a thousand, are dealt over several parts.
+    """
+    least = (one.agg(F.sum("n")).first()[0] or 0) / 1000
+    is_hot = F.col("n") > least
+    hot = one.where(is_hot).select(key, F.lit(HOT_KEY_PARTS).alias("parts"))
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in many.columns]), F.coalesce("parts", F.lit(1)))
+    dealt = many.join(F.broadcast(hot), key, "left").withColumn("part", part.cast("int")).drop("parts")
+    last = F.when(is_hot, HOT_KEY_PARTS - 1).otherwise(0)
+    copies = one.select(*one.drop("n").columns, F.explode(F.sequence(F.lit(0), last)).alias("part"))
+    return dealt.join(copies, [key, "part"]).drop("part")
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

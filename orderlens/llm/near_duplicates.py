@@ -21,6 +21,7 @@ from orderlens.llm.frames import (
     block_keys,
     block_masks,
     hex64,
+    join_split,
     read_table,
     signed,
     stored,
@@ -135,8 +136,8 @@ def near_duplicate_components(
     repeated results; other columns are ignored. No rows give no rows.
     """
     rows = _grouped(docs, shingle_words, max_distance)
-    smallest = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "root").select("doc_id", "fingerprint", "component_id")
+    smallest = stored(rows.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("component_id")))
+    return join_split(rows, smallest, "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.frames import read_table, stored
+from orderlens.llm.frames import join_split, read_table, stored
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 50
@@ -206,8 +206,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     seen = pieces.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), F.min("covered").alias("least"), F.max("covered").alias("most")
     )
-    seen = seen.where("n > 1").select("anchor", (F.col("least") == F.col("most")).alias("alike"))
-    again = stored(pieces.join(seen, "anchor"))
+    seen = stored(seen.where("n > 1").select("anchor", "n", (F.col("least") == F.col("most")).alias("alike")))
+    again = stored(join_split(pieces, seen, "anchor"))
     mixed = again.where("not alike")
     same = mixed.doc_id.eqNullSafe(docs.doc_id) & (mixed.text_hash == docs.text_hash)
     length = (F.col("windows") + (MIN_BYTES - 1)).cast("int")
