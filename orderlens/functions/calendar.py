@@ -6,6 +6,8 @@ is one month, whatever the time of day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,8 @@ def month_label(index: str | Column) -> Column:
     year = F.floor((i - 1) / 12).cast("int")
     month = (i - year * 12).cast("int")
     return F.when(i.isNotNull(), F.format_string("%04d-%02d", year, month))
+
+
+def local_time(t: dt.datetime) -> Column:
+    """A time of day without a zone, whatever the session's and the client's zones are."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")

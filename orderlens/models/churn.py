@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.calendar import local_time
 from orderlens.models.features import (
     FEATURES,
     customer_features,
@@ -36,8 +37,8 @@ def churn_training_set(lines: DataFrame, cutoff: dt.datetime, horizon_days: int
     bought = (
         lines.filter(
             F.col(CUSTOMER_ID).isNotNull()
-            & (F.col(INVOICE_DATE) > F.lit(cutoff).cast("timestamp_ntz"))
-            & (F.col(INVOICE_DATE) <= F.lit(end).cast("timestamp_ntz"))
+            & (F.col(INVOICE_DATE) > local_time(cutoff))
+            & (F.col(INVOICE_DATE) <= local_time(end))
         )
         .select(CUSTOMER_ID)
         .distinct()

@@ -21,6 +21,7 @@ from orderlens.operators.customers import customer_profile
 from orderlens.operators.ranking import with_tiles
 from orderlens.operators.sqltext import AMOUNT, round_div
 from orderlens.schema import COUNTRY, CUSTOMER_ID
+from orderlens.session import ensure_checkpoint_dir
 
 # Segment names in rule order, for the segment report and for the mart; the
 # first rule that holds wins:
@@ -232,37 +233,83 @@ FROM s
 """
 
 
-def approx_rfm_scores(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """RFM scores from four approximate cut points per measure.
+def best_cuts(counts: list[int], tiles: int = 5) -> list[int]:
+    """After which of a row of groups to cut, so that ``tiles`` parts are as even as can be.
 
-    For very large customer counts: one aggregation finds the 20/40/60/80 %
-    cut points, and each score is the number of cut points a value passes, so
-    equal values always share a score. Higher recency scores lower; higher
-    frequency and monetary score higher; NULL counts as the lowest value.
+    Parts may not leave the range of three quarters to five quarters of an even share
+    where groups allow it, nor a group be more than one tile from where any of its rows
+    would fall in an exact split.
     """
-    metrics = rfm_metrics(lines)
-    probs = [0.2, 0.4, 0.6, 0.8]
-    cuts = metrics.agg(
-        F.percentile_approx("recency", probs, accuracy).alias("_rc"),
-        F.percentile_approx("frequency", probs, accuracy).alias("_fc"),
-        F.percentile_approx("monetary", probs, accuracy).alias("_mc"),
-    )
-
-    def passed(value: str, arr: str, op, if_null: bool) -> Column:
-        return sum(
-            (F.coalesce(op(F.col(value), F.col(arr)[i]), F.lit(if_null))).cast("int")
-            for i in range(len(probs))
-        )
+    ends = [0]
+    for n in counts:
+        ends.append(ends[-1] + n)
+    total, groups = ends[-1], len(counts)
+    tile_of = lambda place: place * tiles // total + 1
+    reach = [(tile_of(ends[i + 1] - 1) - 1, tile_of(ends[i]) + 1) for i in range(groups)]
+    best: dict[int, tuple[tuple[int, float], list[int]]] = {0: ((0, 0.0), [])}
+    for tile in range(1, tiles + 1):
+        found: dict[int, tuple[tuple[int, float], list[int]]] = {}
+        for start, ((misses, uneven), cuts) in best.items():
+            far = 0
+            for end in range(start, groups + 1):
+                far += end > start and not reach[end - 1][0] <= tile <= reach[end - 1][1]
+                share = (ends[end] - ends[start]) * tiles / total
+                cost = (misses + tiles * far + (not 0.75 <= share <= 1.25), uneven + (share - 1) ** 2)
+                if end not in found or cost < found[end][0]:
+                    found[end] = (cost, [*cuts, end])
+        best = found
+    return best[groups][1][:-1]
+
+
+def _score_cuts(metrics: DataFrame, orders: dict[str, Column], groups: int) -> dict[str, list[float | None]]:
+    """For each score, the four values of its order above which the next score starts.
+
+    None stands for a cut that every value passes.
+    """
+    points = [i / groups for i in range(1, groups + 1)]
+    found = metrics.agg(*[F.percentile_approx(c, points, 50 * groups).alias(n) for n, c in orders.items()]).first()
+    cuts = {}
+    for name, order in orders.items():
+        values = sorted(set(found[name] or []))
+        group = F.size(F.filter(F.array(*map(F.lit, values)), lambda v: v < order))
+        rows = metrics.groupBy(group.alias("group")).count().collect() if values else []
+        held = {r["group"]: r["count"] for r in rows}
+        # The last group also takes what an approximate maximum leaves above it.
+        counts = [held.get(i, 0) for i in range(len(values))]
+        if counts:
+            counts[-1] += held.get(len(values), 0)
+        after = best_cuts(counts) if counts else []
+        cuts[name] = [values[i - 1] if i else None for i in after]
+    return cuts
+
+
+def approx_rfm_scores(lines: DataFrame, groups: int = 200) -> DataFrame:
+    """RFM scores from four approximate cut points per measure.
 
-    scored = with_one_row(metrics, cuts).select(
+    For very large customer counts: approximate percentiles deal the customers into at
+    most ``groups`` groups per measure, which are counted exactly, and the cuts that make
+    the five scores most even are chosen among their limits. A score is the number of
+    cut points a value passes, so equal values always share one. Higher recency scores
+    lower; higher frequency and monetary score higher; NULL counts as the lowest value.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    metrics = rfm_metrics(lines).checkpoint()
+    lowest = F.lit(float("-inf"))
+    orders = {
+        "r_score": F.coalesce(-F.col("recency").cast("double"), F.lit(float("inf"))),
+        "f_score": F.coalesce(F.col("frequency").cast("double"), lowest),
+        "m_score": F.coalesce(F.col("monetary").cast("double"), lowest),
+    }
+    cuts = _score_cuts(metrics, orders, groups)
+    scores = {
+        name: sum((F.lit(1) if cut is None else (order > cut).cast("int") for cut in cuts[name]), F.lit(1)).cast("int")
+        for name, order in orders.items()
+    }
+    return metrics.select(
         CUSTOMER_ID,
         "recency",
         "frequency",
         "monetary",
-        (F.lit(1) + passed("recency", "_rc", lambda v, c: v < c, True)).cast("int").alias("r_score"),
-        (F.lit(1) + passed("frequency", "_fc", lambda v, c: v > c, False)).cast("int").alias("f_score"),
-        (F.lit(1) + passed("monetary", "_mc", lambda v, c: v > c, False)).cast("int").alias("m_score"),
-    )
-    return scored.withColumn(
-        "rfm_score", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int")
+        *[score.alias(name) for name, score in scores.items()],
+        sum(scores.values(), F.lit(0)).cast("int").alias("rfm_score"),
     )

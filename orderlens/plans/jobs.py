@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.plans import mart_refresh, publish, staging
 from orderlens.session import shared_dir
 from orderlens.sources import exports
-from orderlens.sources.tables import read_export_rows, read_line_events, read_order_lines
+from orderlens.sources.tables import read_export_rows, read_order_lines, table_path
 from orderlens.streaming import live_feed
 
 
@@ -57,11 +57,7 @@ def load_order_lines_incremental(spark: SparkSession, tables_dir: str) -> DataFr
     """Stream ``order_lines`` files into the staged table, resuming where it stopped."""
     target = workspace(spark, tables_dir, "streamed_order_lines")
     staging.stream_order_lines(
-        spark,
-        tables_dir,
-        f"{target}/table",
-        f"{target}/_checkpoint",
-        path_glob="order_lines.parquet",
+        spark, table_path(tables_dir, "order_lines"), f"{target}/table", f"{target}/_checkpoint"
     )
     return staging.read_streamed_lines(spark, f"{target}/table")
 
@@ -82,7 +78,7 @@ def refresh_customer_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _live_store(spark: SparkSession, tables_dir: str) -> str:
     store = workspace(spark, tables_dir, "live_feed")
-    live_feed.ingest_line_events(spark, tables_dir, store, path_glob="line_events.parquet")
+    live_feed.ingest_line_events(spark, table_path(tables_dir, "line_events"), store)
     return store
 
 
@@ -115,7 +111,6 @@ __all__ = [
     "load_order_exports",
     "load_order_lines_incremental",
     "publish_dashboard_views",
-    "read_line_events",
     "refresh_customer_mart",
     "stage_order_lines",
     "workspace",

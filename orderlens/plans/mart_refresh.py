@@ -1,15 +1,13 @@
 """Keep a stored customer mart current, load by load.
 
-The store keeps a *state* at invoice grain: one row per (customer, country,
-invoice) with first and last invoice time and revenue. Minimum, maximum and
-sum merge exactly, and distinct invoices stay countable because the invoice
-is part of the key, so a new load merges into the state without rereading
-older loads. Scores are quintiles over all rows, so every refresh rescores the
-whole mart from the merged state (customer-sized work, not line-sized) and
-commits it as a new snapshot together with the state it came from.
-
-A refresh covers every load after the last committed one (or up to
-``through``). Rerunning a committed load changes nothing, and a failed run
+The store keeps the measures of each (customer, country) and, appended load by load,
+the invoices seen for it. Minimum, maximum and sum merge exactly, and a load adds to a
+customer's order count only the invoices that were not seen before, so no older line is
+read again. Scores are quintiles over all customers, so every refresh rescores the whole
+mart from the merged measures (customer-sized work, not line-sized).
+
+A refresh covers every line loaded after the last committed one (or up to ``through``),
+by the exact load time. Rerunning a committed load changes nothing, and a failed run
 leaves the last commit in force, so the next run simply redoes the work.
 """
 
@@ -17,92 +15,104 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from orderlens.functions.calendar import day_gap
+from orderlens.functions.calendar import day_gap, local_time
 from orderlens.functions.money import as_money, line_amount
 from orderlens.functions.scalars import with_one_row
 from orderlens.operators.rfm import score_mart
-from orderlens.plans.tables import latest_commit, read_table, replace_table
-from orderlens.schema import COUNTRY, CUSTOMER_ID, INGESTED_AT, INVOICE_DATE, INVOICE_NO
-
-STATE_KEYS = (CUSTOMER_ID, COUNTRY, INVOICE_NO)
-
-
-def invoice_state(lines: DataFrame) -> DataFrame:
-    """Lines reduced to (customer, country, invoice) with times and revenue."""
-    return lines.groupBy(*STATE_KEYS).agg(
+from orderlens.plans.tables import (
+    append_batch,
+    committed_batch_ids,
+    latest_commit,
+    read_batches,
+    read_table,
+    replace_table,
+)
+from orderlens.schema import COUNTRY, CUSTOMER_ID, INGESTED_AT, INVOICE_DATE, INVOICE_NO, ORDER_LINE_SCHEMA
+
+MART_KEYS = (CUSTOMER_ID, COUNTRY)
+INVOICE_SCHEMA = T.StructType([ORDER_LINE_SCHEMA[c] for c in (*MART_KEYS, INVOICE_NO)])
+
+
+def load_measures(lines: DataFrame, new_invoices: DataFrame) -> DataFrame:
+    """Times and revenue of ``lines`` by customer and country, with the count of new invoices."""
+    measures = lines.groupBy(*MART_KEYS).agg(
         F.min(INVOICE_DATE).alias("first_date"),
         F.max(INVOICE_DATE).alias("last_date"),
-        as_money(F.sum(line_amount())).alias("revenue"),
-    )
-
-
-def merge_state(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge two invoice-grain states; NULL keys match NULL keys."""
-    return (
-        old.unionByName(new)
-        .groupBy(*STATE_KEYS)
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            as_money(F.sum("revenue")).alias("revenue"),
-        )
+        F.lit(0).cast("bigint").alias("frequency"),
+        as_money(F.sum(line_amount())).alias("monetary"),
     )
+    counts = new_invoices.groupBy(*MART_KEYS).agg(F.count(F.lit(1)).alias("frequency"))
+    return merge_measures(measures, counts)
 
 
-def mart_metrics(state: DataFrame) -> DataFrame:
-    """Per-(customer, country) RFM metrics from an invoice-grain state."""
-    agg = state.groupBy(CUSTOMER_ID, COUNTRY).agg(
+def merge_measures(*parts: DataFrame) -> DataFrame:
+    """One row per customer and country from several; NULL keys match NULL keys."""
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return every.groupBy(*MART_KEYS).agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-        F.count(INVOICE_NO).cast("bigint").alias("frequency"),
-        as_money(F.sum("revenue")).alias("monetary"),
-    )
-    anchor = agg.agg(F.max("last_date").alias("_anchor"))
-    return (
-        with_one_row(agg, anchor)
-        .withColumn("recency", day_gap("last_date", "_anchor").cast("int"))
-        .drop("_anchor")
+        F.sum("frequency").cast("bigint").alias("frequency"),
+        as_money(F.sum("monetary")).alias("monetary"),
     )
 
 
+def with_recency(measures: DataFrame) -> DataFrame:
+    """``measures`` with the days from each last order to the latest of all."""
+    anchor = measures.agg(F.max("last_date").alias("_anchor"))
+    recency = day_gap("last_date", "_anchor").cast("int")
+    return with_one_row(measures, anchor).withColumn("recency", recency).drop("_anchor")
+
+
+def _unseen(invoices: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows of ``invoices`` not in ``seen``; only those that match leave the large side."""
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in invoices.columns]
+    known = seen.alias("a").join(invoices.alias("b"), same, "left_semi")
+    return invoices.alias("a").join(known.alias("b"), same, "left_anti")
+
+
 def refresh_customer_mart(
-    lines: DataFrame, store: str, through: dt.date | None = None, method: str = "range"
+    lines: DataFrame, store: str, through: dt.datetime | None = None, method: str = "range"
 ) -> DataFrame:
-    """Merge the loads after the last refresh into the mart stored in ``store``.
+    """Merge what was loaded after the last refresh into the mart stored in ``store``.
 
-    ``lines`` is the staged order-line table; a load is the set of lines with
-    one ``ingested_at`` date. Returns the stored mart after the refresh.
+    ``lines`` is the staged order-line table. With ``through``, lines loaded later wait
+    for another refresh. Returns the stored mart after the refresh.
     """
     spark = lines.sparkSession
     last = latest_commit(spark, f"{store}/mart")
     done = json.loads(last["note"]) if last is not None else None
     pending = lines
     if done is not None:
-        after = dt.date.fromisoformat(done["through"]) + dt.timedelta(days=1)
-        pending = pending.filter(F.col(INGESTED_AT) >= F.lit(after.isoformat()).cast("timestamp_ntz"))
+        pending = pending.filter(F.col(INGESTED_AT) > local_time(dt.datetime.fromisoformat(done["through"])))
     if through is not None:
-        until = through + dt.timedelta(days=1)
-        pending = pending.filter(F.col(INGESTED_AT) < F.lit(until.isoformat()).cast("timestamp_ntz"))
+        pending = pending.filter(F.col(INGESTED_AT) <= local_time(through))
 
-    newest = pending.agg(F.max(F.to_date(INGESTED_AT)).alias("d")).first()["d"]
+    newest = pending.agg(F.max(INGESTED_AT)).first()[0]
     if newest is None:
         if last is None:
             raise ValueError("no loads to build the customer mart from")
         return spark.read.parquet(f"{store}/mart/{last['folder']}")
 
-    delta = invoice_state(pending)
+    # Loads are told apart by when they end; one that was not committed is done anew.
+    pending = pending.filter(F.col(INGESTED_AT) <= local_time(newest))
+    known = {b for b in committed_batch_ids(spark, f"{store}/invoices") if done and b <= done["through"]}
+    invoices = pending.filter(F.col(INVOICE_NO).isNotNull()).select(*INVOICE_SCHEMA.names).distinct()
+    new = _unseen(invoices, read_batches(spark, f"{store}/invoices", INVOICE_SCHEMA, sorted(known)))
+    load = newest.isoformat(timespec="microseconds")
+    append_batch(new, f"{store}/invoices", load)
+    measures = load_measures(pending, read_batches(spark, f"{store}/invoices", INVOICE_SCHEMA, [load]))
     if done is not None:
-        delta = merge_state(spark.read.parquet(f"{store}/state/{done['state']}"), delta)
-    state_path = replace_table(delta, f"{store}/state", note=f"through {newest}")
-    state = spark.read.parquet(state_path)
-    mart = score_mart(mart_metrics(state), method=method)
-    note = json.dumps({"through": newest.isoformat(), "state": state_path.rsplit("/", 1)[1]})
-    path = replace_table(mart, f"{store}/mart", note=note)
-    return spark.read.parquet(path)
+        measures = merge_measures(spark.read.parquet(f"{store}/measures/{done['measures']}"), measures)
+    path = replace_table(measures, f"{store}/measures", note=f"through {load}")
+    mart = score_mart(with_recency(spark.read.parquet(path)), method=method)
+    note = json.dumps({"through": load, "measures": path.rsplit("/", 1)[1]})
+    return spark.read.parquet(replace_table(mart, f"{store}/mart", note=note))
 
 
 def stored_mart(lines_spark, store: str) -> DataFrame:

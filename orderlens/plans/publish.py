@@ -1,7 +1,8 @@
 """Publish the twelve dashboard tables and read each back.
 
-Each table is written as a new committed snapshot (see ``tables``), so a
-rerun replaces every table and a dashboard never reads a half-written one.
+Each table is written as a new snapshot (see ``tables``) and the catalog view of its
+name is then pointed at it. A rerun so replaces every table at once, and a dashboard that
+selects from the view never reads a half-written one.
 """
 
 from __future__ import annotations
@@ -48,9 +49,14 @@ _SIZES = T.StructType(
 )
 
 
-def publish_dashboard_views(lines: DataFrame, root: str, parallel_jobs: int = 4) -> DataFrame:
+def publish_dashboard_views(
+    lines: DataFrame, root: str, parallel_jobs: int = 4, database: str | None = None
+) -> DataFrame:
     """Write each dashboard table under ``root`` and report its rows read back.
 
+    ``SELECT * FROM kpi_summary`` (or ``spark.table``) then returns the latest figures;
+    the views are made in ``database``, by default the session's current one.
+
     The twelve analyses are independent, so up to ``parallel_jobs`` of them
     are submitted at once: Spark runs jobs from several threads side by side,
     which keeps executors busy while one analysis waits on a small final
@@ -63,7 +69,9 @@ def publish_dashboard_views(lines: DataFrame, root: str, parallel_jobs: int = 4)
     def publish_one(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int]:
         name, build = item
         path = replace_table(build(cached), f"{root}/{name}", note=f"dashboard table {name}")
-        return name, spark.read.parquet(path).count()
+        view = f"`{database}`.`{name}`" if database else f"`{name}`"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+        return name, spark.table(view).count()
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:

@@ -7,14 +7,19 @@ nightly load files that resumes after a stop without losing or repeating rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.money import line_amount
 from orderlens.operators.amounts import recompute_total_amount
-from orderlens.plans.tables import replace_table
+from orderlens.plans.tables import append_batch, read_batches, replace_table
 from orderlens.schema import LINE_AMOUNT_TYPE, ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, TOTAL_AMOUNT
 from orderlens.sources.exports import accepted_lines, parse_export_rows, rejected_lines
+from orderlens.streaming.file_feed import FILE_COLUMNS, FILE_SCHEMA, new_files, rewritten_files
+
+STREAMED_SCHEMA = T.StructType([*ORDER_LINE_SCHEMA.fields, *FILE_SCHEMA.fields])
 
 
 def stage_order_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -46,43 +51,40 @@ def stream_order_lines(
     staged: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    path_glob: str | None = None,
 ) -> None:
-    """Append every order-line file that appears under ``source`` to ``staged``.
+    """Append every order line that appears in the files under ``source`` to ``staged``.
 
-    A Structured Streaming job: the file source remembers which files it has
-    read and the Parquet file sink commits each micro-batch exactly once, both
-    in ``checkpoint``, so a stopped job restarts where it left off with no lost
-    or repeated rows. Late lines are appended like any other. Runs until the
-    files present now are processed (``availableNow``).
+    A Structured Streaming job appends new files; its progress lies in ``checkpoint``
+    and each micro-batch is committed once, so a stopped job goes on with no lost or
+    repeated rows. Of files that were rewritten since, the rows not yet staged from them
+    are appended. Late lines are appended like any other. Runs until the files present
+    now are processed (``availableNow``).
     """
-    reader = spark.readStream.schema(ORDER_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    lines = reader.parquet(source)
-    staged_lines = lines.select(
-        *[
-            line_amount().cast(LINE_AMOUNT_TYPE).alias(TOTAL_AMOUNT) if c == TOTAL_AMOUNT else c
-            for c in ORDER_LINE_COLUMNS
-        ]
-    )
+    known = read_batches(spark, staged, STREAMED_SCHEMA)
+    changed = amounts_recomputed(rewritten_files(spark, source, ORDER_LINE_SCHEMA, known.select(*FILE_COLUMNS)))
+    compared = [*ORDER_LINE_COLUMNS, "source_file"]
+    earlier = known.join(changed.select("source_file").distinct(), "source_file", "left_semi")
+    more = changed.select(*compared).exceptAll(earlier.select(*compared))
+    if not changed.isEmpty():
+        times = changed.select(*FILE_COLUMNS).distinct()
+        append_batch(more.join(times, "source_file").select(*STREAMED_SCHEMA.names), staged, f"rewritten-{uuid.uuid4().hex}")
+
+    lines = new_files(spark, source, ORDER_LINE_SCHEMA, max_files_per_trigger)
     query = (
-        staged_lines.writeStream.format("parquet")
+        amounts_recomputed(lines)
+        .writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, staged, f"{batch_id:012d}"))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(staged)
+        .start()
     )
     query.awaitTermination()
 
 
-def read_streamed_lines(spark: SparkSession, staged: str) -> DataFrame:
-    """The lines a streaming append has committed (the sink's log decides)."""
-    return spark.read.schema(ORDER_LINE_SCHEMA).parquet(staged).select(*ORDER_LINE_COLUMNS)
+def amounts_recomputed(lines: DataFrame) -> DataFrame:
+    """``lines``, with any further columns, and ``total_amount`` as quantity × unit price."""
+    return lines.withColumn(TOTAL_AMOUNT, line_amount().cast(LINE_AMOUNT_TYPE))
 
 
-def load_dates(lines: DataFrame) -> DataFrame:
-    """The calendar dates of the nightly loads present in ``lines``."""
-    return lines.select(F.to_date("ingested_at").alias("load_date")).distinct()
+def read_streamed_lines(spark: SparkSession, staged: str) -> DataFrame:
+    """The lines that the streaming append has committed."""
+    return read_batches(spark, staged, STREAMED_SCHEMA).select(*ORDER_LINE_COLUMNS)

@@ -18,7 +18,7 @@ commit, so reading it costs one small scan.
 
 from __future__ import annotations
 
-import time
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -32,7 +32,6 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("batch_id", T.StringType()),
         T.StructField("folder", T.StringType()),
         T.StructField("kind", T.StringType()),
-        T.StructField("rows", T.LongType()),
         T.StructField("committed_at", T.StringType()),
         T.StructField("note", T.StringType()),
     ]
@@ -40,7 +39,7 @@ _COMMIT_SCHEMA = T.StructType(
 
 
 def _stamp() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1e6) % 10**6:06d}"
+    return dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f")
 
 
 def commits(spark: SparkSession, table: str) -> DataFrame:
@@ -60,19 +59,19 @@ def _commit(spark: SparkSession, table: str, record: dict) -> None:
     )
 
 
-def _write_folder(df: DataFrame, table: str, prefix: str) -> tuple[str, None]:
-    folder = f"{prefix}-{_stamp()}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(f"{table}/{folder}")
-    return folder, None
+def _write_folder(df: DataFrame, table: str, prefix: str, partition_by: Sequence[str] = ()) -> str:
+    folder = f"{prefix}{_stamp()}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{table}/{folder}", partitionBy=list(partition_by) or None)
+    return folder
 
 
 def replace_table(df: DataFrame, table: str, note: str | None = None) -> str:
     """Write ``df`` as the new current snapshot of ``table``; returns its path."""
-    folder, rows = _write_folder(df, table, "snapshot")
+    folder = _write_folder(df, table, "snapshot-")
     _commit(
         df.sparkSession,
         table,
-        {"batch_id": folder, "folder": folder, "kind": "snapshot", "rows": rows,
+        {"batch_id": folder, "folder": folder, "kind": "snapshot",
          "committed_at": _stamp(), "note": note},
     )
     return f"{table}/{folder}"
@@ -107,7 +106,11 @@ def committed_batch_ids(spark: SparkSession, table: str) -> set[str]:
 
 
 def append_batch(
-    df: DataFrame, table: str, batch_id: str, note: str | None = None
+    df: DataFrame,
+    table: str,
+    batch_id: str,
+    note: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> bool:
     """Append ``df`` to ``table`` as batch ``batch_id`` unless it is already there.
 
@@ -116,11 +119,11 @@ def append_batch(
     spark = df.sparkSession
     if batch_id in committed_batch_ids(spark, table):
         return False
-    folder, rows = _write_folder(df, table, "batch")
+    folder = _write_folder(df, table, "batch=", partition_by)
     _commit(
         spark,
         table,
-        {"batch_id": batch_id, "folder": folder, "kind": "batch", "rows": rows,
+        {"batch_id": batch_id, "folder": folder, "kind": "batch",
          "committed_at": _stamp(), "note": note},
     )
     return True
@@ -136,4 +139,5 @@ def read_batches(
     folders = [r["folder"] for r in recs.select("folder").distinct().collect()]
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{table}/{f}" for f in folders])
+    found = spark.read.schema(schema).option("basePath", table).parquet(*[f"{table}/{f}" for f in folders])
+    return found.select(*schema.names)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import line_amount
+from orderlens.functions.text import stripped
 from orderlens.schema import (
     COUNTRY,
     CUSTOMER_ID,
@@ -71,20 +72,20 @@ def _one_form(text: Column, pattern: str, groups: tuple[int, ...]) -> Column:
 
 def parse_invoice_date(text: Column) -> Column:
     """A real date and time in one of :data:`DATE_FORMS`, else NULL."""
-    t = F.trim(text)
+    t = stripped(text)
     return F.coalesce(*[_one_form(t, p, g) for p, g in DATE_FORMS])
 
 
 def parse_whole_number(text: Column, type_name: str) -> Column:
     """A whole number, optionally written with ``.0``; NULL when it is not one."""
-    t = F.trim(text)
+    t = stripped(text)
     digits = F.regexp_replace(t, r"\.0$", "")
     return F.when(t.rlike(WHOLE_NUMBER), digits.try_cast(type_name))
 
 
 def parse_price(text: Column) -> Column:
     """A number with at most two decimals, point or comma; NULL otherwise."""
-    t = F.trim(text)
+    t = stripped(text)
     return F.when(t.rlike(PRICE), F.regexp_replace(t, ",", ".").try_cast(PRICE_TYPE))
 
 
@@ -94,7 +95,7 @@ def parse_export_rows(rows: DataFrame) -> DataFrame:
     Text fields are copied exactly as written; the parsed fields are trimmed
     first. A line is rejected for the first rule it breaks.
     """
-    customer_text = F.lower(F.trim(F.col(CUSTOMER_ID)))
+    customer_text = F.lower(stripped(F.col(CUSTOMER_ID)))
     is_guest = F.col(CUSTOMER_ID).isNull() | customer_text.isin(*GUEST_MARKERS)
     parsed = rows.select(
         "source_file",

@@ -19,13 +19,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    cols = []
-    for field in schema.fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    missing = [name for name in schema.names if name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}; there are {', '.join(df.columns)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def conform_order_lines(df: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ with the same content and a later arrival time. The job is a Structured
 Streaming query whose ``foreachBatch`` step, for each micro-batch:
 
 1. keeps the earliest delivery of each event id in the batch;
-2. drops events already ingested by earlier batches, looking back over the
-   ``redelivery_window`` of arrival times (Parquet statistics skip older row
-   groups), or over all history when the window is None;
+2. drops events already ingested by earlier batches. A redelivery repeats its event
+   time, so live lines are stored by event date and only the batch's dates are looked
+   up, however late a copy comes. If the later read copy arrived first, its arrival
+   time is kept in a small table of its own;
 3. appends the new events to the live line table, and the small rollups
    that the live views read to the rollup tables: distinct (month, customer)
    pairs, revenue per month, each customer's latest event time and the
@@ -25,8 +26,6 @@ refreshing a dashboard does not rescan the feed.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,8 +51,7 @@ from orderlens.schema import (
     TOTAL_AMOUNT,
     UNIT_PRICE,
 )
-
-DEFAULT_REDELIVERY_WINDOW = dt.timedelta(days=7)
+from orderlens.streaming.file_feed import FILE_COLUMNS, FILE_SCHEMA, new_files, rewritten_files
 
 LIVE_LINE_COLUMNS = (
     "event_id",
@@ -83,6 +81,8 @@ LIVE_LINE_SCHEMA = T.StructType(
         T.StructField(TOTAL_AMOUNT, LINE_AMOUNT_TYPE),
     ]
 )
+STORED_LINE_SCHEMA = T.StructType([*LIVE_LINE_SCHEMA.fields, T.StructField("event_date", T.DateType())])
+ARRIVAL_SCHEMA = T.StructType([LIVE_LINE_SCHEMA["event_id"], LIVE_LINE_SCHEMA["arrival_time"]])
 MONTH_PAIR_SCHEMA = T.StructType(
     [T.StructField("ym", T.StringType()), T.StructField(CUSTOMER_ID, T.LongType())]
 )
@@ -98,7 +98,7 @@ INVOICE_SCHEMA = T.StructType([T.StructField(INVOICE_NO, T.StringType())])
 def _tables(store: str) -> dict[str, str]:
     return {
         name: f"{store}/{name}"
-        for name in ("lines", "month_pairs", "month_revenue", "customer_last", "invoices")
+        for name in ("lines", "arrivals", "month_pairs", "month_revenue", "customer_last", "invoices", "files")
     }
 
 
@@ -106,30 +106,23 @@ def _earlier(spark: SparkSession, table: str, batch_id: str) -> list[str]:
     return sorted(b for b in committed_batch_ids(spark, table) if b < batch_id)
 
 
-def process_batch(
-    batch: DataFrame,
-    batch_id: int,
-    store: str,
-    redelivery_window: dt.timedelta | None = DEFAULT_REDELIVERY_WINDOW,
-) -> None:
+def process_batch(batch: DataFrame, batch_id: int | str, store: str) -> None:
     """Ingest one micro-batch of line events into the tables under ``store``."""
     spark = batch.sparkSession
-    bid = f"{batch_id:012d}"
+    bid = batch_id if isinstance(batch_id, str) else f"{batch_id:012d}"
     tables = _tables(store)
 
     content = [c for c in LINE_EVENT_SCHEMA.fieldNames() if c != "event_id"]
     earliest = batch.groupBy("event_id").agg(
         F.min_by(F.struct(*content), "arrival_time").alias("_e")
-    ).select("event_id", "_e.*")
-
-    seen = read_batches(spark, tables["lines"], LIVE_LINE_SCHEMA, _earlier(spark, tables["lines"], bid))
-    if redelivery_window is not None:
-        bounds = batch.agg(F.min("arrival_time").alias("_from")).first()["_from"]
-        if bounds is not None:
-            seen = seen.filter(F.col("arrival_time") >= F.lit(bounds - redelivery_window))
-    fresh = earliest.join(seen.select("event_id"), "event_id", "left_anti")
-
-    lines = fresh.select(
+    ).select("event_id", "_e.*", F.to_date("_e.event_time").alias("event_date"))
+
+    dates = [r[0] for r in earliest.select("event_date").distinct().collect()]
+    seen = read_batches(spark, tables["lines"], STORED_LINE_SCHEMA, _earlier(spark, tables["lines"], bid))
+    seen = seen.filter(F.col("event_date").isin([d for d in dates if d]) | F.col("event_date").isNull())
+    seen = seen.select("event_id", F.col("arrival_time").alias("_seen"), F.lit(True).alias("_known"))
+    matched = earliest.join(seen, "event_id", "left")
+    fresh = matched.filter("_known IS NULL").select(
         "event_id",
         "arrival_time",
         INVOICE_NO,
@@ -141,76 +134,87 @@ def process_batch(
         CUSTOMER_ID,
         COUNTRY,
         line_amount().cast(LINE_AMOUNT_TYPE).alias(TOTAL_AMOUNT),
-    ).persist()
-    try:
-        append_batch(lines, tables["lines"], bid, note="new line events")
-
-        pairs = (
-            lines.filter(F.col(CUSTOMER_ID).isNotNull())
-            .select(year_month(INVOICE_DATE).alias("ym"), CUSTOMER_ID)
-            .distinct()
-        )
-        # A pair can only repeat one of an earlier batch in its own month, so
-        # only the months this batch touches are read back: a handful of
-        # values, pushed to the Parquet scan, instead of all history.
-        months = [r["ym"] for r in pairs.select("ym").distinct().collect()]
-        old_pairs = read_batches(
-            spark, tables["month_pairs"], MONTH_PAIR_SCHEMA, _earlier(spark, tables["month_pairs"], bid)
-        ).filter(F.col("ym").isin(months))
-        append_batch(
-            pairs.join(old_pairs, ["ym", CUSTOMER_ID], "left_anti"), tables["month_pairs"], bid
-        )
-
-        revenue = lines.groupBy(year_month(INVOICE_DATE).alias("ym")).agg(
-            as_money(F.sum(TOTAL_AMOUNT)).alias("revenue")
-        )
-        append_batch(revenue, tables["month_revenue"], bid)
-
-        last = lines.groupBy(CUSTOMER_ID).agg(F.max(INVOICE_DATE).alias("last_date"))
-        append_batch(last, tables["customer_last"], bid)
-
-        invoices = lines.select(INVOICE_NO).filter(F.col(INVOICE_NO).isNotNull()).distinct()
-        old_invoices = read_batches(
-            spark, tables["invoices"], INVOICE_SCHEMA, _earlier(spark, tables["invoices"], bid)
-        )
-        append_batch(invoices.join(old_invoices, INVOICE_NO, "left_anti"), tables["invoices"], bid)
-    finally:
-        lines.unpersist()
+        "event_date",
+    )
+    earlier = matched.filter("arrival_time < _seen").select(*ARRIVAL_SCHEMA.names)
+    append_batch(earlier, tables["arrivals"], bid)
+    append_batch(fresh.hint("rebalance", "event_date"), tables["lines"], bid, partition_by=["event_date"])
+    lines = read_batches(spark, tables["lines"], STORED_LINE_SCHEMA, [bid])
+
+    pairs = (
+        lines.filter(F.col(CUSTOMER_ID).isNotNull())
+        .select(year_month(INVOICE_DATE).alias("ym"), CUSTOMER_ID)
+        .distinct()
+    )
+    # A pair can only repeat one of an earlier batch in its own month, so
+    # only the months this batch touches are read back: a handful of
+    # values, pushed to the Parquet scan, instead of all history.
+    months = [r["ym"] for r in pairs.select("ym").distinct().collect()]
+    old_pairs = read_batches(
+        spark, tables["month_pairs"], MONTH_PAIR_SCHEMA, _earlier(spark, tables["month_pairs"], bid)
+    ).filter(F.col("ym").isin(months))
+    append_batch(
+        pairs.join(old_pairs, ["ym", CUSTOMER_ID], "left_anti"), tables["month_pairs"], bid
+    )
+
+    revenue = lines.groupBy(year_month(INVOICE_DATE).alias("ym")).agg(
+        as_money(F.sum(TOTAL_AMOUNT)).alias("revenue")
+    )
+    append_batch(revenue, tables["month_revenue"], bid)
+
+    last = lines.groupBy(CUSTOMER_ID).agg(F.max(INVOICE_DATE).alias("last_date"))
+    append_batch(last, tables["customer_last"], bid)
+
+    invoices = lines.select(INVOICE_NO).filter(F.col(INVOICE_NO).isNotNull()).distinct()
+    old_invoices = read_batches(
+        spark, tables["invoices"], INVOICE_SCHEMA, _earlier(spark, tables["invoices"], bid)
+    )
+    append_batch(invoices.join(old_invoices, INVOICE_NO, "left_anti"), tables["invoices"], bid)
+
+    if set(FILE_COLUMNS) <= set(batch.columns):
+        append_batch(batch.select(*FILE_COLUMNS).distinct(), tables["files"], bid)
 
 
 def ingest_line_events(
-    spark: SparkSession,
-    source: str,
-    store: str,
-    redelivery_window: dt.timedelta | None = DEFAULT_REDELIVERY_WINDOW,
-    max_files_per_trigger: int | None = None,
-    path_glob: str | None = None,
+    spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Run the ingest over the event files now present under ``source``.
 
-    Progress (files read, batches planned) lives in ``store/_checkpoint``;
-    rerunning resumes after the last finished micro-batch.
+    Progress (files read, batches planned) lies in ``store``; rerunning resumes after
+    the last finished micro-batch. Files rewritten since are read again as a batch of
+    their own, in which events already ingested change nothing.
     """
-    reader = spark.readStream.schema(LINE_EVENT_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    events = reader.parquet(source)
+    tables = _tables(store)
+
+    def changed() -> DataFrame:
+        return rewritten_files(spark, source, LINE_EVENT_SCHEMA, read_batches(spark, tables["files"], FILE_SCHEMA))
+
+    # A batch of rewritten files that broke off is finished before anything else.
+    for broken in committed_batch_ids(spark, tables["lines"]) - committed_batch_ids(spark, tables["files"]):
+        if "-" in broken:
+            process_batch(changed(), broken, store)
     query = (
-        events.writeStream.foreachBatch(
-            lambda df, batch_id: process_batch(df, batch_id, store, redelivery_window)
-        )
+        new_files(spark, source, LINE_EVENT_SCHEMA, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, store))
         .option("checkpointLocation", f"{store}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    rows = changed()
+    if not rows.isEmpty():
+        finished = committed_batch_ids(spark, tables["files"])
+        process_batch(rows, f"{max(finished)[:12]}-{len(finished):012d}", store)
 
 
 def live_lines(spark: SparkSession, store: str) -> DataFrame:
     """The ingested line table: one row per distinct event id."""
-    return read_batches(spark, _tables(store)["lines"], LIVE_LINE_SCHEMA).select(*LIVE_LINE_COLUMNS)
+    tables = _tables(store)
+    lines = read_batches(spark, tables["lines"], STORED_LINE_SCHEMA)
+    earlier = read_batches(spark, tables["arrivals"], ARRIVAL_SCHEMA).groupBy("event_id")
+    earlier = earlier.agg(F.min("arrival_time").alias("_first"))
+    first = F.coalesce("_first", "arrival_time")
+    return lines.join(earlier, "event_id", "left").withColumn("arrival_time", first).select(*LIVE_LINE_COLUMNS)
 
 
 def live_monthly_activity(spark: SparkSession, store: str) -> DataFrame:

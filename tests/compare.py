@@ -11,10 +11,10 @@ import duckdb
 TABLES = ("order_lines", "export_rows", "line_events")
 
 
-def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
+def duck_connection(tables_dir: str, tables: tuple[str, ...] = TABLES) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the raw tables of ``tables_dir`` as views."""
     con = duckdb.connect()
-    for t in TABLES:
+    for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 

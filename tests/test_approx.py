@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,16 @@ def test_approximate_rfm_close_to_exact(lines):
     for cid, row in exact.items():
         for score in ("r_score", "f_score", "m_score"):
             assert abs(getattr(est[cid], score) - getattr(row, score)) <= 1
+    # No customer's value repeats often enough in recency and revenue to prevent even scores.
+    for score in ("r_score", "m_score"):
+        held = Counter(getattr(r, score) for r in est.values())
+        assert all(0.15 <= held[s] / len(est) <= 0.25 for s in range(1, 6)), held
+
+
+def test_cuts_are_as_even_as_ties_allow():
+    assert rfm.best_cuts([10] * 10) == [2, 4, 6, 8]
+    assert rfm.best_cuts([5, 15, 18, 2, 20, 20, 1, 19]) == [2, 4, 5, 6]
+    assert len(rfm.best_cuts([100])) == 4
 
 
 def approx_rows(lines):

@@ -8,12 +8,16 @@ redelivery within one batch and across batches.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from orderlens.operators import amounts, rfm
-from orderlens.plans import mart_refresh, staging
+from orderlens.plans import jobs, mart_refresh, publish, staging
 from orderlens.schema import LINE_EVENT_SCHEMA
 from orderlens.sources.tables import read_line_events, read_order_lines
 from orderlens.streaming import live_feed
@@ -65,6 +69,16 @@ def test_redeliveries_keep_the_earliest_arrival(spark, workdir):
     assert (kpi.total_customers, kpi.total_orders, kpi.total_revenue) == (1, 4, Decimal("15.00"))
 
 
+def test_copies_may_come_years_late_and_out_of_order(spark, workdir):
+    # Made-up deliveries: the first one to arrive is read last.
+    store = f"{workdir}/live"
+    arrivals = ["2024-10-09 10:00:00", "2025-11-05 10:00:00", "2024-10-01 10:00:05"]
+    for i, arrival in enumerate(arrivals):
+        live_feed.process_batch(spark.createDataFrame([_event(1, arrival)], LINE_EVENT_SCHEMA), i, store)
+    assert [r.arrival_time for r in live_feed.live_lines(spark, store).collect()] == [dt.datetime(2024, 10, 1, 10, 0, 5)]
+    assert live_feed.live_kpi_summary(spark, store).first().total_revenue == Decimal("2.50")
+
+
 def test_replayed_batch_changes_nothing(spark, workdir):
     store = f"{workdir}/live"
     batch = spark.createDataFrame([_event(9, "2024-10-02 08:00:00")], LINE_EVENT_SCHEMA)
@@ -117,14 +131,74 @@ def test_streamed_staging_resumes(spark, data_root, workdir):
     assert same_rows(got, want), diff_rows(got, want)
 
 
-def test_mart_refresh_in_steps_equals_full_mart(spark, data_root, workdir):
+def test_mart_equals_the_full_one_after_each_load(spark, data_root, workdir):
     lines = read_order_lines(spark, f"{data_root}/sf0.001")
     store = f"{workdir}/mart"
-    dates = sorted(r[0] for r in staging.load_dates(lines).collect())
-    for through in (dates[len(dates) // 3], dates[2 * len(dates) // 3], None):
-        mart_refresh.refresh_customer_mart(lines, store, through=through)
-    again = mart_refresh.refresh_customer_mart(lines, store)
+    day = dt.datetime(2024, 3, 5)
+    times = [r[0] for r in lines.filter(F.col("ingested_at") >= day).select("ingested_at").distinct().orderBy("ingested_at").take(9)]
+    # The first two loads end on one day.
+    for through in (times[0], times[1], times[8], None, None):
+        got = spark_rows(mart_refresh.refresh_customer_mart(lines, store, through=through))
+        loaded = lines if through is None else lines.filter(F.col("ingested_at") <= through)
+        want = spark_rows(rfm.customer_mart(loaded))
+        assert same_rows(got, want), diff_rows(got, want)
 
-    want = spark_rows(rfm.customer_mart(lines))
-    got = spark_rows(again)
-    assert same_rows(got, want), diff_rows(got, want)
+
+def _in_files(df, path, n):
+    df.repartition(n).write.mode("append").parquet(path)
+
+
+def test_jobs_read_tables_of_one_or_many_files(spark, data_root, workdir, monkeypatch):
+    monkeypatch.setattr(jobs, "shared_dir", lambda spark, *parts: "/".join([workdir, *parts]))
+    small = f"{data_root}/sf0.001"
+    con = duck_connection(small)
+    wanted = {
+        jobs.load_order_lines_incremental: amounts.RECOMPUTE_TOTAL_AMOUNT_SQL,
+        jobs.ingest_line_events: live_feed.INGEST_LINE_EVENTS_SQL,
+        jobs.live_monthly_activity: live_feed.LIVE_MONTHLY_ACTIVITY_SQL,
+        jobs.live_churn_status: live_feed.LIVE_CHURN_STATUS_SQL,
+        jobs.live_kpi_summary: live_feed.LIVE_KPI_SUMMARY_SQL,
+    }
+    folder = f"{workdir}/many"
+    # Two thirds of the rows come first, the rest in files of their own later on.
+    late = F.col("stock_code") < "22000"
+    for table, read in (("order_lines", read_order_lines), ("line_events", read_line_events)):
+        _in_files(read(spark, small).filter(~late), f"{folder}/{table}.parquet", 2)
+    for job in wanted:
+        assert job(spark, folder).count() > 0
+    for table, read in (("order_lines", read_order_lines), ("line_events", read_line_events)):
+        _in_files(read(spark, small).filter(late), f"{folder}/{table}.parquet/more", 1)
+    for tables in (small, folder):
+        for job, sql in wanted.items():
+            got, want = spark_rows(job(spark, tables)), duck_rows(con, sql)
+            assert same_rows(got, want), (job.__name__, tables, diff_rows(got, want))
+
+
+def test_rows_added_to_a_known_file_are_read(spark, data_root, workdir, monkeypatch):
+    monkeypatch.setattr(jobs, "shared_dir", lambda spark, *parts: "/".join([workdir, *parts]))
+    tables = f"{workdir}/grows"
+    os.makedirs(tables)
+    for n in (100, 300):
+        for name in ("order_lines", "line_events"):
+            rows = pq.read_table(f"{data_root}/sf0.001/{name}.parquet").slice(0, n)
+            pq.write_table(rows, f"{tables}/{name}.parquet")
+            os.utime(f"{tables}/{name}.parquet", (n, n))
+        for _ in range(2):
+            assert jobs.load_order_lines_incremental(spark, tables).count() == n
+            want = duck_rows(duck_connection(tables, ('order_lines', 'line_events')), live_feed.LIVE_KPI_SUMMARY_SQL)
+            assert spark_rows(jobs.live_kpi_summary(spark, tables)) == want
+
+
+def test_a_feed_without_files_is_an_error(spark, workdir):
+    with pytest.raises(AnalysisException):
+        live_feed.ingest_line_events(spark, f"{workdir}/nothing", f"{workdir}/live")
+
+
+def test_dashboard_tables_open_by_name(spark, data_root, workdir):
+    lines = read_order_lines(spark, f"{data_root}/sf0.001")
+    for part in (lines.filter("customer_id % 2 = 0"), lines):
+        sizes = {r.view_name: r.row_count for r in publish.publish_dashboard_views(part, f"{workdir}/dashboard").collect()}
+    assert len(sizes) == 12
+    for name, build in publish.DASHBOARD_VIEWS.items():
+        got, want = spark_rows(spark.table(name)), spark_rows(build(lines))
+        assert len(got) == sizes[name] and same_rows(got, want), name
