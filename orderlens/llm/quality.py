@@ -7,7 +7,7 @@ the probability of reaching the top grade, by which documents are selected.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -27,6 +27,7 @@ _RATE = 0.1
 _L1 = 2e-4
 _STEM_BYTES = 5
 _CACHED_WORDS = 200_000
+_FITTED_ROWS = 1_000
 _SYMBOLS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 _UPPER = bytes(range(65, 91))
 _AS_SPACE = bytes.maketrans(_SYMBOLS, b" " * len(_SYMBOLS))
@@ -66,18 +67,23 @@ class GradeModel:
         return 1 / (1 + np.exp(self.thresholds - np.clip(scores, -50, 50)[:, None]))
 
 
-def fit_grades(features: Iterable[np.ndarray], grades: Iterable[int], n_grades: int) -> GradeModel:
+def fit_grades(slots: np.ndarray, sizes: np.ndarray, y: np.ndarray, n_grades: int) -> GradeModel:
     """Maximum likelihood with an L1 penalty, by Adam over all rows at once.
 
-    Without rows, all weights are 0 and every text is as likely as not to be good.
+    ``slots`` holds the feature slots of all texts, one text after the other, ``sizes``
+    how many each has and ``y`` its grade. Without rows, all weights are 0 and every text
+    is as likely as not to be good.
     """
-    features, y = list(features), np.asarray(list(grades), np.int64)
     cuts = n_grades - 1
     if not len(y):
         return GradeModel(np.zeros(SLOTS), np.zeros(cuts))
-    sizes = np.array([len(f) for f in features])
-    row = np.repeat(np.arange(len(y)), sizes)
-    used, column = np.unique(np.concatenate(features), return_inverse=True)
+    held = np.zeros(SLOTS, bool)
+    held[slots] = True
+    used, column = np.flatnonzero(held), (np.cumsum(held, dtype=np.int32) - 1)[slots]
+    # Some texts at a time, so that wider copies of the features stay small.
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    parts = [(a, min(a + _FITTED_ROWS, len(y))) for a in range(0, len(y), _FITTED_ROWS)]
+    parts = [(slice(a, b), column[ends[a] : ends[b]]) for a, b in parts]
     # The first threshold and the logarithms of the gaps to the next ones come last. They
     # start at the grades' shares, so a text without known features is judged by those.
     shares = (np.cumsum(np.bincount(y, minlength=n_grades))[:-1] + 0.5) / (len(y) + 1)
@@ -88,7 +94,9 @@ def fit_grades(features: Iterable[np.ndarray], grades: Iterable[int], n_grades:
     for step in range(1, _STEPS + 1):
         gaps = np.exp(params[len(used) + 1 :])
         thresholds = params[len(used)] + np.concatenate([[0], np.cumsum(gaps)])
-        scores = np.bincount(row, params[column], minlength=len(y))
+        scores = np.concatenate(
+            [np.bincount(np.repeat(np.arange(len(sizes[p])), sizes[p]), params[c], len(sizes[p])) for p, c in parts]
+        )
         below = 1 / (1 + np.exp(np.clip(scores[:, None] - thresholds, -50, 50)))
         below = np.hstack([np.zeros((len(y), 1)), below, np.ones((len(y), 1))])
         upper, lower = below[np.arange(len(y)), y + 1], below[np.arange(len(y)), y]
@@ -99,9 +107,8 @@ def fit_grades(features: Iterable[np.ndarray], grades: Iterable[int], n_grades:
         np.add.at(by_cut, y, lower * (1 - lower) / inside / len(y))
         by_cut = by_cut[1:-1]
         later = np.cumsum(by_cut[::-1])[::-1]
-        gradient = np.concatenate(
-            [np.bincount(column, slope[row], minlength=len(used)), later[:1], later[1:] * gaps]
-        )
+        by_slot = sum(np.bincount(c, np.repeat(slope[p], sizes[p]), len(used)) for p, c in parts)
+        gradient = np.concatenate([by_slot, later[:1], later[1:] * gaps])
         gradient[: len(used)] += _L1 * np.sign(params[: len(used)])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
@@ -128,9 +135,12 @@ def train_grades(
 
     drawn = ratings.select("doc_id", "grade").dropna().orderBy(F.xxhash64("doc_id"), "grade").limit(max_rows)
     rated = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    rows = rated.select("doc_id", "grade", slots(F.col("text").cast("binary")).alias("slots")).toPandas()
-    rows = rows.sort_values(["doc_id", "grade"], kind="stable").head(max_rows)
-    return fit_grades([np.asarray(x, np.int64) for x in rows["slots"]], rows["grade"], n_grades)
+    rows = rated.select("doc_id", "grade", slots(F.col("text").cast("binary")).alias("slots")).toArrow()
+    order = rows.select(["doc_id", "grade"]).to_pandas().sort_values(["doc_id", "grade"], kind="stable").index
+    rows = rows.take(order[:max_rows].to_numpy())
+    found = rows["slots"].combine_chunks()
+    sizes = np.diff(found.offsets.to_numpy())
+    return fit_grades(found.flatten().to_numpy(), sizes, rows["grade"].to_numpy(), n_grades)
 
 
 class _WordWeights(dict):
