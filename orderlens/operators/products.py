@@ -144,3 +144,22 @@ SELECT stock_code, ym, CAST(sold AS BIGINT) AS sold_units, CAST(returned AS BIGI
        {round_div('100 * returned', 'sold')} AS return_rate_pct
 FROM t ORDER BY stock_code NULLS FIRST, ym NULLS FIRST
 """
+
+
+def product_monthly_trend(lines: DataFrame) -> DataFrame:
+    """Units, revenue and distinct buyers per stock code and month: the catalogue's seasons.
+
+    Returns count against sales; lines without a date form a month of their own.
+    """
+    return lines.groupBy(STOCK_CODE, year_month(INVOICE_DATE).alias("ym")).agg(
+        F.sum(QUANTITY).cast("bigint").alias("units"),
+        as_money(F.sum(line_amount())).alias("revenue"),
+        F.count_distinct(CUSTOMER_ID).alias("buyers"),
+    )
+
+
+PRODUCT_MONTHLY_TREND_SQL = f"""
+SELECT stock_code, strftime(invoice_date, '%Y-%m') AS ym, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum({AMOUNT}) AS DECIMAL(38,2)) AS revenue, CAST(count(DISTINCT customer_id) AS BIGINT) AS buyers
+FROM order_lines GROUP BY 1, 2
+"""

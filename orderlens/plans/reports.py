@@ -320,3 +320,8 @@ def country_mix_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def guest_checkout_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``quality.guest_checkout_share`` over the order lines of ``tables_dir``."""
     return quality.guest_checkout_share(read_order_lines(spark, tables_dir))
+
+
+def product_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``products.product_monthly_trend`` over the order lines of ``tables_dir``."""
+    return products.product_monthly_trend(read_order_lines(spark, tables_dir))

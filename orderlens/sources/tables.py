@@ -10,7 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.schema import EXPORT_ROW_SCHEMA, LINE_EVENT_SCHEMA, ORDER_LINE_SCHEMA
+from orderlens.schema import (
+    EXPORT_ROW_SCHEMA,
+    INGESTED_AT,
+    LINE_EVENT_SCHEMA,
+    ORDER_LINE_SCHEMA,
+    STOCK_CODE,
+    TOTAL_AMOUNT,
+)
+
+# Few analyses read these, so tables without them are accepted and get NULLs.
+OPTIONAL_COLUMNS = (STOCK_CODE, TOTAL_AMOUNT, INGESTED_AT)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,9 +30,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     missing = [name for name in schema.names if name not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns: {', '.join(missing)}; there are {', '.join(df.columns)}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    needed = [name for name in missing if name not in OPTIONAL_COLUMNS]
+    if needed:
+        raise ValueError(f"missing columns: {', '.join(needed)}; there are {', '.join(df.columns)}")
+    return df.select(
+        *[
+            (F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def conform_order_lines(df: DataFrame) -> DataFrame:

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from orderlens.functions.text import description_normal_form
 from orderlens.plans.tables import (
     append_batch,
     commits,
@@ -11,6 +15,8 @@ from orderlens.plans.tables import (
     read_table,
     replace_table,
 )
+from orderlens.sources.exports import parse_price, parse_whole_number
+from orderlens.sources.tables import conform_order_lines, read_order_lines
 
 
 def test_replace_keeps_history_and_reads_newest(spark, workdir):
@@ -39,3 +45,18 @@ def test_batches_append_once(spark, workdir):
     assert read_batches(spark, table, schema, ["000002"]).count() == 2
     assert read_batches(spark, f"{workdir}/none", schema).count() == 0
     assert os.path.isdir(f"{table}/_commits")
+
+
+def test_a_misspelt_column_is_an_error(spark, data_root):
+    lines = read_order_lines(spark, f"{data_root}/sf0.001").withColumnRenamed("customer_id", "custmer_id")
+    with pytest.raises(ValueError, match="missing columns: customer_id"):
+        conform_order_lines(lines)
+
+
+def test_all_white_space_counts_as_such(spark):
+    row = spark.range(1).select(
+        description_normal_form(F.lit("\u00a0Mug\t\u2003 red\n")).alias("name"),
+        parse_whole_number(F.lit("6\t"), "int").alias("quantity"),
+        parse_price(F.lit("\u00a02,50\r\n")).cast("string").alias("price"),
+    )
+    assert tuple(row.first()) == ("MUG RED", 6, "2.50")
