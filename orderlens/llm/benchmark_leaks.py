@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import batched, repeat
+from itertools import batched, pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -44,30 +44,37 @@ def plain_words(text: bytes | None) -> list[bytes]:
 class ItemIndex:
     """BM25 impacts of benchmark items, as shares of the score that counts as a hit.
 
-    An item longer than half a passage is searched for in parts of that length.
+    An item longer than half a passage is searched for in equal parts of at most that
+    length. A part only points to where the whole item may stand.
     """
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        self.parts = []
-        for item, text in items:
+        self.items, self.parts = [], []
+        for place, (item, text) in enumerate(items):
             words = plain_words(text)
             answer = len(words) - int(np.ceil(len(words) * ANSWER_SHARE))
-            for at in range(0, len(words), PART_WORDS):
-                cut = min(max(answer, at), at + PART_WORDS)
-                self.parts.append((item, words[at:cut], words[cut : at + PART_WORDS]))
-        found = Counter(w for _, question, answer in self.parts for w in set(question + answer))
+            self.items.append((item, words[:answer], words[answer:]))
+            n = -(-len(words) // PART_WORDS)
+            cuts = [len(words) * i // n for i in range(n + 1)]
+            self.parts += [(place, at, words[at:end]) for at, end in pairwise(cuts)]
+        found = Counter(w for *_, words in self.parts for w in set(words))
         # Parts with the same commonest word, and so the same language, share blocks.
-        self.parts.sort(key=lambda part: max((found[w], w) for w in part[1] + part[2]))
-        counts = [Counter(question + answer) for _, question, answer in self.parts]
+        self.parts.sort(key=lambda part: max((found[w], w) for w in part[2]))
+        self.parts_of = [[] for _ in self.items]
+        for i, (place, *_) in enumerate(self.parts):
+            self.parts_of[place].append(i)
+        counts = [Counter(words) for *_, words in self.parts]
         self.terms = {w: i for i, w in enumerate(found, 1)}
         mean = sum(sum(c.values()) for c in counts) / max(1, len(counts))
         width = -(-len(counts) // _BLOCK) * _BLOCK
         self.impacts = np.zeros((len(found) + 1, width), np.float32)
+        self.own = np.zeros(width)
         for i, c in enumerate(counts):
             norm = _K1 * (1 - _B + _B * sum(c.values()) / mean)
             for w, n in c.items():
                 rarity = np.log(1 + (len(counts) - found[w] + 0.5) / (found[w] + 0.5))
                 self.impacts[self.terms[w], i] = rarity * n * (_K1 + 1) / (n + norm)
+            self.own[i] = self.impacts[:, i].sum()
             self.impacts[:, i] /= MIN_SCORE_SHARE * self.impacts[:, i].sum()
         self.impacts = self.impacts.reshape(len(found) + 1, -1, _BLOCK)
         self.by_block = self.impacts.max(axis=2)
@@ -94,16 +101,30 @@ class ItemIndex:
             for at_pair, j in np.argwhere(scores >= 1 - _SLACK):
                 yield int(some[i[at_pair]]), int(block[at_pair] * _BLOCK + j), float(scores[at_pair, j])
 
+    def whole_score(self, place: int, ids: np.ndarray) -> float:
+        """Score of all parts of an item in a stretch of text, each by its own weight."""
+        parts = np.array(self.parts_of[place])
+        scores = self.impacts[np.unique(ids)[:, None], parts // _BLOCK, parts % _BLOCK].sum(axis=0)
+        return float(np.average(scores, weights=self.own[parts]))
+
     def leaks(self, text: bytes | None) -> list[dict]:
         """Items that stand in a text, each with its best score and overlaps."""
         words = plain_words(text)
         ids = np.fromiter(map(self.terms.get, words, repeat(0)), np.int32, len(words))
         found: dict[int, dict] = {}
         for passage, part, score in self.hits(ids) if ids.any() else ():
-            item, question, answer = self.parts[part]
-            near = words[passage * PART_WORDS : passage * PART_WORDS + PASSAGE_WORDS]
+            place, at, own = self.parts[part]
+            item, question, answer = self.items[place]
+            # Wherever the part stands in the passage, the rest of the item lies in this stretch.
+            first = passage * PART_WORDS - at
+            stretch = slice(max(0, first), first + PASSAGE_WORDS + len(question) + len(answer) - len(own))
+            if len(self.parts_of[place]) > 1:
+                score = self.whole_score(place, ids[stretch])
+            if score < 1 - _SLACK or score * MIN_SCORE_SHARE <= found.get(item, {"score": 0})["score"]:
+                continue
+            near = words[stretch]
             asked, answered = shingle_share(question, near), word_share(answer, near)
-            if min(asked, answered) >= MIN_OVERLAP and score > found.get(item, {"score": 0})["score"]:
+            if min(asked, answered) >= MIN_OVERLAP:
                 found[item] = {"item_id": item, "score": score * MIN_SCORE_SHARE, "question": asked, "answer": answered}
         return [found[i] for i in sorted(found)]
 

@@ -79,6 +79,18 @@ def test_planted_items_are_found_and_others_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(60)}
 
 
+def test_a_part_of_a_long_item_is_no_leak():
+    words = [b"w%d" % i for i in range(300)]
+    others = [(i, b" ".join(b"o%d" % (i * 20 + j) for j in range(20))) for i in range(1, 9)]
+    filler = [b"f%d" % i for i in range(200)]
+    for size in (65, 90, 128, 129, 300):
+        item = words[:size]
+        index = benchmark_leaks.ItemIndex([(0, b" ".join(item)), *others])
+        found = lambda said, index=index: [x["item_id"] for x in index.leaks(b" ".join(filler + said + filler))]
+        assert found(item) == [0]
+        assert found(item[-1:]) == found(item[: size * 3 // 4]) == found(item[size * 3 // 4 :]) == []
+
+
 def test_block_bounds_lose_no_passage_above_the_threshold():
     rng = random.Random(7)
     say = lambda n: [b"w%d" % int(rng.expovariate(0.05)) for _ in range(n)]
