@@ -1,8 +1,9 @@
 """License scan: which license notices a text holds, by an exact set-similarity join.
 
-A text's lines are joined with notice templates. A line matches if it holds at least the
-threshold's share of a template's distinct words. Words are ordered from the rarest in the
-corpus to the commonest, so a match must share one of a template's first few words;
+Windows of a text's words, across line ends, are joined with notice templates. A text
+matches if so many words in a row as the longest template has twice hold at least the
+threshold's share of a template's distinct words. Words are ordered from the one in the
+fewest texts to the commonest, so a match must share one of a template's first few words;
 length and position rule out most other pairs before the exact check.
 """
 
@@ -13,7 +14,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.frames import read_table, stored
+from orderlens.llm.frames import read_table
 
 THRESHOLD = 0.9
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -69,29 +70,33 @@ def phrase_places(text: Column, phrases=PHRASES) -> dict[str, Column]:
     }
 
 
-def template_lines(texts: DataFrame, templates=TEMPLATES) -> DataFrame:
-    """Lines of ``texts`` with the words that templates use: key, line and distinct words.
+def _strings(words: list[str]) -> Column:
+    return F.array(*map(F.lit, words))
 
-    Other words cannot add to what a line holds of a template.
+
+def word_windows(texts: DataFrame, size: int, starts: list[str]) -> DataFrame:
+    """Stretches of words, as key and said, of the texts that hold one of ``starts``.
+
+    They overlap so that any ``size`` words in a row lie whole in one of them.
     """
-    known = sorted({w for t, _ in templates for w in t.split()})
-    least = min(ceil(THRESHOLD * len(set(t.split()))) for t, _ in templates)
-    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "said"))
-    words = F.split(F.translate("said", _UPPER, _UPPER.lower()), _GAP)
-    found = lines.select("key", "line", F.array_intersect(words, F.array(*map(F.lit, known))).alias("words"))
-    return found.where(F.size("words") >= least)
+    held = texts.where(F.arrays_overlap("said", _strings(starts)))
+    first = F.sequence(F.lit(1), F.size("said"), F.lit(size))
+    return held.select("key", F.explode(F.transform(first, lambda at: F.slice("said", at, 2 * size - 1))).alias("said"))
 
 
 def notice_matches(texts: DataFrame, templates=TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
-    """Every (key, label, share) where a line holds at least ``threshold`` of a template.
+    """Every (key, label, share) where words in a row hold at least ``threshold`` of a template.
 
-    ``texts`` has key and text. The templates are few and given, so what depends on them
-    alone (the order of their words, their prefixes) is small at any input size.
+    ``texts`` has key and text. Twice the longest template's words count as in a row, which
+    leaves room for words put in between. The templates are few and given, so what depends
+    on them alone (the order of their words, their prefixes) is small at any input size.
     """
-    lines = stored(template_lines(texts, templates))
-    counted = lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()
+    known = sorted({w for t, _ in templates for w in t.split()})
+    size = 2 * max(len(t.split()) for t, _ in templates)
+    texts = texts.select("key", F.split(F.translate("text", _UPPER, _UPPER.lower()), _GAP).alias("said"))
+    counted = texts.select(F.explode(F.array_intersect("said", _strings(known))).alias("word")).groupBy("word").count().collect()
     count = {r["word"]: r["count"] for r in counted}
-    order = sorted({w for t, _ in templates for w in t.split()}, key=lambda w: (count.get(w, 0), w))
+    order = sorted(known, key=lambda w: (count.get(w, 0), w))
     place = {w: i for i, w in enumerate(order)}
     prefixes = []
     for i, (template, label) in enumerate(templates):
@@ -101,14 +106,17 @@ def notice_matches(texts: DataFrame, templates=TEMPLATES, threshold: float = THR
     held = texts.sparkSession.createDataFrame(
         prefixes, "template int, label string, held array<string>, need int, held_at int, word string"
     )
-    starts = F.array(*[F.lit(w) for w in sorted({p[-1] for p in prefixes})])
-    ranked = F.array_intersect(F.array(*map(F.lit, order)), "words")
-    rows = lines.where(F.arrays_overlap("words", starts)).select("key", "line", ranked.alias("words"))
-    rows = rows.select("*", F.posexplode("words").alias("at", "word"))
-    left = F.least(F.size("held") - F.col("held_at"), F.size("words") - F.col("at"))
+    starts = sorted({p[-1] for p in prefixes})
+    rows = word_windows(texts, size, starts).withColumn("words", F.array_intersect(_strings(order), "said"))
+    rows = rows.select("*", F.explode(F.array_intersect("words", _strings(starts))).alias("word"))
+    at = F.array_position("words", F.col("word")) - 1
+    left = F.least(F.size("held") - F.col("held_at"), F.size("words") - at)
     pairs = rows.join(F.broadcast(held), "word").where((F.size("words") >= F.col("need")) & (left >= F.col("need") - F.col("held_at")))
-    shared = F.size(F.array_intersect("words", "held"))
-    return pairs.where(shared >= F.col("need")).select("key", "label", (shared / F.size("held")).alias("share"))
+    pairs = pairs.where(F.size(F.array_intersect("words", "held")) >= F.col("need"))
+    runs = F.sequence(F.lit(1), F.greatest(F.size("said") - size + 1, F.lit(1)))
+    shared = F.array_max(F.transform(runs, lambda at: F.size(F.array_intersect(F.slice("said", at, size), "held"))))
+    found = pairs.select("key", "label", "need", F.size("held").alias("asked"), shared.alias("shared"))
+    return found.where("shared >= need").select("key", "label", (F.col("shared") / F.col("asked")).alias("share"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

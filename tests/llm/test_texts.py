@@ -99,6 +99,16 @@ def test_notice_matches_equal_a_comparison_of_all_pairs(spark):
     assert {(r.key, r.label) for r in licenses.notice_matches(docs).collect()} == want
 
 
+def test_notices_are_found_across_lines_but_not_in_scattered_words(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software"
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted"
+    said = ["other"] * 40
+    texts = {f"{' '.join(said[:before])}\n{notice}\n{' '.join(said)}": label for before in range(40) for notice, label in ((mit, "mit"), (bsd, "bsd"))}
+    texts |= {" ".join(w + " other" * 9 for w in template.split()): "" for template, _ in licenses.TEMPLATES}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
+
+
 def _letters(rng, n):
     return " ".join(rng.choice(["the cat", "sat on", "A mat", "and slept", "soundly"]) for _ in range(n))
 
