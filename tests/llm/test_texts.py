@@ -133,10 +133,24 @@ def test_unigram_scores_match_a_plain_count(spark):
 
 def test_next_bytes_share_a_probability_of_one():
     rng = np.random.default_rng(0)
-    slots = len(context_mixing.ORDERS) * context_mixing.SLOTS
-    total = rng.integers(0, 9, slots).astype(np.float32)
-    model = context_mixing.MixingModel(
-        np.floor(total * rng.random(slots)), total, rng.random((16, 5)), np.tile(context_mixing._squash(np.linspace(-8, 8, 33)), (256, 1))
-    )
+    model = context_mixing.MixingModel(rng.random((16, 5)), np.tile(context_mixing._squash(np.linspace(-8, 8, 33)), (256, 1)))
     grams = np.uint64(0x61626364 << 8) | np.arange(256, dtype=np.uint64)
-    assert math.isclose((2.0 ** -model.bits(grams)).sum(), 1, rel_tol=1e-9)
+    counts = rng.integers(0, 9, (len(context_mixing.ORDERS), 256)).astype(float)
+    paths = [context_mixing.bit_paths(counts[i : i + 1], np.zeros(256, int), np.arange(256)) for i in range(len(counts))]
+    assert math.isclose((2.0 ** -model.bits(grams, np.stack(paths, axis=1))).sum(), 1, rel_tol=1e-9)
+
+
+def test_contexts_keep_their_own_counts(spark):
+    rng = random.Random(4)
+    grams = {rng.getrandbits(40) & 0x0303FF03FF: rng.randint(0, 5) for _ in range(20_000)}
+    table = context_mixing.context_counts(spark.createDataFrame(list(grams.items()), "key long, n long"))
+    count = Counter()
+    for key, n in grams.items():
+        for order in context_mixing.ORDERS:
+            for bits in range(9):
+                count[order, bits, (key & (1 << 8 * order + 8) - 1) >> (8 - bits)] += n
+    got = table.collect()
+    assert {r.key: r.n for r in got} == grams
+    for r in got:
+        want = [count[o, b, (r.key & (1 << 8 * o + 8) - 1) >> (8 - b)] for o in context_mixing.ORDERS for b in range(9)]
+        assert r.paths == want
