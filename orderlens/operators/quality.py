@@ -93,15 +93,14 @@ def description_variants(lines: DataFrame) -> DataFrame:
     """Normal forms of descriptions that have at least two raw spellings.
 
     The normal form upper-cases, trims and collapses white space; accents are
-    kept, so ``CAFÉ`` and ``CAFE`` stay apart.
+    kept, so ``CAFÉ`` and ``CAFE`` stay apart. Lines are counted per raw spelling
+    first, so only distinct spellings are normalised.
     """
+    spellings = lines.filter(F.col(DESCRIPTION).isNotNull()).groupBy(DESCRIPTION)
     return (
-        lines.filter(F.col(DESCRIPTION).isNotNull())
+        spellings.agg(F.count(F.lit(1)).alias("lines"))
         .groupBy(description_normal_form(DESCRIPTION).alias("normal_form"))
-        .agg(
-            F.count_distinct(DESCRIPTION).cast("bigint").alias("spellings"),
-            F.count(F.lit(1)).alias("lines"),
-        )
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("lines").alias("lines"))
         .filter(F.col("spellings") >= 2)
     )
 

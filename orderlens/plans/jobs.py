@@ -1,7 +1,7 @@
 """Jobs over a folder of raw Parquet tables that write tables of their own.
 
 Each function takes a session and the folder holding the raw tables, writes
-under the session's shared folder (``spark.checkpoint.dir``), in a subfolder
+under the session's output folder (see ``session.shared_dir``), in a subfolder
 named after the input folder, and returns what it wrote, read back.
 """
 
@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import mart_refresh, publish, staging
+from orderlens.models import activity, recommendations
+from orderlens.operators import movements, slices
+from orderlens.plans import history, mart_refresh, publish, staging
+from orderlens.plans.saved import save_table
 from orderlens.session import shared_dir
 from orderlens.sources import exports
 from orderlens.sources.tables import read_export_rows, read_order_lines, table_path
@@ -115,3 +119,56 @@ __all__ = [
     "stage_order_lines",
     "workspace",
 ]
+
+
+def build_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge loads, exports and the live feed into one order history with a quarantine."""
+    loads, exports_, feed = (
+        spark.read.parquet(table_path(tables_dir, name)) for name in ("order_lines", "export_rows", "line_events")
+    )
+    return history.build_order_history(
+        loads,
+        exports_,
+        feed,
+        workspace(spark, tables_dir, "order_history"),
+        workspace(spark, tables_dir, "order_history_quarantine"),
+    )
+
+
+def dashboard_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the headline figures of every filter choice as the table ``dashboard_slices``."""
+    figures = slices.dashboard_slices(read_order_lines(spark, tables_dir))
+    return save_table(figures, workspace(spark, tables_dir, "dashboard_slices"), "dashboard_slices")
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure recommendations on held-back purchases, save the model and return ten a customer.
+
+    The table ``recommendation_hits`` says how often they hit, beside a list of best sellers.
+    """
+    lines = read_order_lines(spark, tables_dir)
+    folder = workspace(spark, tables_dir, "recommendations")
+    hits = save_table(recommendations.recommendation_hits(lines), f"{folder}/hits", "recommendation_hits")
+    weight = recommendations.best_weight(hits)
+    return recommendations.recommend_products(lines, weight, f"{folder}/models/{uuid.uuid4().hex}")
+
+
+def churn_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every customer's past churn states as the table ``churn_state_history``."""
+    states = movements.churn_state_history(read_order_lines(spark, tables_dir))
+    return save_table(states, workspace(spark, tables_dir, "churn_state_history"), "churn_state_history")
+
+
+def customer_activity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast each customer's purchase days in the next 90.
+
+    The table ``activity_model`` keeps the fitted parameters, and ``activity_check`` what a
+    forecast made 90 days earlier would have said, beside what customers then did.
+    """
+    lines = read_order_lines(spark, tables_dir)
+    folder = workspace(spark, tables_dir, "activity")
+    save_table(activity.held_back_activity(lines), f"{folder}/check", "activity_check")
+    rhythm = activity.purchase_rhythm(lines)
+    parameters = spark.createDataFrame([activity.fit_activity(rhythm)], [*activity.PARAMETERS])
+    model = save_table(parameters, f"{folder}/model", "activity_model")
+    return activity.forecast_activity(rhythm, tuple(model.first()))

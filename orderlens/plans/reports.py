@@ -1,17 +1,20 @@
 """Analyses over the ``order_lines`` table of a folder of Parquet tables.
 
-Each function takes a session and the folder holding ``order_lines.parquet``
-and returns the lazy result of one analysis from ``orderlens.operators``.
+Each takes a session and the folder holding ``order_lines.parquet`` and returns the lazy
+result of the analysis it is made of.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.models import churn, clusters, forecast
+from orderlens.models import baskets, churn, clusters, forecast
 from orderlens.operators import (
     amounts,
     approx,
+    catalogue,
     cohorts,
     customers,
     drift,
@@ -20,308 +23,92 @@ from orderlens.operators import (
     journeys,
     kpis,
     measures,
+    movements,
     products,
     quality,
+    returns,
     rfm,
+    survival,
 )
 from orderlens.sources.tables import read_order_lines
 
-
-def line_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``amounts.line_amounts`` over the order lines of ``tables_dir``."""
-    return amounts.line_amounts(read_order_lines(spark, tables_dir))
-
-
-def recompute_total_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``amounts.recompute_total_amount`` over the order lines of ``tables_dir``."""
-    return amounts.recompute_total_amount(read_order_lines(spark, tables_dir))
-
-
-def distinct_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``amounts.distinct_order_count`` over the order lines of ``tables_dir``."""
-    return amounts.distinct_order_count(read_order_lines(spark, tables_dir))
-
-
-def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``kpis.kpi_summary`` over the order lines of ``tables_dir``."""
-    return kpis.kpi_summary(read_order_lines(spark, tables_dir))
-
-
-def kpi_summary_unrounded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``kpis.kpi_summary_unrounded`` over the order lines of ``tables_dir``."""
-    return kpis.kpi_summary_unrounded(read_order_lines(spark, tables_dir))
-
-
-def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``kpis.repeat_purchase_rate`` over the order lines of ``tables_dir``."""
-    return kpis.repeat_purchase_rate(read_order_lines(spark, tables_dir))
-
-
-def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``kpis.executive_summary`` over the order lines of ``tables_dir``."""
-    return kpis.executive_summary(read_order_lines(spark, tables_dir))
-
-
-def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``customers.customer_profile`` over the order lines of ``tables_dir``."""
-    return customers.customer_profile(read_order_lines(spark, tables_dir))
-
-
-def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``customers.top_customers`` over the order lines of ``tables_dir``."""
-    return customers.top_customers(read_order_lines(spark, tables_dir))
-
-
-def order_frequency_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``customers.order_frequency_bands`` over the order lines of ``tables_dir``."""
-    return customers.order_frequency_bands(read_order_lines(spark, tables_dir))
-
-
-def churn_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``customers.churn_signal`` over the order lines of ``tables_dir``."""
-    return customers.churn_signal(read_order_lines(spark, tables_dir))
-
-
-def churn_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``customers.churn_status`` over the order lines of ``tables_dir``."""
-    return customers.churn_status(read_order_lines(spark, tables_dir))
-
-
-def churn_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``customers.churn_summary`` over the order lines of ``tables_dir``."""
-    return customers.churn_summary(read_order_lines(spark, tables_dir))
-
-
-def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``customers.customer_lifetime_value`` over the order lines of ``tables_dir``."""
-    return customers.customer_lifetime_value(read_order_lines(spark, tables_dir))
-
-
-def aov_by_frequency_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``customers.aov_by_frequency_segment`` over the order lines of ``tables_dir``."""
-    return customers.aov_by_frequency_segment(read_order_lines(spark, tables_dir))
-
-
-def one_and_done_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``products.one_and_done_products`` over the order lines of ``tables_dir``."""
-    return products.one_and_done_products(read_order_lines(spark, tables_dir))
-
-
-def repeat_driver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``products.repeat_driver_products`` over the order lines of ``tables_dir``."""
-    return products.repeat_driver_products(read_order_lines(spark, tables_dir))
-
-
-def revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``geography.revenue_by_country`` over the order lines of ``tables_dir``."""
-    return geography.revenue_by_country(read_order_lines(spark, tables_dir))
-
-
-def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``geography.top_countries`` over the order lines of ``tables_dir``."""
-    return geography.top_countries(read_order_lines(spark, tables_dir))
-
-
-def customer_rank_in_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``geography.customer_rank_in_country`` over the order lines of ``tables_dir``."""
-    return geography.customer_rank_in_country(read_order_lines(spark, tables_dir))
-
-
-def avg_days_between_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``journeys.avg_days_between_orders`` over the order lines of ``tables_dir``."""
-    return journeys.avg_days_between_orders(read_order_lines(spark, tables_dir))
-
-
-def avg_days_between_orders_by_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``journeys.avg_days_between_orders_by_timestamp`` over the order lines of ``tables_dir``."""
-    return journeys.avg_days_between_orders_by_timestamp(read_order_lines(spark, tables_dir))
-
-
-def first_order_vs_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``journeys.first_order_vs_lifetime`` over the order lines of ``tables_dir``."""
-    return journeys.first_order_vs_lifetime(read_order_lines(spark, tables_dir))
-
-
-def customer_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``cohorts.customer_months`` over the order lines of ``tables_dir``."""
-    return cohorts.customer_months(read_order_lines(spark, tables_dir))
-
-
-def new_vs_repeat_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``cohorts.new_vs_repeat_monthly`` over the order lines of ``tables_dir``."""
-    return cohorts.new_vs_repeat_monthly(read_order_lines(spark, tables_dir))
-
-
-def new_vs_repeat_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``cohorts.new_vs_repeat_monthly_customers`` over the order lines of ``tables_dir``."""
-    return cohorts.new_vs_repeat_monthly_customers(read_order_lines(spark, tables_dir))
-
-
-def cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``cohorts.cohort_activity`` over the order lines of ``tables_dir``."""
-    return cohorts.cohort_activity(read_order_lines(spark, tables_dir))
-
-
-def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``cohorts.monthly_active_customers`` over the order lines of ``tables_dir``."""
-    return cohorts.monthly_active_customers(read_order_lines(spark, tables_dir))
-
-
-def cohort_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``cohorts.cohort_retention_matrix`` over the order lines of ``tables_dir``."""
-    return cohorts.cohort_retention_matrix(read_order_lines(spark, tables_dir))
-
-
-def retention_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``cohorts.retention_milestones`` over the order lines of ``tables_dir``."""
-    return cohorts.retention_milestones(read_order_lines(spark, tables_dir))
-
-
-def monthly_kpi_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``cohorts.monthly_kpi_trend`` over the order lines of ``tables_dir``."""
-    return cohorts.monthly_kpi_trend(read_order_lines(spark, tables_dir))
-
-
-def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``rfm.rfm_scores`` over the order lines of ``tables_dir``."""
-    return rfm.rfm_scores(read_order_lines(spark, tables_dir))
-
-
-def rfm_scores_descending(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``rfm.rfm_scores_descending`` over the order lines of ``tables_dir``."""
-    return rfm.rfm_scores_descending(read_order_lines(spark, tables_dir))
-
-
-def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``rfm.rfm_segments`` over the order lines of ``tables_dir``."""
-    return rfm.rfm_segments(read_order_lines(spark, tables_dir))
-
-
-def customer_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``rfm.customer_mart`` over the order lines of ``tables_dir``."""
-    return rfm.customer_mart(read_order_lines(spark, tables_dir))
-
-
-def approx_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``rfm.approx_rfm_scores`` over the order lines of ``tables_dir``."""
-    return rfm.approx_rfm_scores(read_order_lines(spark, tables_dir))
-
-
-def clv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``measures.clv_summary`` over the order lines of ``tables_dir``."""
-    return measures.clv_summary(read_order_lines(spark, tables_dir))
-
-
-def top_decile_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``measures.top_decile_revenue_share`` over the order lines of ``tables_dir``."""
-    return measures.top_decile_revenue_share(read_order_lines(spark, tables_dir))
-
-
-def clv_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``measures.clv_distribution`` over the order lines of ``tables_dir``."""
-    return measures.clv_distribution(read_order_lines(spark, tables_dir))
-
-
-def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``measures.segment_summary`` over the order lines of ``tables_dir``."""
-    return measures.segment_summary(read_order_lines(spark, tables_dir))
-
-
-def vip_aov(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``measures.vip_aov`` over the order lines of ``tables_dir``."""
-    return measures.vip_aov(read_order_lines(spark, tables_dir))
-
-
-def order_lines_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``quality.order_lines_quality_profile`` over the order lines of ``tables_dir``."""
-    return quality.order_lines_quality_profile(read_order_lines(spark, tables_dir))
-
-
-def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``quality.duplicate_line_report`` over the order lines of ``tables_dir``."""
-    return quality.duplicate_line_report(read_order_lines(spark, tables_dir))
-
-
-def description_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``quality.description_variants`` over the order lines of ``tables_dir``."""
-    return quality.description_variants(read_order_lines(spark, tables_dir))
-
-
-def late_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``quality.late_load_report`` over the order lines of ``tables_dir``."""
-    return quality.late_load_report(read_order_lines(spark, tables_dir))
-
-
-def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``quality.revenue_reconciliation`` over the order lines of ``tables_dir``."""
-    return quality.revenue_reconciliation(read_order_lines(spark, tables_dir))
-
-
-def approx_kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``approx.approx_kpi_summary`` over the order lines of ``tables_dir``."""
-    return approx.approx_kpi_summary(read_order_lines(spark, tables_dir))
-
-
-def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``approx.approx_monthly_active_customers`` over the order lines of ``tables_dir``."""
-    return approx.approx_monthly_active_customers(read_order_lines(spark, tables_dir))
-
-
-def approx_product_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``approx.approx_product_buyers`` over the order lines of ``tables_dir``."""
-    return approx.approx_product_buyers(read_order_lines(spark, tables_dir))
-
-
-def approx_clv_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``approx.approx_clv_percentiles`` over the order lines of ``tables_dir``."""
-    return approx.approx_clv_percentiles(read_order_lines(spark, tables_dir))
-
-
-def customer_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``health.customer_health_report`` over the order lines of ``tables_dir``."""
-    return health.customer_health_report(read_order_lines(spark, tables_dir))
-
-
-def rfm_kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``clusters.rfm_kmeans_clusters`` over the order lines of ``tables_dir``."""
-    return clusters.rfm_kmeans_clusters(read_order_lines(spark, tables_dir))
-
-
-def churn_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``churn.churn_propensity_model`` over the order lines of ``tables_dir``."""
-    return churn.churn_propensity_model(read_order_lines(spark, tables_dir))
-
-
-def clv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``forecast.clv_forecast`` over the order lines of ``tables_dir``."""
-    return forecast.clv_forecast(read_order_lines(spark, tables_dir))
-
-
-def segment_drift_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``drift.segment_drift_tracking`` over the order lines of ``tables_dir``."""
-    return drift.segment_drift_tracking(read_order_lines(spark, tables_dir))
-
-
-def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``cohorts.cohort_revenue_retention`` over the order lines of ``tables_dir``."""
-    return cohorts.cohort_revenue_retention(read_order_lines(spark, tables_dir))
-
-
-def returns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``products.returns_report`` over the order lines of ``tables_dir``."""
-    return products.returns_report(read_order_lines(spark, tables_dir))
-
-
-def country_mix_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``geography.country_mix_by_customer`` over the order lines of ``tables_dir``."""
-    return geography.country_mix_by_customer(read_order_lines(spark, tables_dir))
-
-
-def guest_checkout_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``quality.guest_checkout_share`` over the order lines of ``tables_dir``."""
-    return quality.guest_checkout_share(read_order_lines(spark, tables_dir))
-
-
-def product_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``products.product_monthly_trend`` over the order lines of ``tables_dir``."""
-    return products.product_monthly_trend(read_order_lines(spark, tables_dir))
+Report = Callable[[SparkSession, str], DataFrame]
+
+
+def report(analysis: Callable[[DataFrame], DataFrame]) -> Report:
+    """``analysis`` over the order lines of a folder of tables."""
+
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return analysis(read_order_lines(spark, tables_dir))
+
+    run.__name__, run.__doc__ = analysis.__name__, analysis.__doc__
+    return run
+
+
+line_amounts = report(amounts.line_amounts)
+recompute_total_amount = report(amounts.recompute_total_amount)
+distinct_order_count = report(amounts.distinct_order_count)
+kpi_summary = report(kpis.kpi_summary)
+kpi_summary_unrounded = report(kpis.kpi_summary_unrounded)
+repeat_purchase_rate = report(kpis.repeat_purchase_rate)
+executive_summary = report(kpis.executive_summary)
+customer_profile = report(customers.customer_profile)
+top_customers = report(customers.top_customers)
+order_frequency_bands = report(customers.order_frequency_bands)
+churn_signal = report(customers.churn_signal)
+churn_status = report(customers.churn_status)
+churn_summary = report(customers.churn_summary)
+customer_lifetime_value = report(customers.customer_lifetime_value)
+aov_by_frequency_segment = report(customers.aov_by_frequency_segment)
+one_and_done_products = report(products.one_and_done_products)
+repeat_driver_products = report(products.repeat_driver_products)
+revenue_by_country = report(geography.revenue_by_country)
+top_countries = report(geography.top_countries)
+customer_rank_in_country = report(geography.customer_rank_in_country)
+avg_days_between_orders = report(journeys.avg_days_between_orders)
+avg_days_between_orders_by_timestamp = report(journeys.avg_days_between_orders_by_timestamp)
+first_order_vs_lifetime = report(journeys.first_order_vs_lifetime)
+customer_months = report(cohorts.customer_months)
+new_vs_repeat_monthly = report(cohorts.new_vs_repeat_monthly)
+new_vs_repeat_monthly_customers = report(cohorts.new_vs_repeat_monthly_customers)
+cohort_activity = report(cohorts.cohort_activity)
+monthly_active_customers = report(cohorts.monthly_active_customers)
+cohort_retention_matrix = report(cohorts.cohort_retention_matrix)
+retention_milestones = report(cohorts.retention_milestones)
+monthly_kpi_trend = report(cohorts.monthly_kpi_trend)
+rfm_scores = report(rfm.rfm_scores)
+rfm_scores_descending = report(rfm.rfm_scores_descending)
+rfm_segments = report(rfm.rfm_segments)
+customer_mart = report(rfm.customer_mart)
+approx_rfm_scores = report(rfm.approx_rfm_scores)
+clv_summary = report(measures.clv_summary)
+top_decile_revenue_share = report(measures.top_decile_revenue_share)
+clv_distribution = report(measures.clv_distribution)
+segment_summary = report(measures.segment_summary)
+vip_aov = report(measures.vip_aov)
+order_lines_quality_profile = report(quality.order_lines_quality_profile)
+duplicate_line_report = report(quality.duplicate_line_report)
+description_variants = report(quality.description_variants)
+late_load_report = report(quality.late_load_report)
+revenue_reconciliation = report(quality.revenue_reconciliation)
+approx_kpi_summary = report(approx.approx_kpi_summary)
+approx_monthly_active_customers = report(approx.approx_monthly_active_customers)
+approx_product_buyers = report(approx.approx_product_buyers)
+approx_clv_percentiles = report(approx.approx_clv_percentiles)
+customer_health_report = report(health.customer_health_report)
+rfm_kmeans_clusters = report(clusters.rfm_kmeans_clusters)
+churn_propensity_model = report(churn.churn_propensity_model)
+clv_forecast = report(forecast.clv_forecast)
+segment_drift_tracking = report(drift.segment_drift_tracking)
+cohort_revenue_retention = report(cohorts.cohort_revenue_retention)
+returns_report = report(products.returns_report)
+country_mix_by_customer = report(geography.country_mix_by_customer)
+guest_checkout_share = report(quality.guest_checkout_share)
+product_monthly_trend = report(products.product_monthly_trend)
+match_returns = report(returns.match_returns)
+product_catalogue = report(catalogue.product_catalogue)
+similar_descriptions = report(catalogue.similar_descriptions)
+market_basket_rules = report(baskets.market_basket_rules)
+customer_survival_curve = report(survival.customer_survival_curve)
+monthly_revenue_bridge = report(movements.monthly_revenue_bridge)
+gateway_products = report(movements.gateway_products)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.orderlens.output.dir"
 
 # Settings that suit the analyses at any size: adaptive execution re-plans
 # joins and partition counts at run time and splits skewed join partitions.
@@ -68,10 +69,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the session's shared folder, for tables a job writes."""
-    root = checkpoint_root(spark)
+    """A path for tables a job writes, in the folder that ``spark.orderlens.output.dir`` names.
+
+    Where that is not set, tables go to the checkpoint folder; set it where checkpoints are
+    cleared now and then.
+    """
+    root = spark.conf.get(OUTPUT_SETTING, None) or checkpoint_root(spark)
     if not root:
         raise RuntimeError(
-            f"set {CHECKPOINT_SETTING} to a folder on storage shared by all executors"
+            f"set {OUTPUT_SETTING} or {CHECKPOINT_SETTING} to a folder on storage shared by all executors"
         )
     return "/".join([root.rstrip("/"), "orderlens", *parts])

@@ -10,6 +10,8 @@ fails any rule gets a ``reject_reason`` instead of being dropped silently.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,11 +91,12 @@ def parse_price(text: Column) -> Column:
     return F.when(t.rlike(PRICE), F.regexp_replace(t, ",", ".").try_cast(PRICE_TYPE))
 
 
-def parse_export_rows(rows: DataFrame) -> DataFrame:
+def parse_export_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed order-line columns plus ``reject_reason`` (NULL for a good line).
 
     Text fields are copied exactly as written; the parsed fields are trimmed
-    first. A line is rejected for the first rule it breaks.
+    first. A line is rejected for the first rule it breaks. The further columns
+    named in ``keep`` are passed through.
     """
     customer_text = F.lower(stripped(F.col(CUSTOMER_ID)))
     is_guest = F.col(CUSTOMER_ID).isNull() | customer_text.isin(*GUEST_MARKERS)
@@ -109,6 +112,7 @@ def parse_export_rows(rows: DataFrame) -> DataFrame:
         F.when(~is_guest, parse_whole_number(F.col(CUSTOMER_ID), "bigint")).alias(CUSTOMER_ID),
         COUNTRY,
         is_guest.alias("_guest"),
+        *keep,
     )
     reason = (
         F.when(F.col(INVOICE_DATE).isNull(), "invoice_date")
@@ -118,7 +122,7 @@ def parse_export_rows(rows: DataFrame) -> DataFrame:
         .when(F.col(TOTAL_AMOUNT).isNull(), "total_amount")
     )
     with_amount = parsed.withColumn(TOTAL_AMOUNT, line_amount().try_cast(LINE_AMOUNT_TYPE))
-    return with_amount.select(*PARSED_COLUMNS, reason.alias("reject_reason"))
+    return with_amount.select(*PARSED_COLUMNS, reason.alias("reject_reason"), *keep)
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
