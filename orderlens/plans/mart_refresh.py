@@ -6,18 +6,18 @@ customer's order count only the invoices that were not seen before, so no older
 read again. Scores are quintiles over all customers, so every refresh rescores the whole
 mart from the merged measures (customer-sized work, not line-sized).
 
-A refresh covers every line loaded after the last committed one (or up to ``through``),
-by the exact load time. Rerunning a committed load changes nothing, and a failed run
-leaves the last commit in force, so the next run simply redoes the work.
+A refresh covers every line loaded after the last one (or up to ``through``), by the exact
+load time. All tables of the store are partitioned by the time of the last load, and a
+refresh counts once it is noted in the smallest of them, so a failed run changes nothing and
+the next one redoes its work.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,17 +25,20 @@ from orderlens.functions.calendar import day_gap, local_time
 from orderlens.functions.money import as_money, line_amount
 from orderlens.functions.scalars import with_one_row
 from orderlens.operators.rfm import score_mart
-from orderlens.plans.tables import (
-    append_batch,
-    committed_batch_ids,
-    latest_commit,
-    read_batches,
-    read_table,
-    replace_table,
-)
-from orderlens.schema import COUNTRY, CUSTOMER_ID, INGESTED_AT, INVOICE_DATE, INVOICE_NO, ORDER_LINE_SCHEMA
+from orderlens.plans.saved import BATCH, read_batches, save_batch
+from orderlens.schema import COUNTRY, CUSTOMER_ID, INGESTED_AT, INVOICE_DATE, INVOICE_NO, MONEY_TYPE, ORDER_LINE_SCHEMA
 
 MART_KEYS = (CUSTOMER_ID, COUNTRY)
+MEASURE_SCHEMA = T.StructType(
+    [
+        *[ORDER_LINE_SCHEMA[c] for c in MART_KEYS],
+        T.StructField("first_date", T.TimestampNTZType()),
+        T.StructField("last_date", T.TimestampNTZType()),
+        T.StructField("frequency", T.LongType()),
+        T.StructField("monetary", MONEY_TYPE),
+    ]
+)
+REFRESH_SCHEMA = T.StructType([T.StructField("through", T.StringType())])
 INVOICE_SCHEMA = T.StructType([ORDER_LINE_SCHEMA[c] for c in (*MART_KEYS, INVOICE_NO)])
 
 
@@ -85,36 +88,35 @@ def refresh_customer_mart(
     for another refresh. Returns the stored mart after the refresh.
     """
     spark = lines.sparkSession
-    last = latest_commit(spark, f"{store}/mart")
-    done = json.loads(last["note"]) if last is not None else None
+    table = lambda name, schema: read_batches(spark, f"{store}/{name}", schema)
+    done = table("refreshes", REFRESH_SCHEMA).agg(F.max("through")).first()[0]
     pending = lines
     if done is not None:
-        pending = pending.filter(F.col(INGESTED_AT) > local_time(dt.datetime.fromisoformat(done["through"])))
+        pending = pending.filter(F.col(INGESTED_AT) > local_time(dt.datetime.fromisoformat(done)))
     if through is not None:
         pending = pending.filter(F.col(INGESTED_AT) <= local_time(through))
 
     newest = pending.agg(F.max(INGESTED_AT)).first()[0]
     if newest is None:
-        if last is None:
+        if done is None:
             raise ValueError("no loads to build the customer mart from")
-        return spark.read.parquet(f"{store}/mart/{last['folder']}")
+        return stored_mart(spark, store, done)
 
-    # Loads are told apart by when they end; one that was not committed is done anew.
     pending = pending.filter(F.col(INGESTED_AT) <= local_time(newest))
-    known = {b for b in committed_batch_ids(spark, f"{store}/invoices") if done and b <= done["through"]}
-    invoices = pending.filter(F.col(INVOICE_NO).isNotNull()).select(*INVOICE_SCHEMA.names).distinct()
-    new = _unseen(invoices, read_batches(spark, f"{store}/invoices", INVOICE_SCHEMA, sorted(known)))
     load = newest.isoformat(timespec="microseconds")
-    append_batch(new, f"{store}/invoices", load)
-    measures = load_measures(pending, read_batches(spark, f"{store}/invoices", INVOICE_SCHEMA, [load]))
-    if done is not None:
-        measures = merge_measures(spark.read.parquet(f"{store}/measures/{done['measures']}"), measures)
-    path = replace_table(measures, f"{store}/measures", note=f"through {load}")
-    mart = score_mart(with_recency(spark.read.parquet(path)), method=method)
-    note = json.dumps({"through": load, "measures": path.rsplit("/", 1)[1]})
-    return spark.read.parquet(replace_table(mart, f"{store}/mart", note=note))
-
-
-def stored_mart(lines_spark, store: str) -> DataFrame:
-    """The mart committed last in ``store``."""
-    return read_table(lines_spark, f"{store}/mart")
+    invoices = pending.filter(F.col(INVOICE_NO).isNotNull()).select(*INVOICE_SCHEMA.names).distinct()
+    seen = table("invoices", INVOICE_SCHEMA).where(F.col(BATCH) <= F.lit(done)).drop(BATCH)
+    save_batch(_unseen(invoices, seen), f"{store}/invoices", load)
+    new = table("invoices", INVOICE_SCHEMA).where(F.col(BATCH) == load).drop(BATCH)
+    before = table("measures", MEASURE_SCHEMA).where(F.col(BATCH) == F.lit(done)).drop(BATCH)
+    save_batch(merge_measures(before, load_measures(pending, new)), f"{store}/measures", load)
+    measures = table("measures", MEASURE_SCHEMA).where(F.col(BATCH) == load).drop(BATCH)
+    save_batch(score_mart(with_recency(measures), method=method), f"{store}/mart", load)
+    save_batch(spark.createDataFrame([(load,)], REFRESH_SCHEMA), f"{store}/refreshes", load)
+    return stored_mart(spark, store, load)
+
+
+def stored_mart(spark: SparkSession, store: str, load: str) -> DataFrame:
+    """The mart in ``store`` as it was after ``load``."""
+    schema = spark.read.parquet(f"{store}/mart").drop(BATCH).schema
+    return read_batches(spark, f"{store}/mart", schema).where(F.col(BATCH) == load).drop(BATCH)

@@ -1,8 +1,7 @@
 """Publish the twelve dashboard tables and read each back.
 
-Each table is written as a new snapshot (see ``tables``) and the catalog view of its
-name is then pointed at it. A rerun so replaces every table at once, and a dashboard that
-selects from the view never reads a half-written one.
+A rerun replaces every table, and a dashboard that selects from one by name never reads a
+half-written one (see ``saved``).
 """
 
 from __future__ import annotations
@@ -14,16 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from orderlens.operators import cohorts, customers, journeys, kpis, products, rfm
-from orderlens.plans.tables import replace_table
-from orderlens.schema import (
-    COUNTRY,
-    CUSTOMER_ID,
-    DESCRIPTION,
-    INVOICE_DATE,
-    INVOICE_NO,
-    QUANTITY,
-    UNIT_PRICE,
-)
+from orderlens.plans.saved import save_table
 
 # Dashboard table name -> the analysis that fills it.
 DASHBOARD_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -41,9 +31,6 @@ DASHBOARD_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "customer_mart": rfm.customer_mart,
 }
 
-# The order-line columns the dashboard analyses read; the rest are not cached.
-DASHBOARD_COLUMNS = (INVOICE_NO, DESCRIPTION, QUANTITY, INVOICE_DATE, UNIT_PRICE, CUSTOMER_ID, COUNTRY)
-
 _SIZES = T.StructType(
     [T.StructField("view_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -60,24 +47,17 @@ def publish_dashboard_views(
     The twelve analyses are independent, so up to ``parallel_jobs`` of them
     are submitted at once: Spark runs jobs from several threads side by side,
     which keeps executors busy while one analysis waits on a small final
-    stage. The columns the analyses read are cached once for all of them; a
-    lost cached block is recomputed from the scan, which is deterministic.
+    stage. Each reads only its own two to six columns, which costs less than
+    keeping all of them in memory or on disk for the others.
     """
     spark = lines.sparkSession
-    cached = lines.select(*DASHBOARD_COLUMNS).persist()
 
     def publish_one(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int]:
         name, build = item
-        path = replace_table(build(cached), f"{root}/{name}", note=f"dashboard table {name}")
-        view = f"`{database}`.`{name}`" if database else f"`{name}`"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
-        return name, spark.table(view).count()
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-            sizes = list(pool.map(publish_one, DASHBOARD_VIEWS.items()))
-    finally:
-        cached.unpersist()
+        return name, save_table(build(lines), f"{root}/{name}", f"{database}.{name}" if database else name).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        sizes = list(pool.map(publish_one, DASHBOARD_VIEWS.items()))
     return spark.createDataFrame(sizes, _SIZES)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.money import line_amount
 from orderlens.operators.amounts import recompute_total_amount
-from orderlens.plans.tables import append_batch, read_batches, replace_table
+from orderlens.plans.saved import read_batches, save_batch, save_table
 from orderlens.schema import LINE_AMOUNT_TYPE, ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, TOTAL_AMOUNT
 from orderlens.sources.exports import accepted_lines, parse_export_rows, rejected_lines
 from orderlens.streaming.file_feed import FILE_COLUMNS, FILE_SCHEMA, new_files, rewritten_files
@@ -23,13 +23,12 @@ STREAMED_SCHEMA = T.StructType([*ORDER_LINE_SCHEMA.fields, *FILE_SCHEMA.fields])
 
 
 def stage_order_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Write the lines with recomputed amounts as the new snapshot of ``table``.
+    """Write the lines with recomputed amounts to ``table``.
 
     Every row is kept, repeats included; a rerun replaces the table.
     Returns the staged table as written.
     """
-    path = replace_table(recompute_total_amount(lines), table, note="staged order lines")
-    return lines.sparkSession.read.parquet(path)
+    return save_table(recompute_total_amount(lines), table)
 
 
 def load_order_exports(rows: DataFrame, staged_table: str, quarantine_table: str) -> DataFrame:
@@ -40,9 +39,8 @@ def load_order_exports(rows: DataFrame, staged_table: str, quarantine_table: str
     replaces both tables. Returns the accepted lines as written.
     """
     parsed = parse_export_rows(rows)
-    replace_table(rejected_lines(parsed), quarantine_table, note="rejected export lines")
-    path = replace_table(accepted_lines(parsed), staged_table, note="accepted export lines")
-    return rows.sparkSession.read.parquet(path)
+    save_table(rejected_lines(parsed), quarantine_table)
+    return save_table(accepted_lines(parsed), staged_table)
 
 
 def stream_order_lines(
@@ -55,7 +53,7 @@ def stream_order_lines(
     """Append every order line that appears in the files under ``source`` to ``staged``.
 
     A Structured Streaming job appends new files; its progress lies in ``checkpoint``
-    and each micro-batch is committed once, so a stopped job goes on with no lost or
+    and each micro-batch is one partition, so a stopped job goes on with no lost or
     repeated rows. Of files that were rewritten since, the rows not yet staged from them
     are appended. Late lines are appended like any other. Runs until the files present
     now are processed (``availableNow``).
@@ -67,12 +65,12 @@ def stream_order_lines(
     more = changed.select(*compared).exceptAll(earlier.select(*compared))
     if not changed.isEmpty():
         times = changed.select(*FILE_COLUMNS).distinct()
-        append_batch(more.join(times, "source_file").select(*STREAMED_SCHEMA.names), staged, f"rewritten-{uuid.uuid4().hex}")
+        save_batch(more.join(times, "source_file").select(*STREAMED_SCHEMA.names), staged, f"rewritten-{uuid.uuid4().hex}")
 
     lines = new_files(spark, source, ORDER_LINE_SCHEMA, max_files_per_trigger)
     query = (
         amounts_recomputed(lines)
-        .writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, staged, f"{batch_id:012d}"))
+        .writeStream.foreachBatch(lambda batch, batch_id: save_batch(batch, staged, f"{batch_id:012d}"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -86,5 +84,5 @@ def amounts_recomputed(lines: DataFrame) -> DataFrame:
 
 
 def read_streamed_lines(spark: SparkSession, staged: str) -> DataFrame:
-    """The lines that the streaming append has committed."""
+    """The lines that the streaming append has written."""
     return read_batches(spark, staged, STREAMED_SCHEMA).select(*ORDER_LINE_COLUMNS)

@@ -14,11 +14,10 @@ Streaming query whose ``foreachBatch`` step, for each micro-batch:
    pairs, revenue per month, each customer's latest event time and the
    distinct invoices.
 
-Every table is appended under the micro-batch id (see ``plans.tables``), and
-step 2 only looks at batches before the current one. A batch that Spark
-replays after a failure therefore writes exactly what its first attempt would
-have, and tables that already hold it are skipped: no event is lost or
-counted twice. Late events count in the month they were placed.
+Every table is partitioned by micro-batch (see ``plans.saved``), and step 2
+only looks at batches before the current one. A batch that Spark replays
+after a failure therefore writes exactly what its first attempt would have,
+in its place: no event is lost or counted twice. Late events count in the month they were placed.
 
 The live views read only the rollups, which are month- or customer-sized, so
 refreshing a dashboard does not rescan the feed.
@@ -35,7 +34,7 @@ from orderlens.functions.money import as_money, line_amount, rounded_ratio
 from orderlens.functions.scalars import with_one_row
 from orderlens.operators.customers import churn_flag
 from orderlens.operators.sqltext import round_div
-from orderlens.plans.tables import append_batch, committed_batch_ids, read_batches
+from orderlens.plans.saved import BATCH, read_batches, save_batch
 from orderlens.schema import (
     COUNTRY,
     CUSTOMER_ID,
@@ -102,15 +101,12 @@ def _tables(store: str) -> dict[str, str]:
     }
 
 
-def _earlier(spark: SparkSession, table: str, batch_id: str) -> list[str]:
-    return sorted(b for b in committed_batch_ids(spark, table) if b < batch_id)
-
-
 def process_batch(batch: DataFrame, batch_id: int | str, store: str) -> None:
     """Ingest one micro-batch of line events into the tables under ``store``."""
     spark = batch.sparkSession
     bid = batch_id if isinstance(batch_id, str) else f"{batch_id:012d}"
     tables = _tables(store)
+    earlier_rows = lambda name, schema: read_batches(spark, tables[name], schema).where(F.col(BATCH) < bid)
 
     content = [c for c in LINE_EVENT_SCHEMA.fieldNames() if c != "event_id"]
     earliest = batch.groupBy("event_id").agg(
@@ -118,7 +114,7 @@ def process_batch(batch: DataFrame, batch_id: int | str, store: str) -> None:
     ).select("event_id", "_e.*", F.to_date("_e.event_time").alias("event_date"))
 
     dates = [r[0] for r in earliest.select("event_date").distinct().collect()]
-    seen = read_batches(spark, tables["lines"], STORED_LINE_SCHEMA, _earlier(spark, tables["lines"], bid))
+    seen = earlier_rows("lines", STORED_LINE_SCHEMA)
     seen = seen.filter(F.col("event_date").isin([d for d in dates if d]) | F.col("event_date").isNull())
     seen = seen.select("event_id", F.col("arrival_time").alias("_seen"), F.lit(True).alias("_known"))
     matched = earliest.join(seen, "event_id", "left")
@@ -137,9 +133,9 @@ def process_batch(batch: DataFrame, batch_id: int | str, store: str) -> None:
         "event_date",
     )
     earlier = matched.filter("arrival_time < _seen").select(*ARRIVAL_SCHEMA.names)
-    append_batch(earlier, tables["arrivals"], bid)
-    append_batch(fresh.hint("rebalance", "event_date"), tables["lines"], bid, partition_by=["event_date"])
-    lines = read_batches(spark, tables["lines"], STORED_LINE_SCHEMA, [bid])
+    save_batch(earlier, tables["arrivals"], bid)
+    save_batch(fresh.hint("rebalance", "event_date"), tables["lines"], bid, partition_by=["event_date"])
+    lines = read_batches(spark, tables["lines"], STORED_LINE_SCHEMA).where(F.col(BATCH) == bid)
 
     pairs = (
         lines.filter(F.col(CUSTOMER_ID).isNotNull())
@@ -150,29 +146,23 @@ def process_batch(batch: DataFrame, batch_id: int | str, store: str) -> None:
     # only the months this batch touches are read back: a handful of
     # values, pushed to the Parquet scan, instead of all history.
     months = [r["ym"] for r in pairs.select("ym").distinct().collect()]
-    old_pairs = read_batches(
-        spark, tables["month_pairs"], MONTH_PAIR_SCHEMA, _earlier(spark, tables["month_pairs"], bid)
-    ).filter(F.col("ym").isin(months))
-    append_batch(
-        pairs.join(old_pairs, ["ym", CUSTOMER_ID], "left_anti"), tables["month_pairs"], bid
-    )
+    old_pairs = earlier_rows("month_pairs", MONTH_PAIR_SCHEMA).filter(F.col("ym").isin(months))
+    save_batch(pairs.join(old_pairs, ["ym", CUSTOMER_ID], "left_anti"), tables["month_pairs"], bid)
 
     revenue = lines.groupBy(year_month(INVOICE_DATE).alias("ym")).agg(
         as_money(F.sum(TOTAL_AMOUNT)).alias("revenue")
     )
-    append_batch(revenue, tables["month_revenue"], bid)
+    save_batch(revenue, tables["month_revenue"], bid)
 
     last = lines.groupBy(CUSTOMER_ID).agg(F.max(INVOICE_DATE).alias("last_date"))
-    append_batch(last, tables["customer_last"], bid)
+    save_batch(last, tables["customer_last"], bid)
 
     invoices = lines.select(INVOICE_NO).filter(F.col(INVOICE_NO).isNotNull()).distinct()
-    old_invoices = read_batches(
-        spark, tables["invoices"], INVOICE_SCHEMA, _earlier(spark, tables["invoices"], bid)
-    )
-    append_batch(invoices.join(old_invoices, INVOICE_NO, "left_anti"), tables["invoices"], bid)
+    old_invoices = earlier_rows("invoices", INVOICE_SCHEMA)
+    save_batch(invoices.join(old_invoices, INVOICE_NO, "left_anti"), tables["invoices"], bid)
 
     if set(FILE_COLUMNS) <= set(batch.columns):
-        append_batch(batch.select(*FILE_COLUMNS).distinct(), tables["files"], bid)
+        save_batch(batch.select(*FILE_COLUMNS).distinct(), tables["files"], bid)
 
 
 def ingest_line_events(
@@ -186,13 +176,18 @@ def ingest_line_events(
     """
     tables = _tables(store)
 
-    def changed() -> DataFrame:
-        return rewritten_files(spark, source, LINE_EVENT_SCHEMA, read_batches(spark, tables["files"], FILE_SCHEMA))
+    def files() -> DataFrame:
+        return read_batches(spark, tables["files"], FILE_SCHEMA)
 
-    # A batch of rewritten files that broke off is finished before anything else.
-    for broken in committed_batch_ids(spark, tables["lines"]) - committed_batch_ids(spark, tables["files"]):
-        if "-" in broken:
-            process_batch(changed(), broken, store)
+    def changed() -> DataFrame:
+        return rewritten_files(spark, source, LINE_EVENT_SCHEMA, files())
+
+    # A batch of rewritten files that broke off is finished before anything else. Such
+    # batches are few, and their names let Spark leave out the folders of all others.
+    rewritten = read_batches(spark, tables["lines"], STORED_LINE_SCHEMA).where(F.col(BATCH).contains("-"))
+    broken = rewritten.select(BATCH).distinct().join(files(), BATCH, "left_anti").first()
+    if broken:
+        process_batch(changed(), broken[BATCH], store)
     query = (
         new_files(spark, source, LINE_EVENT_SCHEMA, max_files_per_trigger)
         .writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, store))
@@ -203,8 +198,8 @@ def ingest_line_events(
     query.awaitTermination()
     rows = changed()
     if not rows.isEmpty():
-        finished = committed_batch_ids(spark, tables["files"])
-        process_batch(rows, f"{max(finished)[:12]}-{len(finished):012d}", store)
+        last, n = files().agg(F.max(BATCH), F.count_distinct(BATCH)).first()
+        process_batch(rows, f"{last[:12]}-{n:012d}", store)
 
 
 def live_lines(spark: SparkSession, store: str) -> DataFrame:

@@ -1,50 +1,36 @@
-"""Committed snapshots and batches: replace, append once, ignore failed writes."""
+"""Tables that jobs write are replaced as a whole or by batch; odd text is read as it should be."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import description_normal_form
-from orderlens.plans.tables import (
-    append_batch,
-    commits,
-    read_batches,
-    read_table,
-    replace_table,
-)
+from orderlens.plans.saved import read_batches, save_batch, save_table
 from orderlens.sources.exports import parse_price, parse_whole_number
 from orderlens.sources.tables import conform_order_lines, read_order_lines
 
 
-def test_replace_keeps_history_and_reads_newest(spark, workdir):
-    table = f"{workdir}/t"
-    replace_table(spark.range(3), table)
-    replace_table(spark.range(5), table)
-    assert read_table(spark, table).count() == 5
-    assert commits(spark, table).count() == 2
-
-
-def test_uncommitted_folder_is_invisible(spark, workdir):
-    table = f"{workdir}/t"
-    replace_table(spark.range(2), table)
-    # A write that died before its commit: data present, no commit record.
-    spark.range(100).write.parquet(f"{table}/snapshot-99999999T999999999999-dead")
-    assert read_table(spark, table).count() == 2
-
-
-def test_batches_append_once(spark, workdir):
-    table = f"{workdir}/b"
-    schema = spark.range(1).schema
-    assert append_batch(spark.range(3), table, "000001")
-    assert not append_batch(spark.range(3), table, "000001")
-    assert append_batch(spark.range(2), table, "000002")
-    assert read_batches(spark, table, schema).count() == 5
-    assert read_batches(spark, table, schema, ["000002"]).count() == 2
-    assert read_batches(spark, f"{workdir}/none", schema).count() == 0
-    assert os.path.isdir(f"{table}/_commits")
+def test_a_rerun_replaces_the_table(spark, workdir):
+    assert save_table(spark.range(3), f"{workdir}/t", "numbers").count() == 3
+    assert save_table(spark.range(5), f"{workdir}/t", "default.numbers").count() == 5
+    assert spark.table("numbers").count() == 5
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, workdir):
+    save_table(spark.range(2), f"{workdir}/t", "steady")
+    with pytest.raises(Exception, match="broken on purpose"):
+        save_table(spark.range(9).select(F.raise_error(F.lit("broken on purpose")).cast("int").alias("id")), f"{workdir}/t", "steady")
+    assert spark.table("steady").count() == 2
+
+
+def test_a_batch_run_again_replaces_only_itself(spark, workdir):
+    table, schema = f"{workdir}/b", spark.range(1).schema
+    assert read_batches(spark, table, schema).count() == 0
+    for batch, rows in (("000001", 3), ("000002", 2), ("000002", 4), ("000003", 0)):
+        save_batch(spark.range(rows), table, batch)
+    counts = {r.batch: r["count"] for r in read_batches(spark, table, schema).groupBy("batch").count().collect()}
+    assert counts == {"000001": 3, "000002": 4}
 
 
 def test_a_misspelt_column_is_an_error(spark, data_root):
