@@ -22,23 +22,26 @@ from orderlens.operators.kpis import invoice_pairs
 from orderlens.operators.sqltext import AMOUNT, round_div
 from orderlens.schema import CUSTOMER_ID, INVOICE_DATE, INVOICE_NO
 
-# Order-count ladder of the frequency report: (label, lowest, highest).
-FREQUENCY_BANDS = (
-    ("One-Time", 1, 1),
-    ("Casual", 2, 5),
-    ("Regular", 6, 10),
-    ("Loyal", 11, 20),
-)
+# Bands of order counts are (label, lowest, highest); the first that fits counts, and what
+# fits none gets the label after them. For the frequency report and for the order value:
+FREQUENCY_BANDS = (("One-Time", 1, 1), ("Casual", 2, 5), ("Regular", 6, 10), ("Loyal", 11, 20))
 FREQUENCY_OTHERWISE = "VIP"
-
-# Order-count ladder of the AOV report: (label, highest order count).
-AOV_BANDS = (("One-Time", 1, 1), ("Casual", None, 3), ("Regular", None, 6))
+AOV_BANDS = (("One-Time", 1, 1), ("Casual", 0, 3), ("Regular", 0, 6))
 AOV_OTHERWISE = "Loyal"
 
 # Days since the last order: (label, highest day count); NULL days fall through.
 CHURN_LIMITS = (("Active", 30), ("cooling", 90), ("At-risk", 180))
 CHURN_OTHERWISE = "Churned"
 
+Bands = Sequence[tuple[str, int, int]]
+Limits = Sequence[tuple[str, int]]
+
+
+def band(orders: Column, bands: Bands, otherwise: str) -> Column:
+    """The label of the first band that holds the order count."""
+    labels = [F.when(orders.between(lowest, highest), label) for label, lowest, highest in bands]
+    return F.coalesce(*labels, F.lit(otherwise))
+
 
 def customer_profile(lines: DataFrame, keys: Sequence[str] = (CUSTOMER_ID,)) -> DataFrame:
     """First and last order time, orders, revenue and recency per ``keys`` group.
@@ -91,21 +94,14 @@ ORDER BY total_revenue DESC NULLS LAST, customer_id ASC NULLS FIRST LIMIT 10
 """
 
 
-def frequency_flag(n_orders: Column) -> Column:
-    """Label an order count with the frequency ladder; 0 orders is ``VIP``."""
-    out = None
-    for label, low, high in FREQUENCY_BANDS:
-        cond = n_orders.between(low, high)
-        out = F.when(cond, label) if out is None else out.when(cond, label)
-    return out.otherwise(FREQUENCY_OTHERWISE)
-
-
-def order_frequency_bands(lines: DataFrame) -> DataFrame:
+def order_frequency_bands(
+    lines: DataFrame, bands: Bands = FREQUENCY_BANDS, otherwise: str = FREQUENCY_OTHERWISE
+) -> DataFrame:
     """Each customer group's distinct order count and frequency label."""
     per_customer = lines.groupBy(CUSTOMER_ID).agg(
         F.count_distinct(INVOICE_NO).cast("bigint").alias("n_orders")
     )
-    return per_customer.withColumn("frequency_flag", frequency_flag(F.col("n_orders")))
+    return per_customer.withColumn("frequency_flag", band(F.col("n_orders"), bands, otherwise))
 
 
 ORDER_FREQUENCY_BANDS_SQL = """
@@ -150,22 +146,20 @@ ORDER BY lifetime_revenue DESC NULLS LAST, customer_id NULLS FIRST
 """
 
 
-def churn_flag(days: Column, limits=CHURN_LIMITS, otherwise: str = CHURN_OTHERWISE) -> Column:
+def churn_flag(days: Column, limits: Limits = CHURN_LIMITS, otherwise: str = CHURN_OTHERWISE) -> Column:
     """Label days of inactivity; NULL days (no dates at all) fall through."""
-    out = None
-    for label, high in limits:
-        cond = days <= high
-        out = F.when(cond, label) if out is None else out.when(cond, label)
-    return out.otherwise(otherwise)
+    return F.coalesce(*[F.when(days <= highest, label) for label, highest in limits], F.lit(otherwise))
 
 
-def churn_status(lines: DataFrame) -> DataFrame:
+def churn_status(
+    lines: DataFrame, limits: Limits = CHURN_LIMITS, otherwise: str = CHURN_OTHERWISE
+) -> DataFrame:
     """Each customer group's last order time, days inactive and churn state."""
     return customer_profile(lines).select(
         CUSTOMER_ID,
         "last_date",
         F.col("recency").alias("date_inactive"),
-        churn_flag(F.col("recency")).alias("churn_flag"),
+        churn_flag(F.col("recency"), limits, otherwise).alias("churn_flag"),
     )
 
 
@@ -248,15 +242,9 @@ ORDER BY clv DESC NULLS LAST, customer_id NULLS FIRST
 """
 
 
-def aov_band(n_orders: Column) -> Column:
-    """Label an order count with the AOV ladder; 0 orders is ``Casual``."""
-    out = F.when(n_orders == 1, "One-Time")
-    for label, _, high in AOV_BANDS[1:]:
-        out = out.when(n_orders <= high, label)
-    return out.otherwise(AOV_OTHERWISE)
-
-
-def aov_by_frequency_segment(lines: DataFrame) -> DataFrame:
+def aov_by_frequency_segment(
+    lines: DataFrame, bands: Bands = AOV_BANDS, otherwise: str = AOV_OTHERWISE
+) -> DataFrame:
     """Revenue per order of identified customers banded by their order count.
 
     Lines are reduced to (customer, invoice) rows, the band is decided per
@@ -264,11 +252,9 @@ def aov_by_frequency_segment(lines: DataFrame) -> DataFrame:
     make that join skewed, which adaptive execution splits.
     """
     pairs = invoice_pairs(lines.filter(F.col(CUSTOMER_ID).isNotNull()))
-    bands = pairs.groupBy(CUSTOMER_ID).agg(
-        aov_band(F.count(INVOICE_NO)).alias("segment")
-    )
+    segments = pairs.groupBy(CUSTOMER_ID).agg(band(F.count(INVOICE_NO), bands, otherwise).alias("segment"))
     return (
-        pairs.join(bands, CUSTOMER_ID)
+        pairs.join(segments, CUSTOMER_ID)
         .groupBy("segment")
         .agg(
             F.count_distinct(INVOICE_NO).cast("bigint").alias("orders"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import day_gap
-from orderlens.functions.money import as_money, rounded_ratio
+from orderlens.functions.money import as_money, line_amount, rounded_ratio
 from orderlens.operators.kpis import invoice_pairs
 from orderlens.operators.sqltext import AMOUNT, round_div
 from orderlens.schema import CUSTOMER_ID, INVOICE_DATE, INVOICE_NO
@@ -71,50 +71,28 @@ def first_orders(lines: DataFrame) -> DataFrame:
     The first order is the invoice of the customer's earliest (invoice,
     invoice time) pair: NULL time first, ties to the smaller invoice number,
     NULL first. Its value sums all the customer's lines of that invoice, at
-    any time. Lines are reduced to (customer, invoice) rows once and reused
-    for both sums; the final join matches one row per customer.
+    any time. Lines are reduced to (customer, invoice) rows, and one more
+    aggregation finds the first of them, its value and the lifetime value.
     """
-    identified = lines.filter(F.col(CUSTOMER_ID).isNotNull())
-    dated = identified.groupBy(CUSTOMER_ID, INVOICE_NO).agg(
-        F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).alias("revenue"),
-        F.min(
-            F.struct(
-                F.col(INVOICE_DATE).isNotNull().alias("has_date"),
-                F.col(INVOICE_DATE).alias("d"),
-            )
-        ).alias("_earliest"),
-    )
-    keyed = dated.select(
-        CUSTOMER_ID,
-        INVOICE_NO,
-        "revenue",
-        F.struct(
-            F.col("_earliest.has_date").alias("has_date"),
-            F.col("_earliest.d").alias("d"),
-            F.col(INVOICE_NO).isNotNull().alias("has_invoice"),
-            F.coalesce(F.col(INVOICE_NO), F.lit("")).alias("inv"),
-        ).alias("_key"),
-    )
-    per_customer = keyed.groupBy(CUSTOMER_ID).agg(
-        F.min("_key").alias("_first"), as_money(F.sum("revenue")).alias("lifetime_value")
-    )
-    firsts = per_customer.select(
-        CUSTOMER_ID,
-        F.when(F.col("_first.has_invoice"), F.col("_first.inv")).alias("_first_invoice"),
-        "lifetime_value",
-    )
-    values = keyed.select(
-        F.col(CUSTOMER_ID).alias("_c"), F.col(INVOICE_NO).alias("_i"), "revenue"
+    invoices = (
+        lines.filter(F.col(CUSTOMER_ID).isNotNull())
+        .groupBy(CUSTOMER_ID, INVOICE_NO)
+        .agg(
+            F.sum(line_amount()).alias("revenue"),
+            F.min(F.struct(F.col(INVOICE_DATE).isNotNull(), INVOICE_DATE)).alias("earliest"),
+        )
     )
-    return firsts.join(
-        values,
-        (firsts[CUSTOMER_ID] == values["_c"]) & (firsts["_first_invoice"] == values["_i"]),
-        "left",
-    ).select(
-        CUSTOMER_ID,
-        F.col("_first_invoice").alias("first_invoice"),
-        as_money("revenue").alias("first_order_value"),
-        "lifetime_value",
+    # NULLs are the smallest in a struct; the revenue never decides.
+    order = F.struct("earliest", INVOICE_NO, "revenue")
+    return (
+        invoices.groupBy(CUSTOMER_ID)
+        .agg(F.min(order).alias("first"), as_money(F.sum("revenue")).alias("lifetime_value"))
+        .select(
+            CUSTOMER_ID,
+            F.col(f"first.{INVOICE_NO}").alias("first_invoice"),
+            as_money("first.revenue").alias("first_order_value"),
+            "lifetime_value",
+        )
     )
 
 

@@ -23,6 +23,7 @@ from orderlens.operators import (
     measures,
     products,
     rfm,
+    survival,
 )
 from orderlens.sources.tables import conform_order_lines
 
@@ -179,6 +180,24 @@ def test_aov_bands(lines):
     assert got["Casual"] == (12, Decimal("17.33"))
 
 
+def test_bands_and_limits_can_be_set(lines):
+    bands = {r.customer_id: r.frequency_flag for r in customers.order_frequency_bands(lines, [("few", 1, 2)], "many").collect()}
+    assert (bands[1], bands[2], bands[4], bands[None]) == ("many", "many", "few", "few")
+    states = {r.customer_id: r.churn_flag for r in customers.churn_status(lines, [("here", 90)], "gone").collect()}
+    assert (states[1], states[2], states[7]) == ("here", "here", "gone")
+    values = {r.segment: r.orders for r in customers.aov_by_frequency_segment(lines, [("one", 1, 1)], "more").collect()}
+    assert values == {"one": 2, "more": 12}
+
+
+def test_survival_counts_those_still_watched(lines):
+    # Followed up to 3 July: customers 1, 4 and 6 still buy later on, customer 7 never again.
+    assert [tuple(r) for r in survival.customer_survival_curve(lines).collect()] == [(0, 4, 1, 0.75)]
+    # Followed up to 30 October, customer 7 is lost after 0 days, 6 after 85, 5 after 0, 2 after 10.
+    found = [tuple(r) for r in survival.customer_survival_curve(lines, 62).collect()]
+    assert [r[:3] for r in found] == [(0, 6, 2), (10, 4, 1), (85, 3, 1)]
+    assert [r[3] for r in found] == pytest.approx([4 / 6, 1 / 2, 1 / 3])
+
+
 def test_customer_mart_grain(lines):
     mart = rfm.customer_mart(lines).collect()
     assert len(mart) == 9
