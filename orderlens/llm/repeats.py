@@ -23,10 +23,12 @@ from orderlens.llm.frames import join_split, read_table, stored
 MIN_BYTES = 200
 ANCHOR_BYTES = 50
 MAX_PIECES = 5_000
+# What tells a piece of text apart: its anchor and two hashes of its bytes.
+PIECE = ("anchor", "covered", "covered_too")
 _INDEX_BYTES = 1 << 20
 _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-_SYMBOLS = np.random.default_rng(7).integers(0, 1 << 63, 256).astype(np.uint64)
+_SYMBOLS, _MORE_SYMBOLS = np.random.default_rng(7).integers(0, 1 << 63, (2, 256)).astype(np.uint64)
 _LOW = np.uint64((1 << 24) - 1)
 
 
@@ -54,7 +56,7 @@ def cut_pieces(data: np.ndarray, ends: np.ndarray, anchor_bytes: int) -> Iterato
     """Runs of windows with the same anchor, over texts that lie end to end in ``data``.
 
     Yields arrays: start of the first window, number of windows, hash of the anchor and
-    hash of all bytes that the run's windows cover.
+    two hashes of all bytes that the run's windows cover, which tell texts apart together.
     """
     k, window = anchor_bytes, MIN_BYTES
     for at in range(0, len(data) - window + 1, _CHUNK):
@@ -73,8 +75,9 @@ def cut_pieces(data: np.ndarray, ends: np.ndarray, anchor_bytes: int) -> Iterato
         first = np.flatnonzero(new)
         count = np.diff(np.append(first, len(place)))
         first, count = first[whole[first]], count[whole[first]]
-        covered = (sums[first + count + window - 1] - sums[first]) * _INVERSE[first]
-        yield first + at, count, short[place[first].astype(np.int64)], covered
+        more = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_MORE_SYMBOLS[part] * _POWERS[: len(part)])])
+        covered, covered_too = ((s[first + count + window - 1] - s[first]) * _INVERSE[first] for s in (sums, more))
+        yield first + at, count, short[place[first].astype(np.int64)], covered, covered_too
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,12 +86,12 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
         data = np.frombuffer(text.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
         ends = offsets[1:] - offsets[0]
-        for first, count, anchor, covered in cut_pieces(data, ends, ANCHOR_BYTES):
+        for first, count, *hashes in cut_pieces(data, ends, ANCHOR_BYTES):
             row = np.searchsorted(ends, first, side="right")
             start = first - (offsets[row] - offsets[0])
             keys = [batch[c].take(pa.array(row)) for c in ("doc_id", "text_hash")]
-            columns = [*keys, pa.array(start), pa.array(count), pa.array(anchor.view(np.int64)), pa.array(covered.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "start", "windows", "anchor", "covered"])
+            columns = [*keys, pa.array(start), pa.array(count), *[pa.array(h.view(np.int64)) for h in hashes]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "start", "windows", *PIECE])
 
 
 def suffix_array(codes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
@@ -160,24 +163,22 @@ def repeated_windows(texts: list[bytes]) -> list[tuple[int, int, int]]:
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Indexes rows sorted by anchor, some anchors at a time."""
-    held: list[tuple[int, int, bytes]] = []
+    held: list[tuple[int, int, int, bytes]] = []
     size = 0
 
     def matched() -> pa.RecordBatch:
-        runs = repeated_windows([text for _, _, text in held])
-        rows = [(*held[i][:2], first, last) for i, first, last in runs]
-        columns = list(zip(*rows, strict=True)) or [[]] * 4
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in columns], ["anchor", "covered", "first", "last"]
-        )
+        runs = repeated_windows([text for *_, text in held])
+        rows = [(*held[i][:3], first, last) for i, first, last in runs]
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [*PIECE, "first", "last"])
 
     for batch in batches:
-        for anchor, covered, text in zip(*[batch[c].to_pylist() for c in ("anchor", "covered", "text")], strict=True):
-            if size >= _INDEX_BYTES and anchor != held[-1][0]:
+        for row in zip(*[batch[c].to_pylist() for c in (*PIECE, "text")], strict=True):
+            if size >= _INDEX_BYTES and row[0] != held[-1][0]:
                 yield matched()
                 held, size = [], 0
-            held.append((anchor, covered, text))
-            size += len(text)
+            held.append(row)
+            size += len(row[-1])
     if held:
         yield matched()
 
@@ -188,11 +189,11 @@ def _match_by_window(pieces: DataFrame) -> DataFrame:
     Each window is a row and equal ones are counted, so that no task holds an anchor.
     """
     offsets = F.sequence(F.lit(0), F.octet_length("text") - MIN_BYTES)
-    windows = pieces.select("anchor", "covered", "text", F.explode(offsets).alias("first"))
+    windows = pieces.select(*PIECE, "text", F.explode(offsets).alias("first"))
     window = F.col("text").substr(F.col("first") + 1, F.lit(MIN_BYTES))
-    windows = windows.select("anchor", "covered", F.col("first").cast("long"), F.sha2(window, 256).alias("window"))
+    windows = windows.select(*PIECE, F.col("first").cast("long"), F.sha2(window, 256).alias("window"))
     again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return windows.join(again, "window").select("anchor", "covered", "first", F.col("first").alias("last"))
+    return windows.join(again, "window").select(*PIECE, "first", F.col("first").alias("last"))
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
@@ -200,34 +201,26 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id, text_hash and text (binary). Texts without any are left out.
     """
-    pieces = docs.mapInArrow(
-        _pieces, "doc_id long, text_hash int, start long, windows long, anchor long, covered long"
-    )
-    seen = pieces.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("covered").alias("least"), F.max("covered").alias("most")
-    )
-    seen = stored(seen.where("n > 1").select("anchor", "n", (F.col("least") == F.col("most")).alias("alike")))
-    again = stored(join_split(pieces, seen, "anchor"))
+    hashes = ", ".join(f"{name} long" for name in PIECE)
+    pieces = docs.mapInArrow(_pieces, f"doc_id long, text_hash int, start long, windows long, {hashes}")
+    same_bytes = [F.min(c) == F.max(c) for c in PIECE[1:]]
+    seen = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (same_bytes[0] & same_bytes[1]).alias("alike"))
+    again = stored(join_split(pieces, stored(seen.where("n > 1")), "anchor"))
     mixed = again.where("not alike")
-    same = mixed.doc_id.eqNullSafe(docs.doc_id) & (mixed.text_hash == docs.text_hash)
-    length = (F.col("windows") + (MIN_BYTES - 1)).cast("int")
-    text = docs.text.substr((F.col("start") + 1).cast("int"), length)
-    distinct = stored(
-        docs.join(mixed, same)
-        .select("anchor", "covered", text.alias("text"))
-        .groupBy("anchor", "covered", "text")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    # Of each piece, one place is enough to fetch its text.
+    place = F.min(F.struct("doc_id", "text_hash", "start", "windows")).alias("place")
+    distinct = stored(mixed.groupBy(*PIECE).agg(place, F.count(F.lit(1)).alias("copies")))
     whole = distinct.where("copies > 1").select(
-        "anchor", "covered", F.lit(0).cast("long").alias("first"), (F.octet_length("text") - MIN_BYTES).cast("long").alias("last")
+        *PIECE, F.lit(0).cast("long").alias("first"), (F.col("place.windows") - 1).alias("last")
     )
     crowded = distinct.groupBy("anchor").count().where(F.col("count") > MAX_PIECES).select("anchor")
-    few = distinct.join(crowded, "anchor", "left_anti").select("anchor", "covered", "text")
-    many = distinct.join(crowded, "anchor", "left_semi").select("anchor", "covered", "text")
-    indexed = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _match, "anchor long, covered long, first long, last long"
-    )
-    found = mixed.join(whole.union(indexed).union(_match_by_window(many)), ["anchor", "covered"])
+    same = docs.doc_id.eqNullSafe(F.col("place.doc_id")) & (docs.text_hash == F.col("place.text_hash"))
+    length = (F.col("place.windows") + (MIN_BYTES - 1)).cast("int")
+    text = docs.text.substr((F.col("place.start") + 1).cast("int"), length)
+    read = stored(docs.join(distinct, same).select(*PIECE, text.alias("text")))
+    few, many = (read.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
+    indexed = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match, f"{hashes}, first long, last long")
+    found = mixed.join(whole.union(indexed).union(_match_by_window(many)), [*PIECE])
     span = lambda first, last: F.struct(first.alias("start"), (last + MIN_BYTES).alias("end"))
     start = F.col("start")
     ranges = found.select("doc_id", "text_hash", span(start + F.col("first"), start + F.col("last")).alias("range")).union(
