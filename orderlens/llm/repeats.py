@@ -217,7 +217,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     same = docs.doc_id.eqNullSafe(F.col("place.doc_id")) & (docs.text_hash == F.col("place.text_hash"))
     length = (F.col("place.windows") + (MIN_BYTES - 1)).cast("int")
     text = docs.text.substr((F.col("place.start") + 1).cast("int"), length)
-    read = stored(docs.join(distinct, same).select(*PIECE, text.alias("text")))
+    read = docs.join(distinct, same).select(*PIECE, text.alias("text"))
     few, many = (read.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
     indexed = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match, f"{hashes}, first long, last long")
     found = mixed.join(whole.union(indexed).union(_match_by_window(many)), [*PIECE])
