@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,7 @@ class PieceTransducer:
             self.matcher.add_word(text, (len(text), i))
         self.matcher.make_automaton()
         self.texts = {i: text for text, i in self.pieces.items()}
+        self.sizes = [len(self.texts.get(i, "")) for i in every]
         self.apart: dict[int, bool] = {}
         self.known: dict[bytes, bytes] = {}
 
@@ -79,7 +81,7 @@ class PieceTransducer:
 
     def may_follow(self, last: int, piece: int) -> bool:
         """Whether the step from one piece to the next has a finite cost."""
-        pair = last << 32 | piece
+        pair = last * len(self.sizes) + piece
         if pair not in self.apart:
             if len(self.apart) >= _CACHED_PAIRS:
                 self.apart.clear()
@@ -87,23 +89,29 @@ class PieceTransducer:
             self.apart[pair] = self.merged("".join(texts)) == texts
         return self.apart[pair]
 
-    def shortest_path(self, text: str) -> list[int]:
-        """Ids of the one path of finite cost over a text of known characters."""
+    def shortest_path(self, text: str) -> list[int] | None:
+        """Ids of the one path of finite cost; None if a character has no piece."""
         last = [-1] * (len(text) + 1)
-        apart = self.apart.get
+        apart, n, may_follow = self.apart.get, len(self.sizes), self.may_follow
         for end, (size, piece) in self.matcher.iter(text):
-            start = end + 1 - size
-            if last[end + 1] < 0:
-                before = last[start]
-                if not start or before >= 0 and (
-                    known if (known := apart(before << 32 | piece)) is not None else self.may_follow(before, piece)
-                ):
-                    last[end + 1] = piece
-        path, end = [], len(text)
+            end += 1
+            if last[end] < 0:
+                before = last[end - size]
+                if before >= 0:
+                    known = apart(before * n + piece)
+                    if known or known is None and may_follow(before, piece):
+                        last[end] = piece
+                elif end == size:
+                    last[end] = piece
+        path, end, sizes = [], len(text), self.sizes
         while end:
-            path.append(last[end])
-            end -= len(self.texts[last[end]])
-        return path[::-1]
+            piece = last[end]
+            if piece < 0:
+                return None
+            path.append(piece)
+            end -= sizes[piece]
+        path.reverse()
+        return path
 
     def space_ids(self, n: int) -> list[int]:
         """Ids of ``n`` spaces. Their pieces all score alike, so they merge from the left."""
@@ -112,13 +120,17 @@ class PieceTransducer:
 
     def chunk_ids(self, chunk: bytes) -> bytes:
         """Ids of one chunk, as packed 32-bit numbers."""
-        text, ids = chunk.decode("utf-8", "surrogateescape"), array("i")
-        spaces = len(text) - len(text.lstrip(" "))
-        for part in self.unknown.split(text[max(0, spaces - 1) :]):
-            if self.unknown.match(part):
-                ids.extend(self.byte_ids[b] for b in part.encode("utf-8", "surrogateescape"))
-            elif part:
-                ids.extend(self.shortest_path(part))
+        text = chunk.decode("utf-8", "surrogateescape")
+        # Most chunks are one word of known characters after at most one space.
+        path = None if text[:2] == "  " else self.shortest_path(text)
+        ids, spaces = array("i", path or ()), 0
+        if path is None:
+            spaces = len(text) - len(text.lstrip(" "))
+            for part in self.unknown.split(text[max(0, spaces - 1) :]):
+                if self.unknown.match(part):
+                    ids.extend(self.byte_ids[b] for b in part.encode("utf-8", "surrogateescape"))
+                elif part:
+                    ids.extend(self.shortest_path(part))
         if spaces > 1:
             # Spaces merge after all else: the last of them only if the word left it alone.
             alone = ids[0] == self.pieces[" "]
@@ -126,7 +138,8 @@ class PieceTransducer:
         packed = ids.tobytes()
         if len(chunk) <= _LONGEST_CACHED:
             if len(self.known) >= _CACHED_CHUNKS:
-                self.known.clear()
+                for old in list(islice(self.known, _CACHED_CHUNKS // 2)):
+                    del self.known[old]
             self.known[chunk] = packed
         return packed
 
