@@ -45,15 +45,25 @@ def linear_replies(turns: DataFrame) -> DataFrame:
     )
 
 
+def one_row_each(messages: DataFrame) -> DataFrame:
+    """``messages`` with one row per tree and id: the one with the smallest parent, role, text and score.
+
+    NULL is the smallest value, so a message that is given as a root too is a root.
+    """
+    row = F.struct("parent", "role", "text", "score")
+    return messages.groupBy("tree", "id").agg(F.min(row).alias("row")).select("tree", "id", "row.*")
+
+
 def reply_paths(messages: DataFrame) -> DataFrame:
     """The path from the root to every leaf, as an array of message ids.
 
-    ``messages`` has tree, id (unique in its tree) and parent. Each join of the paths
+    ``messages`` has tree, id and parent. Of rows that repeat a tree and id, the one with
+    the smallest parent counts, NULL before all others. Each join of the paths
     with themselves doubles their length, so a thread of n replies takes log2(n) joins.
     A message whose parent is missing is a root; messages in a ring of replies have no
     root and are on no path. A null tree is a tree like any other.
     """
-    nodes = messages.select("tree", "id", "parent")
+    nodes = messages.groupBy("tree", "id").agg(F.min(F.struct("parent")).alias("row")).select("tree", "id", "row.parent")
     ids = nodes.select(F.col("tree").alias("t"), F.col("id").alias("i"))
     inside = (F.col("tree").eqNullSafe(F.col("t"))) & (F.col("parent") == F.col("i"))
     rows = stored(
@@ -98,7 +108,12 @@ def format_conversations(messages: DataFrame, per_tree: int | None = None) -> Da
     score of its messages; ``per_tree`` keeps the best ones, None all. Returns tree,
     leaf, score, ``formatted`` and ``loss_spans``: start and length, in characters, of
     the texts to learn from. Null roles and texts count as empty; no rows give no rows.
+    Repeated messages count once, see :func:`one_row_each`.
     """
+    return _format_unique(one_row_each(messages), per_tree)
+
+
+def _format_unique(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
     steps = reply_paths(messages).select("tree", "leaf", F.posexplode("path").alias("at", "step"))
     said = messages.select(
         F.col("tree").alias("t"), "id", "role", "score", escaped(F.coalesce("text", F.lit(""))).alias("said")
@@ -152,7 +167,7 @@ def read_learned(formatted: Column, loss_spans: Column) -> Column:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Formats every conversation and returns sizes and digests of what reads back from it."""
-    texts = format_conversations(linear_replies(turns))
+    texts = _format_unique(linear_replies(turns))
     read = texts.select(
         F.col("tree").alias("conv_id"),
         "formatted",

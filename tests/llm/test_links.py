@@ -155,10 +155,19 @@ def test_every_path_of_a_reply_tree_reads_back(spark):
         said = [text[tree, i] for i in path]
         assert [tuple(t) for t in got[tree, leaf].turns] == said
         assert got[tree, leaf].learned == "".join(t for role, t in said if role == "assistant")
+    # Repeated messages change nothing.
+    twice = conversations.format_conversations(replies.union(replies)).collect()
+    assert sorted((r.tree, r.leaf) for r in twice) == sorted(want)
     best = conversations.format_conversations(replies, per_tree=1).collect()
     assert {(r.tree, r.leaf) for r in best} == {("t", 5), ("v", 9)}
 
 
+def test_a_thread_of_repeated_messages_has_one_path(spark):
+    rows = [("t", i, i - 1 if i else None) for i in range(12)] * 2
+    (path,) = conversations.reply_paths(spark.createDataFrame(rows, "tree string, id long, parent long")).collect()
+    assert path.path == list(range(12))
+
+
 def test_grades_of_held_out_texts(spark):
     rng = random.Random(3)
     tones = [["awful", "vile", "nasty"], ["plain", "dull", "so"], ["fine", "clear", "sound"]]
