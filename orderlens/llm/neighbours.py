@@ -16,7 +16,7 @@ def packed(text: Column) -> Column:
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
         write = zstandard.ZstdCompressor(level=1).compress
-        return pa.array([None if t is None else write(t) for t in texts.to_pylist()], pa.binary())
+        return pa.array((write(t.as_py()) if t.is_valid else None for t in texts), pa.binary())
 
     return pack(text.cast("binary"))
 
@@ -24,12 +24,12 @@ def packed(text: Column) -> Column:
 def unpacked(data: Column) -> Column:
     """The text of a column made by :func:`packed`."""
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("binary")
     def unpack(parts: pa.Array) -> pa.Array:
         read = zstandard.ZstdDecompressor().decompress
-        return pa.array([None if p is None else read(p).decode() for p in parts.to_pylist()], pa.string())
+        return pa.array((read(p.as_py()) if p.is_valid else None for p in parts), pa.binary())
 
-    return unpack(data)
+    return unpack(data).cast("string")
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.frames import join_split, read_table, stored
+from orderlens.llm.neighbours import packed, unpacked
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 50
@@ -272,8 +273,10 @@ def _with_cut(docs: DataFrame, whole_characters: bool) -> DataFrame:
         "doc_id", F.hash(text).alias("text_hash"), text.cast("binary").alias("text"), F.struct(*docs.drop("text").columns).alias("doc")
     )
     ranges = repeated_ranges(keyed.select("doc_id", "text_hash", "text"))
-    same = keyed.doc_id.eqNullSafe(ranges.doc_id) & (keyed.text_hash == ranges.text_hash)
-    joined = keyed.join(ranges, same, "left").select("doc", "text", "ranges")
+    # Whole texts move here, which costs least when they are compressed.
+    moved = keyed.withColumn("text", packed(F.col("text")))
+    same = moved.doc_id.eqNullSafe(ranges.doc_id) & (moved.text_hash == ranges.text_hash)
+    joined = moved.join(ranges, same, "left").select("doc", unpacked(F.col("text")).cast("binary").alias("text"), "ranges")
     return joined.select("doc", "text", _cut_column(F.col("text"), F.col("ranges"), whole_characters).alias("cut"))
 
 
