@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import combinations
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_table(df: DataFrame) -> DataFrame:
+    """Like :func:`stored`, as a compressed Parquet table, which takes far less room for many short rows."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{uuid4()}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_split(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
     """Inner join of ``many`` rows with ``one`` row per key, without a task that holds a hot key.
 
