@@ -12,6 +12,7 @@ from orderlens.session import ensure_checkpoint_dir
 from orderlens.sources.tables import table_path
 
 HOT_KEY_PARTS = 64
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,10 +30,19 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def stored_table(df: DataFrame) -> DataFrame:
-    """Like :func:`stored`, as a compressed Parquet table, which takes far less room for many short rows."""
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{uuid4()}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Like :func:`stored`, as a compressed Parquet table, which takes far less room for many short rows.
+
+    The table replaces the shuffle files behind it, so Spark removes those at once.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/{uuid4()}"
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_split(many: DataFrame, one: DataFrame, key: str) -> DataFrame:

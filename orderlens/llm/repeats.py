@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.frames import join_split, read_table, stored, stored_table
+from orderlens.llm.frames import join_split, read_table, stored_table
 from orderlens.llm.neighbours import packed, unpacked
 
 MIN_BYTES = 200
@@ -206,7 +206,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     pieces = docs.mapInArrow(_pieces, f"doc_id long, text_hash int, start long, windows long, {hashes}")
     same_bytes = [F.min(c) == F.max(c) for c in PIECE[1:]]
     seen = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (same_bytes[0] & same_bytes[1]).alias("alike"))
-    again = stored_table(join_split(pieces, stored(seen.where("n > 1")), "anchor"))
+    again = stored_table(join_split(pieces, stored_table(seen.where("n > 1")), "anchor"))
     mixed = again.where("not alike")
     # Of each piece, one place is enough to fetch its text.
     place = F.min(F.struct("doc_id", "text_hash", "start", "windows")).alias("place")
