@@ -10,7 +10,7 @@ show which windows occur elsewhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,8 @@ ANCHOR_BYTES = 50
 MAX_PIECES = 5_000
 # What tells a piece of text apart: its anchor and two hashes of its bytes.
 PIECE = ("anchor", "covered", "covered_too")
+# Repeated windows of a piece, and whether they occur there first.
+_FOUND = [*PIECE, "first", "last", "is_first"]
 _INDEX_BYTES = 1 << 20
 _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -127,11 +129,12 @@ def _shared(codes: np.ndarray, levels: list[tuple[int, np.ndarray]], a: np.ndarr
     return length
 
 
-def matching_statistics(codes: np.ndarray) -> np.ndarray:
+def matching_statistics(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each position, the length of the longest string there that also starts elsewhere.
 
-    Lengths are computed at the ends of the runs of the Burrows-Wheeler transform only;
-    one position later in the text, a match is one shorter unless a run ends there.
+    Also says whether the string of :data:`MIN_BYTES` there starts nowhere before. Lengths are
+    computed at the ends of the runs of the Burrows-Wheeler transform only; one position later
+    in the text, a match is one shorter unless a run ends there.
     """
     order, levels = suffix_array(codes)
     before = codes[order - 1]
@@ -143,38 +146,53 @@ def matching_statistics(codes: np.ndarray) -> np.ndarray:
     for samples in (upper, lower):
         reach = np.zeros(len(codes), np.int64)
         reach[samples] = samples + length
-        best = np.maximum(best, np.maximum.accumulate(reach) - place)
-    return best
+        above = np.maximum.accumulate(reach) - place
+        best = np.maximum(best, above)
+    # The last lengths are those shared with the suffix sorted before; long ones start alike.
+    alike = np.flatnonzero(np.concatenate([[True], above[order[1:]] < MIN_BYTES]))
+    earliest = np.zeros(len(codes), bool)
+    earliest[np.minimum.reduceat(order, alike)] = True
+    return best, earliest
 
 
-def repeated_windows(texts: list[bytes]) -> list[tuple[int, int, int]]:
-    """(text, first, last) of each run of windows that occur in another place too."""
+def repeated_windows(texts: list[bytes], copied: list[bool]) -> list[tuple[int, int, int, bool]]:
+    """(text, first, last, False) of each run of windows that occur in another place too.
+
+    Runs of repeated windows that occur in no earlier place follow, with True. All windows of
+    ``copied`` texts count as repeated there.
+    """
     joined = np.frombuffer(b"\0".join([*texts, b""]), np.uint8)
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
     codes = joined.astype(np.int16) + 1
     codes[ends] = 0
     place = np.arange(len(codes))
     text = np.searchsorted(ends, place)
-    found = (matching_statistics(codes) >= MIN_BYTES) & (place + MIN_BYTES <= ends[text])
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], found, [False]]).astype(np.int8)))
-    first, last = edges[::2], edges[1::2] - 1
-    start = np.concatenate([[0], ends + 1])[text[first]]
-    return list(zip(text[first].tolist(), (first - start).tolist(), (last - start).tolist(), strict=True))
+    whole = place + MIN_BYTES <= ends[text]
+    longest, earliest = matching_statistics(codes)
+    found = (longest >= MIN_BYTES) & whole
+    rows = []
+    for mask, is_first in ((found, False), ((found | np.array(copied)[text]) & whole & earliest, True)):
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]]).astype(np.int8)))
+        first, last = edges[::2], edges[1::2] - 1
+        start = np.concatenate([[0], ends + 1])[text[first]]
+        rows += [(*run, is_first) for run in zip(text[first].tolist(), (first - start).tolist(), (last - start).tolist(), strict=True)]
+    return rows
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Indexes rows sorted by anchor, some anchors at a time."""
-    held: list[tuple[int, int, int, bytes]] = []
+    held: list[tuple[int, int, int, bool, bytes]] = []
     size = 0
 
     def matched() -> pa.RecordBatch:
-        runs = repeated_windows([text for *_, text in held])
-        rows = [(*held[i][:3], first, last) for i, first, last in runs]
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [*PIECE, "first", "last"])
+        runs = repeated_windows([text for *_, text in held], [copied for *_, copied, _ in held])
+        rows = [(*held[i][:3], *run) for i, *run in runs]
+        columns = list(zip(*rows, strict=True)) or [[]] * 6
+        kinds = [pa.int64()] * 5 + [pa.bool_()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], _FOUND)
 
     for batch in batches:
-        for row in zip(*[batch[c].to_pylist() for c in (*PIECE, "text")], strict=True):
+        for row in zip(*[batch[c].to_pylist() for c in (*PIECE, "copied", "text")], strict=True):
             if size >= _INDEX_BYTES and row[0] != held[-1][0]:
                 yield matched()
                 held, size = [], 0
@@ -190,17 +208,22 @@ def _match_by_window(pieces: DataFrame) -> DataFrame:
     Each window is a row and equal ones are counted, so that no task holds an anchor.
     """
     offsets = F.sequence(F.lit(0), F.octet_length("text") - MIN_BYTES)
-    windows = pieces.select(*PIECE, "text", F.explode(offsets).alias("first"))
+    windows = pieces.select(*PIECE, "place", "copied", "text", F.explode(offsets).alias("first"))
     window = F.col("text").substr(F.col("first") + 1, F.lit(MIN_BYTES))
-    windows = windows.select(*PIECE, F.col("first").cast("long"), F.sha2(window, 256).alias("window"))
-    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return windows.join(again, "window").select(*PIECE, "first", F.col("first").alias("last"))
+    windows = windows.select(*PIECE, "place", "copied", F.col("first").cast("long"), F.sha2(window, 256).alias("window"))
+    earliest = F.min(F.struct("place", "first", *PIECE)).alias("earliest")
+    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.max("copied").alias("copied"), earliest)
+    rows = lambda found, is_first: found.select(*_FOUND[:4], F.col("first").alias("last"), F.lit(is_first).alias("is_first"))
+    repeated = windows.drop("copied").join(again.where("n > 1").select("window"), "window")
+    return rows(repeated, False).union(rows(again.where("n > 1 or copied").select("earliest.*"), True))
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
+def repeated_ranges(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``ranges``: start and end, in bytes, of repeated strings.
 
-    ``docs`` has doc_id, text_hash and text (binary). Texts without any are left out.
+    ``docs`` has doc_id, text_hash and text (binary). Texts without any are left out. With
+    ``keep_first``, ``firsts`` has the ranges of strings that occur there first, by doc_id,
+    text_hash and start; else it is empty.
     """
     hashes = ", ".join(f"{name} long" for name in PIECE)
     pieces = docs.mapInArrow(_pieces, f"doc_id long, text_hash int, start long, windows long, {hashes}")
@@ -212,72 +235,107 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     place = F.min(F.struct("doc_id", "text_hash", "start", "windows")).alias("place")
     distinct = stored_table(mixed.groupBy(*PIECE).agg(place, F.count(F.lit(1)).alias("copies")))
     whole = distinct.where("copies > 1").select(
-        *PIECE, F.lit(0).cast("long").alias("first"), (F.col("place.windows") - 1).alias("last")
+        *PIECE, F.lit(0).cast("long").alias("first"), (F.col("place.windows") - 1).alias("last"), F.lit(False).alias("is_first")
     )
     crowded = distinct.groupBy("anchor").count().where(F.col("count") > MAX_PIECES).select("anchor")
     same = docs.doc_id.eqNullSafe(F.col("place.doc_id")) & (docs.text_hash == F.col("place.text_hash"))
     length = (F.col("place.windows") + (MIN_BYTES - 1)).cast("int")
     text = docs.text.substr((F.col("place.start") + 1).cast("int"), length)
-    read = docs.join(distinct, same).select(*PIECE, text.alias("text"))
+    read = docs.join(distinct, same).select(*PIECE, "place", (F.col("copies") > 1).alias("copied"), text.alias("text"))
     few, many = (read.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
-    indexed = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match, f"{hashes}, first long, last long")
-    found = mixed.join(whole.union(indexed).union(_match_by_window(many)), [*PIECE])
-    span = lambda first, last: F.struct(first.alias("start"), (last + MIN_BYTES).alias("end"))
+    # Only the first places need texts in their order.
+    order = ["anchor", "place"] if keep_first else ["anchor"]
+    few = few.select(*order, *PIECE[1:], "copied", "text").repartition("anchor").sortWithinPartitions(*order)
+    indexed = few.mapInArrow(_match, f"{hashes}, first long, last long, is_first boolean")
+    matches = indexed.union(_match_by_window(many))
+    if keep_first:
+        matches = stored_table(matches)
+    found = mixed.join(whole.union(matches.where("not is_first")), [*PIECE])
     start = F.col("start")
-    ranges = found.select("doc_id", "text_hash", span(start + F.col("first"), start + F.col("last")).alias("range")).union(
-        again.where("alike").select("doc_id", "text_hash", span(start, start + F.col("windows") - 1).alias("range"))
-    )
-    return ranges.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("range")).alias("ranges"))
 
+    def ranges(rows: DataFrame, first: Column, last: Column, is_first: bool = False) -> DataFrame:
+        span = F.struct(first.alias("start"), (last + MIN_BYTES).alias("end"))
+        return rows.select("doc_id", "text_hash", span.alias("range"), F.lit(is_first).alias("is_first"))
+
+    alike = again.where("alike")
+    rows = ranges(found, start + F.col("first"), start + F.col("last")).union(ranges(alike, start, start + F.col("windows") - 1))
+    if keep_first:
+        at = distinct.join(matches.where("is_first"), [*PIECE]).select("place.*", "first", "last")
+        once = alike.groupBy("anchor").agg(place).select("place.*")
+        rows = rows.union(ranges(at, start + F.col("first"), start + F.col("last"), True))
+        rows = rows.union(ranges(once, start, start + F.col("windows") - 1, True))
+    gathered = lambda wanted: F.sort_array(F.collect_set(F.when(wanted, F.col("range"))))
+    return rows.groupBy("doc_id", "text_hash").agg(
+        gathered(~F.col("is_first")).alias("ranges"), gathered(F.col("is_first")).alias("firsts")
+    )
 
-def cut_ranges(text: bytes, ranges: list[tuple[int, int]], whole_characters: bool = False) -> tuple[bytes, int]:
-    """The text without the given ranges, which are sorted, and how many runs they form.
 
-    With ``whole_characters``, a character that is cut in part goes as a whole.
-    """
+def _runs(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Sorted ranges, with those that meet made one."""
     runs: list[list[int]] = []
     for start, end in ranges:
         if runs and start <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], end)
         else:
             runs.append([start, end])
-    kept, at = [], 0
-    for start, end in runs:
-        while whole_characters and 0 < start < len(text) and text[start] & 0xC0 == 0x80:
-            start -= 1
-        while whole_characters and end < len(text) and text[end] & 0xC0 == 0x80:
-            end += 1
-        kept.append(text[at:start])
-        at = end
-    return b"".join([*kept, text[at:]]), len(runs)
+    return runs
+
 
+def cut_ranges(
+    text: bytes, ranges: Iterable[tuple[int, int]], firsts: Iterable[tuple[int, int]] = (), whole_characters: bool = False
+) -> tuple[bytes, int]:
+    """The text without the given ranges but for ``firsts`` in them, and how many runs are cut.
 
-def _cut_column(text: Column, ranges: Column, whole_characters: bool) -> Column:
-    """A struct of ``kept`` and ``n_spans``; both null where ``ranges`` is."""
+    Both are sorted. With ``whole_characters``, a character that would be cut in part stays.
+    """
+    stay, cuts, i = _runs(firsts), [], 0
+    for start, end in _runs(ranges):
+        while i < len(stay) and stay[i][0] < end:
+            cuts.append((start, stay[i][0]))
+            start = stay[i][1]
+            i += 1
+        cuts.append((start, end))
+    kept, at, n = [], 0, 0
+    for start, end in cuts:
+        while whole_characters and start < end and text[start] & 0xC0 == 0x80:
+            start += 1
+        while whole_characters and start < end < len(text) and text[end] & 0xC0 == 0x80:
+            end -= 1
+        if start < end:
+            kept.append(text[at:start])
+            at = end
+            n += 1
+    return b"".join([*kept, text[at:]]), n
+
+
+def _cut_column(text: Column, found: Column, whole_characters: bool) -> Column:
+    """A struct of ``kept`` and ``n_spans``; both null where ``found`` has no ranges."""
 
     @F.pandas_udf("kept binary, n_spans long")
-    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, *bounds: pd.Series) -> pd.DataFrame:
         rows = [
-            (None, None) if t is None else cut_ranges(t, list(zip(a, b, strict=True)), whole_characters)
-            for t, a, b in zip(texts, starts, ends, strict=True)
+            (None, None) if t is None else cut_ranges(t, zip(a, b, strict=True), zip(c, d, strict=True), whole_characters)
+            for t, a, b, c, d in zip(texts, *bounds, strict=True)
         ]
         return pd.DataFrame({"kept": [r[0] for r in rows], "n_spans": pd.array([r[1] for r in rows], "Int64")})
 
-    return cut(F.when(ranges.isNotNull(), text), ranges["start"], ranges["end"])
+    bounds = [found[name][end] for name in ("ranges", "firsts") for end in ("start", "end")]
+    return cut(F.when(found["ranges"].isNotNull(), text), *bounds)
 
 
-def _with_cut(docs: DataFrame, whole_characters: bool) -> DataFrame:
+def _with_cut(docs: DataFrame, keep_first: bool, whole_characters: bool) -> DataFrame:
     """``docs`` as the struct ``doc``, with its ``text`` in bytes and what :func:`_cut_column` gives."""
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(
         "doc_id", F.hash(text).alias("text_hash"), text.cast("binary").alias("text"), F.struct(*docs.drop("text").columns).alias("doc")
     )
-    ranges = repeated_ranges(keyed.select("doc_id", "text_hash", "text"))
+    ranges = repeated_ranges(keyed.select("doc_id", "text_hash", "text"), keep_first)
     # Whole texts move here, which costs least when they are compressed.
     moved = keyed.withColumn("text", packed(F.col("text")))
     same = moved.doc_id.eqNullSafe(ranges.doc_id) & (moved.text_hash == ranges.text_hash)
-    joined = moved.join(ranges, same, "left").select("doc", unpacked(F.col("text")).cast("binary").alias("text"), "ranges")
-    return joined.select("doc", "text", _cut_column(F.col("text"), F.col("ranges"), whole_characters).alias("cut"))
+    found = F.struct("ranges", "firsts").alias("found")
+    joined = moved.join(ranges, same, "left").select("doc", unpacked(F.col("text")).cast("binary").alias("text"), found)
+    return joined.select("doc", "text", _cut_column(F.col("text"), F.col("found"), whole_characters).alias("cut"))
 
 
 def measure_repeats(docs: DataFrame) -> DataFrame:
@@ -288,7 +346,7 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
     repeated rows repeat each other's text; other columns are ignored.
     """
     kept = F.coalesce("cut.kept", "text")
-    return _with_cut(docs.select("doc_id", "text"), False).select(
+    return _with_cut(docs.select("doc_id", "text"), False, False).select(
         "doc.doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         (F.octet_length("text") - F.octet_length(kept)).cast("long").alias("n_removed"),
@@ -297,13 +355,15 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep_first: bool = True) -> DataFrame:
     """``docs`` with repeated strings cut from ``text``, in whole characters.
 
-    Every row stays, with an empty text if all of it repeats. ``n_chars``, if there,
-    follows the new text; null texts become empty.
+    The first copy of each string stays whole, in the row with the smallest ``doc_id`` (null
+    before all others), unless ``keep_first`` is off. Rows that repeat both id and text are cut
+    alike. Every row stays, with an empty text if all of it goes. ``n_chars``, if there, follows
+    the new text; null texts become empty.
     """
-    cut = _with_cut(docs, True).withColumn("text", F.coalesce("cut.kept", "text").cast("string"))
+    cut = _with_cut(docs, keep_first, True).withColumn("text", F.coalesce("cut.kept", "text").cast("string"))
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return cut.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 

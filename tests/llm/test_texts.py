@@ -56,6 +56,39 @@ def test_repeats_match_a_count_of_all_strings(spark, monkeypatch):
     assert {r[0]: tuple(r[1:]) for r in repeats.measure_repeats(docs).collect()} == want
 
 
+def _without_later_copies(texts, size=repeats.MIN_BYTES):
+    """The bytes left when every string of ``size`` bytes stays where it occurs first."""
+    data = [t.encode() for t in texts]
+    count = Counter(t[i : i + size] for t in data for i in range(len(t) - size + 1))
+    seen, out = set(), []
+    for t in data:
+        later, first = np.zeros(len(t), bool), np.zeros(len(t), bool)
+        for i in range(len(t) - size + 1):
+            window = t[i : i + size]
+            if count[window] > 1:
+                (later if window in seen else first)[i : i + size] = True
+                seen.add(window)
+        out.append(bytes(np.frombuffer(t, np.uint8)[~later | first]))
+    return out
+
+
+def test_the_first_copy_of_a_repeated_string_stays(spark, monkeypatch):
+    texts = [t.replace("é", "e") for t in _repeat_texts()]
+    want = _without_later_copies(texts)
+    assert sum(map(len, want)) < sum(map(len, texts)) - 2000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert [t.encode() for _, t in sorted(repeats.remove_repeats(docs).collect())] == want
+    monkeypatch.setattr(repeats, "MAX_PIECES", 1)
+    assert [t.encode() for _, t in sorted(repeats.remove_repeats(docs).collect())] == want
+
+
+def test_characters_that_would_be_cut_in_part_stay():
+    text = "aéé".encode()
+    assert repeats.cut_ranges(text, [(0, 2)], whole_characters=True) == ("éé".encode(), 1)
+    assert repeats.cut_ranges(text, [(2, 5)], whole_characters=True) == ("aé".encode(), 1)
+    assert repeats.cut_ranges(text, [(0, 5)], [(1, 3)]) == ("é".encode(), 2)
+
+
 def test_pieces_equal_the_models_own_and_decode(spark):
     rng = random.Random(3)
     model = pieces.read_model()
