@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.frames import read_table, stored
 
 DAMPING = 0.75
-PASSES = 12
+TOLERANCE = 1e-4
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # (host, path, verdict): a rule holds for the host and its subdomains, below the path.
@@ -59,21 +59,27 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.select("source", target.alias("target")).where("source != '' and target not in (source, '')").distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, passes: int = PASSES, damping: float = DAMPING) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of each ``kind`` of trust: kind, host and score.
 
     ``links`` has kind, source and target; ``seeds`` kind and host, once each. A host's
-    score goes to its targets in equal parts; what has no target is lost.
+    score goes to its targets in equal parts; what has no target is lost. Scores spread
+    until a pass reaches no new host and changes none by more than ``tolerance``.
     """
     degrees = links.groupBy("kind", "source").agg(F.count(F.lit(1)).alias("degree"))
     links = stored(links.join(degrees, ["kind", "source"]))
     start = stored(seeds.select("kind", "host", F.lit(1 - damping).alias("score")))
-    scores = start
-    for _ in range(0 if links.isEmpty() else passes):
+    scores, settled = start, links.isEmpty()
+    while not settled:
         passed = links.join(scores, (links.kind == scores.kind) & (links.source == scores.host)).select(
             links.kind, F.col("target").alias("host"), (F.lit(damping) * F.col("score") / F.col("degree")).alias("score")
         )
-        scores = stored(start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+        known = scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        summed = start.union(passed).unionByName(known, allowMissingColumns=True).groupBy("kind", "host")
+        scores = stored(summed.agg(F.sum("score").alias("score"), F.sum("before").alias("before")))
+        moved = F.col("before").isNull() | (F.abs(F.col("score") - F.col("before")) > tolerance)
+        settled = scores.where(moved).isEmpty()
+        scores = scores.drop("before")
     return scores
 
 
