@@ -9,7 +9,7 @@ item's question and its answer must both stand there.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import batched, pairwise, repeat
 
 import numpy as np
@@ -41,22 +41,47 @@ def plain_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_PLAIN).split()
 
 
+def item_parts(words: list[bytes]) -> list[tuple[int, list[bytes]]]:
+    """Equal parts of at most :data:`PART_WORDS` words, each with its place in the item."""
+    n = -(-len(words) // PART_WORDS)
+    return [(at, words[at:end]) for at, end in pairwise(len(words) * i // n for i in range(n + 1))]
+
+
+class WordRarity:
+    """How many parts of all benchmark items hold each word, and how long parts are."""
+
+    def __init__(self, texts: Iterable[bytes]):
+        self.holding: Counter[bytes] = Counter()
+        self.n_parts = n_words = 0
+        for text in texts:
+            for _, words in item_parts(plain_words(text)):
+                self.holding.update(set(words))
+                self.n_parts += 1
+                n_words += len(words)
+        self.mean = n_words / max(1, self.n_parts)
+
+    def weight(self, word: bytes) -> float:
+        """BM25's inverse document frequency."""
+        n = self.holding[word]
+        return float(np.log(1 + (self.n_parts - n + 0.5) / (n + 0.5)))
+
+
 class ItemIndex:
     """BM25 impacts of benchmark items, as shares of the score that counts as a hit.
 
     An item longer than half a passage is searched for in equal parts of at most that
-    length. A part only points to where the whole item may stand.
+    length. A part only points to where the whole item may stand. ``rarity`` comes from all
+    items, so that an item's score doesn't depend on those it shares an index with.
     """
 
-    def __init__(self, items: list[tuple[int, bytes]]):
+    def __init__(self, items: list[tuple[int, bytes]], rarity: WordRarity | None = None):
+        rarity = rarity or WordRarity(text for _, text in items)
         self.items, self.parts = [], []
         for place, (item, text) in enumerate(items):
             words = plain_words(text)
             answer = len(words) - int(np.ceil(len(words) * ANSWER_SHARE))
             self.items.append((item, words[:answer], words[answer:]))
-            n = -(-len(words) // PART_WORDS)
-            cuts = [len(words) * i // n for i in range(n + 1)]
-            self.parts += [(place, at, words[at:end]) for at, end in pairwise(cuts)]
+            self.parts += [(place, at, part) for at, part in item_parts(words)]
         found = Counter(w for *_, words in self.parts for w in set(words))
         # Parts with the same commonest word, and so the same language, share blocks.
         self.parts.sort(key=lambda part: max((found[w], w) for w in part[2]))
@@ -65,15 +90,13 @@ class ItemIndex:
             self.parts_of[place].append(i)
         counts = [Counter(words) for *_, words in self.parts]
         self.terms = {w: i for i, w in enumerate(found, 1)}
-        mean = sum(sum(c.values()) for c in counts) / max(1, len(counts))
         width = -(-len(counts) // _BLOCK) * _BLOCK
         self.impacts = np.zeros((len(found) + 1, width), np.float32)
         self.own = np.zeros(width)
         for i, c in enumerate(counts):
-            norm = _K1 * (1 - _B + _B * sum(c.values()) / mean)
+            norm = _K1 * (1 - _B + _B * sum(c.values()) / rarity.mean)
             for w, n in c.items():
-                rarity = np.log(1 + (len(counts) - found[w] + 0.5) / (found[w] + 0.5))
-                self.impacts[self.terms[w], i] = rarity * n * (_K1 + 1) / (n + norm)
+                self.impacts[self.terms[w], i] = rarity.weight(w) * n * (_K1 + 1) / (n + norm)
             self.own[i] = self.impacts[:, i].sum()
             self.impacts[:, i] /= MIN_SCORE_SHARE * self.impacts[:, i].sum()
         self.impacts = self.impacts.reshape(len(found) + 1, -1, _BLOCK)
@@ -156,11 +179,13 @@ def leaked_items(text: Column, benchmark: DataFrame) -> Column:
 
     ``benchmark`` has item_id and text. It is the given set of queries and goes through
     the driver in blocks of :data:`ITEMS_PER_INDEX` items, each with an index of its
-    own. Items without words, and null ids, are left out.
+    own; how rare words are is counted over all items first. Items without words, and
+    null ids, are left out.
     """
     items = benchmark.select("item_id", F.col("text").cast("binary")).dropna().distinct().orderBy("item_id", "text")
+    rarity = WordRarity(bytes(r[1]) for r in items.toLocalIterator())
     rows = ((r[0], bytes(r[1])) for r in items.toLocalIterator() if plain_words(bytes(r[1])))
-    found = [_leak_column(text, ItemIndex(list(block))) for block in batched(rows, ITEMS_PER_INDEX)]
+    found = [_leak_column(text, ItemIndex(list(block), rarity)) for block in batched(rows, ITEMS_PER_INDEX)]
     return F.concat(F.array().cast(_LEAK), *found)
 
 

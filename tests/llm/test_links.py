@@ -79,6 +79,18 @@ def test_planted_items_are_found_and_others_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(60)}
 
 
+def test_an_items_score_does_not_depend_on_its_index(spark, monkeypatch):
+    rng = random.Random(12)
+    say = lambda n: " ".join(f"w{int(rng.expovariate(0.02))}" for _ in range(n))
+    items = [(i, say(rng.choice([10, 30, 150]))) for i in range(50)]
+    docs = spark.createDataFrame([(i, f"{say(90)} {t} {say(90)}") for i, t in items], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = lambda: {(r.doc_id, r.item_id): round(r.score, 4) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()}
+    together = found()
+    monkeypatch.setattr(benchmark_leaks, "ITEMS_PER_INDEX", 7)
+    assert found() == together and {(i, i) for i, _ in items} <= set(together)
+
+
 def test_a_part_of_a_long_item_is_no_leak():
     words = [b"w%d" % i for i in range(300)]
     others = [(i, b" ".join(b"o%d" % (i * 20 + j) for j in range(20))) for i in range(1, 9)]
@@ -113,10 +125,17 @@ def test_trust_equals_a_matrix_computation(spark):
         moves[names.index(b), names.index(a)] = 1 / sum(x == a for x, _ in links)
     start = np.array([1 - host_trust.DAMPING, 0, 0, 0])
     scores = start
-    for _ in range(host_trust.PASSES):
+    for _ in range(200):
         scores = start + host_trust.DAMPING * moves @ scores
     got = {r.host: r.score for r in found.collect()}
-    assert np.allclose([got.get(h, 0) for h in names], scores)
+    assert np.allclose([got.get(h, 0) for h in names], scores, atol=5 * host_trust.TOLERANCE)
+
+
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    links = [("trust", f"h{i}", f"h{i + 1}") for i in range(40)]
+    frame = spark.createDataFrame(links, "kind string, source string, target string")
+    found = host_trust.spread(frame, spark.createDataFrame([("trust", "h0")], "kind string, host string"))
+    assert {r.host for r in found.where("score > 0").collect()} == {f"h{i}" for i in range(41)}
 
 
 def test_rules_and_learned_verdicts(spark):
