@@ -29,7 +29,7 @@ PIECE = ("anchor", "covered", "covered_too")
 # Repeated windows of a piece, and whether they occur there first.
 _FOUND = [*PIECE, "first", "last", "is_first"]
 _INDEX_BYTES = 1 << 20
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _SYMBOLS, _MORE_SYMBOLS = np.random.default_rng(7).integers(0, 1 << 63, (2, 256)).astype(np.uint64)
 _LOW = np.uint64((1 << 24) - 1)
