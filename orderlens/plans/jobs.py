@@ -106,12 +106,19 @@ def live_kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live_feed.live_kpi_summary(spark, _live_store(spark, tables_dir))
 
 
+def live_winbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up on ``line_events`` and return the orders that brought lapsed customers back."""
+    store = _live_store(spark, tables_dir)
+    return live_feed.live_winbacks(spark, store, read_order_lines(spark, tables_dir))
+
+
 __all__ = [
     "export_validation_summary",
     "ingest_line_events",
     "live_churn_status",
     "live_kpi_summary",
     "live_monthly_activity",
+    "live_winbacks",
     "load_order_exports",
     "load_order_lines_incremental",
     "publish_dashboard_views",

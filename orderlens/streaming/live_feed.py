@@ -25,7 +25,7 @@ refreshing a dashboard does not rescan the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -272,6 +272,37 @@ def live_kpi_summary(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def live_winbacks(spark: SparkSession, store: str, history: DataFrame, away_days: int = 90) -> DataFrame:
+    """Live orders with which customers come back after more than ``away_days`` days.
+
+    An order is all ingested lines of a customer and invoice number that sell something. The
+    time away runs from the customer's latest earlier day with any line, returns included, in
+    the feed or in ``history`` (order lines). ``state_before`` is the churn state at that
+    moment. Lines without a customer or date don't count; a customer without an earlier day
+    has no row. Late events and copies change nothing but what they tell: the result follows
+    from the ingested lines alone, in whatever order they came.
+
+    Lines become (customer, day) rows before the window, so even the largest buyer has no
+    more rows there than days of trade.
+    """
+    known = F.col(CUSTOMER_ID).isNotNull() & F.col(INVOICE_DATE).isNotNull()
+    live = read_batches(spark, _tables(store)["lines"], STORED_LINE_SCHEMA).where(known)
+    day = F.to_date(INVOICE_DATE).alias("day")
+    days = live.select(CUSTOMER_ID, day).union(history.where(known).select(CUSTOMER_ID, day)).distinct()
+    before = F.lag("day").over(Window.partitionBy(CUSTOMER_ID).orderBy("day"))
+    away = days.withColumn("days_away", F.datediff("day", before)).where(F.col("days_away") > away_days)
+    orders = live.where(F.col(QUANTITY) > 0).groupBy(CUSTOMER_ID, INVOICE_NO).agg(
+        F.min(INVOICE_DATE).alias("ordered_at"), as_money(F.sum(TOTAL_AMOUNT)).alias("order_value")
+    )
+    return (
+        orders.withColumn("day", F.to_date("ordered_at"))
+        .join(away, [CUSTOMER_ID, "day"])
+        .select(
+            CUSTOMER_ID, INVOICE_NO, "ordered_at", "order_value", "days_away", churn_flag(F.col("days_away")).alias("state_before")
+        )
+    )
+
+
 # Reference queries: the live views restated over the whole feed at once.
 _DEDUPED_SQL = """
 WITH e AS (
@@ -310,3 +341,15 @@ SELECT CAST(c AS BIGINT) AS total_customers, CAST(o AS BIGINT) AS total_orders,
        {round_div('r', 'o')} AS avg_order_value, {round_div('r', 'c')} AS avg_revenue_per_customer
 FROM t
 """
+
+LIVE_WINBACKS_SQL = _DEDUPED_SQL + """,
+k AS (SELECT * FROM e WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+seen AS (SELECT customer_id, CAST(invoice_date AS DATE) AS d FROM k UNION
+         SELECT customer_id, CAST(invoice_date AS DATE) FROM order_lines WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+o AS (SELECT customer_id, invoice_no, min(invoice_date) AS ordered_at, CAST(sum(total_amount) AS DECIMAL(38,2)) AS order_value
+      FROM k WHERE quantity > 0 GROUP BY 1, 2),
+b AS (SELECT o.customer_id, o.invoice_no, o.ordered_at, o.order_value,
+             CAST(date_diff('day', max(seen.d), CAST(o.ordered_at AS DATE)) AS INTEGER) AS days_away
+      FROM o JOIN seen ON seen.customer_id = o.customer_id AND seen.d < CAST(o.ordered_at AS DATE) GROUP BY 1, 2, 3, 4)
+SELECT *, CASE WHEN days_away <= 180 THEN 'At-risk' ELSE 'Churned' END AS state_before FROM b WHERE days_away > 90
+"""

@@ -39,6 +39,31 @@ def _event(eid, arrival, event_time="2024-10-01 10:00:00", customer=1, qty=1):
     )
 
 
+def test_winbacks_survive_a_stop_and_late_lines(spark, workdir):
+    # Made-up feed: customer 1 comes back after 100 days, customer 2 after 200; 3 was never seen before.
+    source, store = f"{workdir}/feed", f"{workdir}/live"
+    known = [(1, "2024-06-23 09:00:00"), (2, "2024-03-15 09:00:00"), (2, "2024-03-15 09:00:00"), (None, "2024-09-30 09:00:00")]
+    rows = [(c, dt.datetime.fromisoformat(t)) for c, t in known]
+    history = spark.createDataFrame(rows, "customer_id long, invoice_date timestamp_ntz")
+    found = lambda: {
+        r.invoice_no: (r.customer_id, r.order_value, r.days_away, r.state_before)
+        for r in live_feed.live_winbacks(spark, store, history).collect()
+    }
+    first = [_event(i, "2024-10-01 10:01:00", customer=i) for i in (1, 2, 3)]
+    spark.createDataFrame(first, LINE_EVENT_SCHEMA).coalesce(1).write.parquet(f"{source}/part=1")
+    live_feed.ingest_line_events(spark, source, store)
+    want = {"INV1": (1, Decimal("2.50"), 100, "At-risk"), "INV2": (2, Decimal("2.50"), 200, "Churned")}
+    assert found() == want
+    # A copy changes nothing; a return that arrives late shows that customer 1 was not away.
+    second = [
+        _event(2, "2024-10-02 10:01:00", customer=2),
+        _event(9, "2024-10-02 10:02:00", event_time="2024-09-20 08:00:00", customer=1, qty=-1),
+    ]
+    spark.createDataFrame(second, LINE_EVENT_SCHEMA).coalesce(1).write.parquet(f"{source}/part=2")
+    live_feed.ingest_line_events(spark, source, store)
+    assert found() == {"INV2": want["INV2"]}
+
+
 def test_redeliveries_keep_the_earliest_arrival(spark, workdir):
     # Made-up feed: event 1 is redelivered in the next file, event 2 twice in
     # one file, event 3 arrives ten days late, event 4 is a guest line.
@@ -109,6 +134,7 @@ def test_feed_split_in_files_matches_reference(spark, data_root, workdir):
         (live_feed.live_monthly_activity(spark, store), live_feed.LIVE_MONTHLY_ACTIVITY_SQL),
         (live_feed.live_churn_status(spark, store), live_feed.LIVE_CHURN_STATUS_SQL),
         (live_feed.live_kpi_summary(spark, store), live_feed.LIVE_KPI_SUMMARY_SQL),
+        (live_feed.live_winbacks(spark, store, read_order_lines(spark, tables)), live_feed.LIVE_WINBACKS_SQL),
     ]
     for df, sql in checks:
         got, want = spark_rows(df), duck_rows(con, sql)
