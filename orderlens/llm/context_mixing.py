@@ -3,7 +3,7 @@
 Counts of what followed each context of one to four bytes are gathered from the training
 texts into a table that grows with them, and joined to the strings to be scored. Each
 context length predicts the next bit; a gated set of weights mixes the predictions in the logistic domain, and a last table refines the result.
-Weights and refinement are learned online, from bits in random order, each predicted from
+Weights and refinement are fitted to every bit of the training texts, each predicted from
 counts without itself. They stay fixed while scoring, so that a text's score depends on
 nothing but the text and the training texts.
 
@@ -12,7 +12,7 @@ For comparison, texts also get a unigram score from the word counts of the same
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.frames import read_table, stored
 
 ORDERS = (1, 2, 3, 4)
-TUNING_BYTES = 200_000
+MAX_PASSES = 12
+TOLERANCE = 1e-4
 FREQUENT_WORDS = 200_000
 _GAP = bytes(len(ORDERS))
 _CHUNK = 1 << 21
@@ -195,26 +196,39 @@ class MixingModel:
         """
         if bit is not None:
             total, ones = np.maximum(total - 1, 0), np.maximum(ones - bit[:, None], 0)
-        known = np.searchsorted([0.5, 2.5, 10.5], total)
+        known = sum((total[:, -2:] > least).astype(np.int64) for least in (0.5, 2.5, 10.5))
         x = np.log((ones + 0.05) / (np.maximum(total - ones, 0) + 0.05))
-        return np.hstack([x, np.ones((len(x), 1))]), known[:, -1] * 4 + known[:, -2]
+        return np.hstack([x, np.ones((len(x), 1))]), known[:, 1] * 4 + known[:, 0]
 
     def _buckets(self, x: np.ndarray) -> np.ndarray:
         return np.rint((np.clip(x, -8, 8) + 8) * (_STEPS - 1) / 16).astype(np.int64)
 
-    def learn(self, grams: np.ndarray, paths: np.ndarray) -> None:
-        """One pass of online learning over grams in the given order."""
-        for at in range(0, len(grams), _BATCH):
-            rate = 0.02 / (1 + at / len(grams) * 9)
-            for node, total, ones, bit in _bit_counts(grams[at : at + _BATCH], paths[at : at + _BATCH]):
-                x, gate = self.inputs(total, ones, bit)
-                mixed = (self.weights[gate] * x).sum(axis=1)
-                step = (bit - _squash(mixed))[:, None] * x
-                share = np.maximum(np.bincount(gate, minlength=len(self.weights)), 20)[gate]
-                np.add.at(self.weights, gate, step * (rate * 5 / share)[:, None])
-                bucket = self._buckets(mixed)
-                np.add.at(self.refined, (node, bucket), 0.02 * (bit - self.refined[node, bucket]))
-                np.clip(self.refined, 1e-5, 1 - 1e-5, out=self.refined)
+    def weight_sums(self, grams: np.ndarray, paths: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """What a Newton step needs of grams that occur ``times`` often: by gate, the loss, its slope and its curvature."""
+        gates, size = self.weights.shape
+        sums, curvature = np.zeros((gates, 1 + size + size * size)), np.zeros((gates, size, size))
+        for _, total, ones, bit in _bit_counts(grams, paths):
+            x, gate = self.inputs(total, ones, bit)
+            p = _squash((self.weights[gate] * x).sum(axis=1))
+            slope = times * (p - bit)
+            curve = times * p * (1 - p)
+            sums[:, 0] -= np.bincount(gate, times * np.log(np.where(bit == 1, p, 1 - p)), gates)
+            for i in range(size):
+                sums[:, 1 + i] += np.bincount(gate, slope * x[:, i], gates)
+                part = curve * x[:, i]
+                for j in range(i, size):
+                    curvature[:, i, j] += np.bincount(gate, part * x[:, j], gates)
+        sums[:, 1 + size :] = (curvature + np.triu(curvature, 1).transpose(0, 2, 1)).reshape(gates, -1)
+        return sums
+
+    def refinement_sums(self, grams: np.ndarray, paths: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """By bits so far and probability: how many bits there were, and how many ones."""
+        sums = np.zeros((2, self.refined.size))
+        for node, total, ones, bit in _bit_counts(grams, paths):
+            x, gate = self.inputs(total, ones, bit)
+            cell = node * _STEPS + self._buckets((self.weights[gate] * x).sum(axis=1))
+            sums += [np.bincount(cell, times * by, self.refined.size) for by in (1, bit)]
+        return sums
 
     def bits(self, grams: np.ndarray, paths: np.ndarray) -> np.ndarray:
         """The cost in bits of the last byte of each gram."""
@@ -227,21 +241,58 @@ class MixingModel:
         return cost
 
 
+def _summed(table: DataFrame, sums: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``sums`` of all training grams, added up within each task and then over the tasks."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            total = total + sums(batch["key"].to_numpy().view(np.uint64), _paths(batch["paths"]), batch["n"].to_numpy())
+        if np.ndim(total):
+            flat = total.ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], ["at", "value"])
+
+    parts = table.where("n > 0").select("key", "n", "paths").mapInArrow(add, "at long, value double")
+    added = parts.groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    found = np.zeros(added.num_rows)
+    found[added["at"].to_numpy()] = added["value"].to_numpy()
+    return found
+
+
 def train_mixing(table: DataFrame) -> MixingModel:
-    """The weights for a table of :func:`context_counts`.
+    """The weights for a table of :func:`context_counts`, fitted to all its occurrences.
 
-    About :data:`TUNING_BYTES` occurrences, drawn by hash, tune them.
+    Each gate's weights are a logistic regression of their own, solved by Newton's method;
+    a step that doesn't help is halved. Every pass reads the whole table, until the loss
+    falls by less than :data:`TOLERANCE` of itself. The starting values count as one or a few
+    occurrences, which settles gates and cells that the texts hardly use.
     """
-    every = table.agg(F.sum("n")).first()[0] or 1
-    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / float(1 << 20)
-    times = F.floor(F.col("n") * (TUNING_BYTES / every) + draw).cast("long")
-    drawn = table.select("key", F.least(times, F.col("n")).alias("times"), "paths").where("times > 0").orderBy("key").toArrow()
-    order = np.random.default_rng(0).permutation(np.repeat(np.arange(len(drawn)), drawn["times"].to_numpy()))
-    weights = np.tile(np.array([0.1, 0.2, 0.3, 0.4, 0.0]), (16, 1))
-    refined = np.tile(_squash(np.linspace(-8, 8, _STEPS)), (256, 1))
-    model = MixingModel(weights, refined)
-    model.learn(drawn["key"].to_numpy().view(np.uint64)[order], _paths(drawn["paths"])[order])
-    return model
+    start = np.tile(np.array([0.1, 0.2, 0.3, 0.4, 0.0]), (16, 1))
+    model = MixingModel(start, np.tile(_squash(np.linspace(-8, 8, _STEPS)), (256, 1)))
+    gates, size = start.shape
+    best, least, step = start, np.full(gates, np.inf), np.zeros_like(start)
+    for _ in range(MAX_PASSES):
+        sums = _summed(table, model.weight_sums)
+        if not len(sums):
+            return model
+        sums = sums.reshape(gates, -1)
+        away = model.weights - start
+        loss = sums[:, 0] + (away**2).sum(axis=1) / 2
+        slope = sums[:, 1 : size + 1] + away
+        curvature = sums[:, size + 1 :].reshape(gates, size, size) + np.eye(size)
+        newton = -np.linalg.solve(curvature, slope[:, :, None])[:, :, 0]
+        better = loss <= least
+        gained = np.where(better, least - loss, 0).sum()
+        best = np.where(better[:, None], model.weights, best)
+        least = np.minimum(loss, least)
+        step = np.where(better[:, None], newton, step / 2)
+        if better.all() and gained <= TOLERANCE * least.sum():
+            break
+        model = MixingModel(best + step, model.refined)
+    model = MixingModel(best, model.refined)
+    seen, ones = _summed(table, model.refinement_sums).reshape(2, *model.refined.shape)
+    refined = (ones + 20 * model.refined) / (seen + 20)
+    return MixingModel(best, np.clip(refined, 1e-5, 1 - 1e-5))
 
 
 def gram_costs(table: DataFrame, model: MixingModel) -> DataFrame:

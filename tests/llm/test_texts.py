@@ -173,6 +173,22 @@ def test_next_bytes_share_a_probability_of_one():
     assert math.isclose((2.0 ** -model.bits(grams, np.stack(paths, axis=1))).sum(), 1, rel_tol=1e-9)
 
 
+def test_mixing_weights_follow_from_every_gram(spark):
+    """Made-up grams: the best weights differ if any part of them is left out."""
+    rng = random.Random(8)
+    grams = {int.from_bytes(bytes(rng.choice(b"abcdefgh") for _ in range(5))): rng.randint(1, 90) for _ in range(9_000)}
+    table = context_mixing.context_counts(spark.createDataFrame(list(grams.items()), "key long, n long")).checkpoint()
+    model = context_mixing.train_mixing(table)
+    rows = table.toArrow()
+    key, paths = rows["key"].to_numpy().view(np.uint64), context_mixing._paths(rows["paths"])
+    sums = model.weight_sums(key, paths, rows["n"].to_numpy())
+    assert rows["n"].to_numpy().sum() > 300_000
+    slope = sums[:, 1:6] + model.weights - [0.1, 0.2, 0.3, 0.4, 0]
+    curvature = sums[:, 6:].reshape(-1, 5, 5) + np.eye(5)
+    left = (slope * np.linalg.solve(curvature, slope[:, :, None])[:, :, 0]).sum() / 2
+    assert left <= 1e-4 * sums[:, 0].sum()
+
+
 def test_contexts_keep_their_own_counts(spark):
     rng = random.Random(4)
     grams = {rng.getrandbits(40) & 0x0303FF03FF: rng.randint(0, 5) for _ in range(20_000)}
