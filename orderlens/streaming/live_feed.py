@@ -52,6 +52,7 @@ from orderlens.schema import (
 )
 from orderlens.streaming.file_feed import FILE_COLUMNS, FILE_SCHEMA, new_files, rewritten_files
 
+EVENTS_PER_FILE = 500_000
 LIVE_LINE_COLUMNS = (
     "event_id",
     "arrival_time",
@@ -108,17 +109,22 @@ def process_batch(batch: DataFrame, batch_id: int | str, store: str) -> None:
     tables = _tables(store)
     earlier_rows = lambda name, schema: read_batches(spark, tables[name], schema).where(F.col(BATCH) < bid)
 
-    content = [c for c in LINE_EVENT_SCHEMA.fieldNames() if c != "event_id"]
-    earliest = batch.groupBy("event_id").agg(
-        F.min_by(F.struct(*content), "arrival_time").alias("_e")
-    ).select("event_id", "_e.*", F.to_date("_e.event_time").alias("event_date"))
-
-    dates = [r[0] for r in earliest.select("event_date").distinct().collect()]
+    events = batch.withColumn("event_date", F.to_date("event_time"))
+    dates = {r["event_date"]: r["count"] for r in events.groupBy("event_date").count().collect()}
     seen = earlier_rows("lines", STORED_LINE_SCHEMA)
     seen = seen.filter(F.col("event_date").isin([d for d in dates if d]) | F.col("event_date").isNull())
-    seen = seen.select("event_id", F.col("arrival_time").alias("_seen"), F.lit(True).alias("_known"))
-    matched = earliest.join(seen, "event_id", "left")
-    fresh = matched.filter("_known IS NULL").select(
+
+    # All deliveries of an event have its date, so one shuffle by date finds the copies and
+    # lays out the files. Large dates are dealt over several tasks by event.
+    content = F.struct(*[c for c in LINE_EVENT_SCHEMA.fieldNames() if c != "event_id"])
+    new = events.select("event_id", "event_date", "arrival_time", content.alias("_e"), F.lit(False).alias("_known"))
+    known = seen.select("event_id", "event_date", F.lit(None), F.lit(None), F.lit(True))
+    part = F.pmod(F.xxhash64("event_id"), F.lit(max(dates.values(), default=0) // EVENTS_PER_FILE + 1))
+    deliveries = new.union(known).withColumn("_part", part).repartition("event_date", "_part")
+    events_once = deliveries.groupBy("event_date", "_part", "event_id").agg(
+        F.min_by("_e", "arrival_time").alias("_e"), F.max("_known").alias("_known")
+    )
+    fresh = events_once.filter(~F.col("_known")).select("event_id", "_e.*", "event_date").select(
         "event_id",
         "arrival_time",
         INVOICE_NO,
@@ -132,9 +138,11 @@ def process_batch(batch: DataFrame, batch_id: int | str, store: str) -> None:
         line_amount().cast(LINE_AMOUNT_TYPE).alias(TOTAL_AMOUNT),
         "event_date",
     )
-    earlier = matched.filter("arrival_time < _seen").select(*ARRIVAL_SCHEMA.names)
-    save_batch(earlier, tables["arrivals"], bid)
-    save_batch(fresh.hint("rebalance", "event_date"), tables["lines"], bid, partition_by=["event_date"])
+    if not seen.isEmpty():
+        first = batch.groupBy("event_id").agg(F.min("arrival_time").alias("arrival_time"))
+        earlier = first.join(seen.select("event_id", F.col("arrival_time").alias("_seen")), "event_id")
+        save_batch(earlier.filter("arrival_time < _seen").select(*ARRIVAL_SCHEMA.names), tables["arrivals"], bid)
+    save_batch(fresh, tables["lines"], bid, partition_by=["event_date"])
     lines = read_batches(spark, tables["lines"], STORED_LINE_SCHEMA).where(F.col(BATCH) == bid)
 
     pairs = (
