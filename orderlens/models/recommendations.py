@@ -31,6 +31,16 @@ PRODUCTS_PER_PASS = 20_000
 _BATCH_SCORES = 8_000_000
 
 
+def highest(scores: np.ndarray, n: int) -> np.ndarray:
+    """The places of the ``n`` highest scores of each row, best first and ties by place."""
+    n = min(n, scores.shape[1])
+    least = np.partition(scores, -n, axis=1)[:, -n]
+    row, place = np.nonzero(scores >= least[:, None])
+    order = np.lexsort((place, -scores[row, place], row))
+    row, place = row[order], place[order]
+    return place[np.arange(len(row)) - np.searchsorted(row, row) < n].reshape(len(scores), n)
+
+
 def purchases(lines: DataFrame) -> DataFrame:
     """Which customer bought which product, each pair once."""
     bought = lines.where(F.col(CUSTOMER_ID).isNotNull() & (F.col(QUANTITY) > 0))
@@ -91,7 +101,7 @@ def best_products(
                     for mix, (a, b) in enumerate(mixes):
                         scores = a * own + b * share
                         scores[row[here], at[here]] = -np.inf
-                        best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+                        best = highest(scores, n)
                         found = np.take_along_axis(scores, best, 1)
                         customer, place = np.nonzero(found > -np.inf)
                         yield pa.record_batch(
