@@ -70,10 +70,12 @@ def duplicate_line_report(lines: DataFrame) -> DataFrame:
     """Lines that occur at least twice, ignoring the load time.
 
     Rows are the same line when equal in every other column, NULL matching
-    NULL. ``copies`` counts the rows, ``loads`` the distinct load times.
+    NULL. ``copies`` counts the rows, ``loads`` the distinct load times. Lines are brought
+    together once, for both counts.
     """
     return (
-        lines.groupBy(*_LINE_KEY)
+        lines.repartition(*_LINE_KEY)
+        .groupBy(*_LINE_KEY)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct(INGESTED_AT).cast("bigint").alias("loads"),

@@ -38,3 +38,8 @@ def test_a_batch_of_events_is_read_whole_once(spark, workdir):
     assert (lines.count(), lines.select("event_id").distinct().count()) == (100, 100)
     assert {r[0] for r in lines.select("arrival_time").distinct().collect()} == {dt.datetime(2024, 6, 1)}
     assert live_churn_status(spark, workdir).count() == 9
+
+
+def test_repeated_lines_are_brought_together_once(spark):
+    lines = spark.createDataFrame([], ORDER_LINE_SCHEMA)
+    assert _plan(duplicate_line_report(lines)).count("Exchange hashpartitioning") == 1
