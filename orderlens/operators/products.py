@@ -60,13 +60,21 @@ ORDER BY buyers DESC, description NULLS FIRST LIMIT 10
 
 
 def repeat_driver_products(lines: DataFrame, min_customers: int = 20, n: int = 10) -> DataFrame:
-    """Products whose buyers place the most distinct orders per buyer."""
-    per_product = lines.groupBy(DESCRIPTION).agg(
-        F.count_distinct(CUSTOMER_ID).cast("bigint").alias("unique_customers"),
-        F.count_distinct(INVOICE_NO).cast("bigint").alias("times_ordered"),
-    )
+    """Products whose buyers place the most distinct orders per buyer.
+
+    Lines are brought together by customer and by invoice before pairs with a product are
+    told apart, so no task has to remember the pairs of all the files it reads.
+    """
+
+    def distinct_per_product(column: str, name: str) -> DataFrame:
+        pairs = lines.where(F.col(column).isNotNull()).select(DESCRIPTION, column).repartition(column).distinct()
+        return pairs.groupBy(DESCRIPTION).agg(F.count(F.lit(1)).alias(name))
+
+    buyers = distinct_per_product(CUSTOMER_ID, "unique_customers").filter(F.col("unique_customers") >= min_customers)
+    orders = distinct_per_product(INVOICE_NO, "times_ordered").withColumnRenamed(DESCRIPTION, "_ordered")
     return (
-        per_product.filter(F.col("unique_customers") >= min_customers)
+        buyers.join(orders, F.col(DESCRIPTION).eqNullSafe(F.col("_ordered")), "left")
+        .select(DESCRIPTION, "unique_customers", F.coalesce("times_ordered", F.lit(0)).alias("times_ordered"))
         .withColumn("orders_per_customer", ratio_double("times_ordered", "unique_customers"))
         .orderBy(F.col("orders_per_customer").desc(), F.col(DESCRIPTION).asc_nulls_first())
         .limit(n)

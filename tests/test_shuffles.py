@@ -43,3 +43,8 @@ def test_a_batch_of_events_is_read_whole_once(spark, workdir):
 def test_repeated_lines_are_brought_together_once(spark):
     lines = spark.createDataFrame([], ORDER_LINE_SCHEMA)
     assert _plan(duplicate_line_report(lines)).count("Exchange hashpartitioning") == 1
+
+
+def test_products_are_paired_with_buyers_after_the_shuffle(spark):
+    lines = spark.createDataFrame([], ORDER_LINE_SCHEMA)
+    assert "Expand" not in _plan(repeat_driver_products(lines))
