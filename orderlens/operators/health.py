@@ -40,7 +40,8 @@ def customer_health_report(lines: DataFrame, method: str = "range") -> DataFrame
     )
     segments = rfm_segments(lines, method=method).select(CUSTOMER_ID, "segment")
     rhythm = avg_days_between_orders(lines).select(CUSTOMER_ID, "avg_days_btw_orders")
-    firsts = first_orders(lines).select(CUSTOMER_ID, "first_order_value")
+    # A first order without an invoice number has no value of its own.
+    firsts = first_orders(lines).filter(F.col("first_invoice").isNotNull()).select(CUSTOMER_ID, "first_order_value")
     return (
         base.join(segments, CUSTOMER_ID, "left")
         .join(rhythm, CUSTOMER_ID, "left")
