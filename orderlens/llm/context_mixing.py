@@ -18,6 +18,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,22 +243,28 @@ class MixingModel:
         return cost
 
 
-def _summed(table: DataFrame, sums: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """``sums`` of all training grams, added up within each task and then over the tasks."""
+Sums = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def task_sums(table: DataFrame, sums: Sums) -> DataFrame:
+    """``sums`` of the training grams of each task, as one row ``part``, however many sums there are."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
             total = total + sums(batch["key"].to_numpy().view(np.uint64), _paths(batch["paths"]), batch["n"].to_numpy())
         if np.ndim(total):
-            flat = total.ravel()
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], ["at", "value"])
-
-    parts = table.where("n > 0").select("key", "n", "paths").mapInArrow(add, "at long, value double")
-    added = parts.groupBy("at").agg(F.sum("value").alias("value")).toArrow()
-    found = np.zeros(added.num_rows)
-    found[added["at"].to_numpy()] = added["value"].to_numpy()
-    return found
+            yield pa.RecordBatch.from_pydict({"part": pa.array([total.ravel()])})
+
+    return table.where("n > 0").select("key", "n", "paths").mapInArrow(add, "part array<double>")
+
+
+def _summed(table: DataFrame, sums: Sums) -> np.ndarray:
+    """``sums`` of all training grams; empty if there are none."""
+    parts = task_sums(table, sums).select(array_to_vector("part").alias("part"))
+    # Grouped by a constant, no rows give no sum.
+    added = parts.groupBy(F.lit(0).alias("all")).agg(Summarizer.sum(F.col("part")).alias("sums")).first()
+    return added["sums"].toArray() if added else np.zeros(0)
 
 
 def train_mixing(table: DataFrame) -> MixingModel:

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from orderlens.llm import context_mixing, licenses, pieces, repeats
@@ -189,6 +190,15 @@ def test_mixing_weights_follow_from_every_gram(spark):
     assert left <= 1e-4 * sums[:, 0].sum()
 
 
+def test_each_task_adds_up_to_one_row(spark):
+    grams = spark.range(0, 4000, 1, 20).selectExpr("id * 977 key", "id % 3 n")
+    table = grams.withColumn("paths", F.array_repeat(F.lit(1.0), 9 * len(context_mixing.ORDERS)))
+    sums = lambda keys, paths, times: np.array([times.sum(), (times * paths[:, 0, 0]).sum(), len(keys)] * 50)
+    assert context_mixing.task_sums(table, sums).count() == 20
+    assert np.allclose(context_mixing._summed(table, sums), [3999, 3999, 2666] * 50, rtol=1e-12)
+    assert not len(context_mixing._summed(table.where("n < 0"), sums))
+
+
 def test_contexts_keep_their_own_counts(spark):
     rng = random.Random(4)
     grams = {rng.getrandbits(40) & 0x0303FF03FF: rng.randint(0, 5) for _ in range(20_000)}
