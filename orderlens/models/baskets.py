@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+from itertools import combinations, groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +17,41 @@ from orderlens.session import ensure_checkpoint_dir
 
 SUPPORT_PCT = 2
 CONFIDENCE_PCT = 30
+_SETS_AT_ONCE = 500
+
+Items = tuple[int, ...]
+
+
+def _larger_sets(sets: list[Items]) -> list[Items]:
+    """The sets with one item more whose parts are all among ``sets``."""
+    known, larger = set(sets), []
+    for _, alike in groupby(sorted(sets), key=lambda items: items[:-1]):
+        for one, other in combinations(alike, 2):
+            both = one + other[-1:]
+            if all(part in known for part in combinations(both, len(one))):
+                larger.append(both)
+    return larger
+
+
+def _frequent_sets(baskets: DataFrame, n_items: int, sets: list[Items], least: int) -> dict[Items, int]:
+    """Those of ``sets``, all of one size, that at least ``least`` baskets hold, with how many do."""
+    wanted = np.array(sets)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(wanted), np.int64)
+        for batch in batches:
+            basket = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["items"]).to_numpy())
+            held = np.zeros((n_items, batch.num_rows), bool)
+            held[batch["items"].flatten().to_numpy(), basket] = True
+            held = np.packbits(held, axis=1)
+            for at in range(0, len(wanted), _SETS_AT_ONCE):
+                whole = np.bitwise_and.reduce(held[wanted[at : at + _SETS_AT_ONCE]], axis=1)
+                total[at : at + _SETS_AT_ONCE] += np.bitwise_count(whole).sum(axis=1, dtype=np.int64)
+        yield pa.RecordBatch.from_pydict({"held": pa.array([total])})
+
+    counted = baskets.mapInArrow(count, "held array<long>").select(F.posexplode("held").alias("at", "held"))
+    frequent = counted.groupBy("at").agg(F.sum("held").alias("held")).where(F.col("held") >= least)
+    return {sets[row["at"]]: row["held"] for row in frequent.collect()}
 
 
 def market_basket_rules(
@@ -25,25 +65,36 @@ def market_basket_rules(
     limits are judged in whole numbers of baskets. Without baskets there are no rules.
 
     Baskets keep only products that are frequent enough by themselves; of these there are at
-    most as many as an average basket holds products, times 100 / ``support_pct``.
+    most as many as an average basket holds products, times 100 / ``support_pct``. Sets are
+    counted by size, each size in one pass over the baskets: a larger set can only be frequent
+    if all its parts are. The frequent sets, whose number doesn't grow with the baskets, are
+    kept in the driver's memory.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
+    spark = lines.sparkSession
+    ensure_checkpoint_dir(spark)
     bought = lines.where(F.col(INVOICE_NO).isNotNull() & (F.col(QUANTITY) > 0)).select(INVOICE_NO, STOCK_CODE)
     bought = bought.distinct().checkpoint()
     n_baskets = bought.select(INVOICE_NO).distinct().count()
     least = max(1, -(-n_baskets * support_pct // 100))
-    frequent = bought.groupBy(STOCK_CODE).count().where(F.col("count") >= least).select(STOCK_CODE)
+    frequent = bought.where(F.col(STOCK_CODE).isNotNull()).groupBy(STOCK_CODE).count().where(F.col("count") >= least)
+    products = sorted(tuple(row) for row in frequent.collect())
+    numbers = spark.createDataFrame([(code, i) for i, (code, _) in enumerate(products)], f"{STOCK_CODE} string, item int")
     baskets = (
-        bought.join(frequent, STOCK_CODE, "left_semi")
+        bought.join(F.broadcast(numbers), STOCK_CODE)
         .groupBy(INVOICE_NO)
-        .agg(F.collect_set(STOCK_CODE).alias("items"))
+        .agg(F.collect_list("item").alias("items"))
+        .where(F.size("items") > 1)
         .select("items")
         .checkpoint()
     )
-    # The least support lies half a basket below the limit, where rounding can't reach it.
-    n_left = max(1, baskets.count())
-    sets = FPGrowth(minSupport=max(0.0, least - 0.5) / n_left).fit(baskets).freqItemsets
-    sets = sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets")).checkpoint()
+    found = {(i,): count for i, (_, count) in enumerate(products)}
+    larger = _larger_sets(list(found))
+    while larger:
+        held = _frequent_sets(baskets, len(products), larger, least)
+        found |= held
+        larger = _larger_sets(list(held))
+    rows = [([products[i][0] for i in items], count) for items, count in found.items()]
+    sets = spark.createDataFrame(rows, "items array<string>, baskets long")
 
     rules = sets.where(F.size("items") > 1).select("items", "baskets", F.explode("items").alias("consequent"))
     rules = rules.withColumn("others", F.array_remove("items", F.col("consequent")))

@@ -59,6 +59,15 @@ def test_basket_rules_equal_a_plain_search(spark, data_root):
     same_rules(baskets.market_basket_rules(lines, 4), plain_rules(rows, 4, baskets.CONFIDENCE_PCT))
 
 
+def test_sets_are_counted_over_all_batches_of_baskets(spark):
+    held = spark.range(0, 25_000, 1, 2).selectExpr("CASE WHEN id % 5 = 0 THEN array(0, 2, 1) ELSE array(2, 0) END items")
+    pairs = baskets._larger_sets([(0,), (1,), (2,)])
+    found = baskets._frequent_sets(held, 3, pairs, 5_000)
+    assert found == {(0, 1): 5_000, (0, 2): 25_000, (1, 2): 5_000}
+    assert baskets._larger_sets(list(found)) == [(0, 1, 2)]
+    assert baskets._frequent_sets(held, 3, pairs, 5_001) == {(0, 2): 25_000}
+
+
 def test_basket_limits_include_equality(spark):
     # 100 baskets: two hold a and b, so support is 2 % and confidence for b 2 of 5 or 2 of 7.
     rows = [(str(i), "a", 1, 0, 1) for i in range(5)] + [(str(i), "b", 1, 0, 1) for i in range(3, 10)]
