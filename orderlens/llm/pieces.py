@@ -13,12 +13,14 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from ahocorasick import Automaton
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -26,9 +28,10 @@ from orderlens.llm.frames import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-_CACHED_CHUNKS = 800_000
+_CACHED_CHUNKS = 300_000
 _CACHED_PAIRS = 1_000_000
 _LONGEST_CACHED = 64
+_CHUNK = 1 << 21
 
 
 class PieceTransducer:
@@ -165,29 +168,20 @@ def _transducer(model: bytes) -> PieceTransducer:
     return _compiled[model]
 
 
-def encode_column(text: Column, model: bytes) -> Column:
-    """Piece ids of a string column; null and empty texts give no ids."""
-
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        packed = [_transducer(model).encode(t) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        values = pa.array(np.frombuffer(b"".join(packed), np.int32))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-
-    return ids(text.cast("binary"))
-
-
-def decode_column(ids: Column, model: bytes) -> Column:
-    """The texts of a column of piece ids; null gives an empty text."""
-
-    @F.arrow_udf("binary")
-    def texts(batch: pa.Array) -> pa.Array:
-        values, transducer = batch.values.to_numpy(), _transducer(model)
-        ends = batch.offsets.to_numpy()
-        return pa.array([transducer.decode(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.binary())
-
-    return texts(ids).cast("string")
+def _encoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    """Piece ids of each text and whether they decode to it, for a few megabytes of texts at a time."""
+    transducer = _transducer(model)
+    for whole in batches:
+        ends = np.cumsum(pc.binary_length(whole["text"]).to_numpy())
+        starts = np.flatnonzero(np.diff(ends // _CHUNK, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], whole.num_rows], strict=False):
+            batch = whole.slice(start, end - start)
+            texts = batch["text"].to_pylist()
+            ids = [np.frombuffer(transducer.encode(t), np.int32) for t in texts]
+            restored = [transducer.decode(i) == t for i, t in zip(ids, texts, strict=True)]
+            places = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            columns = [batch["doc_id"], pa.ListArray.from_arrays(places, pa.array(np.concatenate(ids))), pa.array(restored)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "restored"])
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -203,14 +197,10 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     empty and has no tokens; repeated rows and null ids are kept; other columns are
     ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", text.alias("text"), encode_column(text, model).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (decode_column(F.col("ids"), model) == F.col("text")).alias("restored"),
-    )
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    encoded = texts.mapInArrow(lambda batches: _encoded(batches, model), f"doc_id {doc_id}, ids array<int>, restored boolean")
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "restored")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -101,6 +102,19 @@ def test_pieces_equal_the_models_own_and_decode(spark):
         assert row.restored and row.ids == own.encode(texts[row.doc_id]), texts[row.doc_id]
 
 
+def test_long_batches_are_encoded_once_and_in_parts(monkeypatch):
+    seen = []
+    encode = pieces.PieceTransducer.encode
+    monkeypatch.setattr(pieces.PieceTransducer, "encode", lambda self, text: seen.append(text) or encode(self, text))
+    monkeypatch.setattr(pieces, "_CHUNK", 1000)
+    texts = [b"word " * n for n in (0, 10, 500, 3, 0, 90, 90, 90)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(8)), "text": texts})
+    parts = list(pieces._encoded([batch, batch.slice(0, 0)], pieces.read_model()))
+    assert seen == texts and len(parts) == 3
+    assert [i for part in parts for i in part["doc_id"].to_pylist()] == list(range(8))
+    assert all(r for part in parts for r in part["restored"].to_pylist())
+
+
 def test_license_places_match_a_word_by_word_search(spark):
     rng = random.Random(9)
     words = ["CC", "by", "general", "Public", "license", "all", "rights", "reserved", "é", "x"]
