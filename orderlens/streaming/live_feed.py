@@ -53,6 +53,9 @@ from orderlens.schema import (
 from orderlens.streaming.file_feed import FILE_COLUMNS, FILE_SCHEMA, new_files, rewritten_files
 
 EVENTS_PER_FILE = 500_000
+EVENTS_PER_TASK = 50_000
+MOST_EVENTS_PER_TASK = 1_000_000
+UNSORTED_TASKS = 200  # to more tasks than this, Spark sorts all rows before it deals them out
 LIVE_LINE_COLUMNS = (
     "event_id",
     "arrival_time",
@@ -102,6 +105,11 @@ def _tables(store: str) -> dict[str, str]:
     }
 
 
+def _task_count(events: int) -> int:
+    """Over how many tasks to deal ``events`` rows, so that neither side has to sort on disk."""
+    return max(min(events // EVENTS_PER_TASK + 1, UNSORTED_TASKS), events // MOST_EVENTS_PER_TASK)
+
+
 def process_batch(batch: DataFrame, batch_id: int | str, store: str) -> None:
     """Ingest one micro-batch of line events into the tables under ``store``."""
     spark = batch.sparkSession
@@ -115,12 +123,15 @@ def process_batch(batch: DataFrame, batch_id: int | str, store: str) -> None:
     seen = seen.filter(F.col("event_date").isin([d for d in dates if d]) | F.col("event_date").isNull())
 
     # All deliveries of an event have its date, so one shuffle by date finds the copies and
-    # lays out the files. Large dates are dealt over several tasks by event.
+    # lays out the files. Large dates are dealt over several tasks by event. The number of
+    # tasks follows the events, so that each can sort its share in memory.
     content = F.struct(*[c for c in LINE_EVENT_SCHEMA.fieldNames() if c != "event_id"])
     new = events.select("event_id", "event_date", "arrival_time", content.alias("_e"), F.lit(False).alias("_known"))
     known = seen.select("event_id", "event_date", F.lit(None), F.lit(None), F.lit(True))
     part = F.pmod(F.xxhash64("event_id"), F.lit(max(dates.values(), default=0) // EVENTS_PER_FILE + 1))
-    deliveries = new.union(known).withColumn("_part", part).repartition("event_date", "_part")
+    n_seen = seen.count()
+    tasks = _task_count(sum(dates.values()) + n_seen)
+    deliveries = new.union(known).withColumn("_part", part).repartition(tasks, "event_date", "_part")
     events_once = deliveries.groupBy("event_date", "_part", "event_id").agg(
         F.min_by("_e", "arrival_time").alias("_e"), F.max("_known").alias("_known")
     )
@@ -138,7 +149,7 @@ def process_batch(batch: DataFrame, batch_id: int | str, store: str) -> None:
         line_amount().cast(LINE_AMOUNT_TYPE).alias(TOTAL_AMOUNT),
         "event_date",
     )
-    if not seen.isEmpty():
+    if n_seen:
         first = batch.groupBy("event_id").agg(F.min("arrival_time").alias("arrival_time"))
         earlier = first.join(seen.select("event_id", F.col("arrival_time").alias("_seen")), "event_id")
         save_batch(earlier.filter("arrival_time < _seen").select(*ARRIVAL_SCHEMA.names), tables["arrivals"], bid)

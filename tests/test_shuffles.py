@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from orderlens.operators.products import repeat_driver_products
 from orderlens.operators.quality import duplicate_line_report
 from orderlens.schema import LINE_EVENT_SCHEMA, ORDER_LINE_SCHEMA
+from orderlens.streaming import live_feed
 from orderlens.streaming.live_feed import live_churn_status, live_lines, process_batch
 
 
@@ -40,6 +42,19 @@ def test_a_batch_of_events_is_read_whole_once(spark, workdir):
     assert live_churn_status(spark, workdir).count() == 9
 
 
+def test_a_large_batch_is_sorted_by_many_tasks(spark, workdir, monkeypatch):
+    """Made-up events of 60 days; files are named after the tasks that wrote them."""
+    monkeypatch.setattr(live_feed, "EVENTS_PER_TASK", 10, raising=False)
+    day = F.lit(dt.datetime(2024, 5, 1)) + F.make_dt_interval((F.col("id") % 60).cast("int"))
+    values = {"event_id": F.col("id"), "event_time": day, "arrival_time": day}
+    columns = [values.get(f.name, F.lit("1")).cast(f.dataType).alias(f.name) for f in LINE_EVENT_SCHEMA.fields]
+    process_batch(spark.range(240).select(*columns), 0, workdir)
+    files = [f.name for f in Path(workdir, "lines").rglob("part-*.parquet")]
+    assert len(files) == 60
+    assert len({name.split("-")[1] for name in files}) > 10
+    assert live_lines(spark, workdir).count() == 240
+
+
 def test_repeated_lines_are_brought_together_once(spark):
     lines = spark.createDataFrame([], ORDER_LINE_SCHEMA)
     assert _plan(duplicate_line_report(lines)).count("Exchange hashpartitioning") == 1
