@@ -14,6 +14,10 @@ from orderlens.functions.money import as_money, line_amount, ratio_double, round
 from orderlens.operators.sqltext import AMOUNT, round_div
 from orderlens.schema import CUSTOMER_ID, DESCRIPTION, INVOICE_DATE, INVOICE_NO, QUANTITY, STOCK_CODE
 
+LINES_PER_TASK = 500_000
+MOST_LINES_PER_TASK = 2_000_000
+UNSORTED_TASKS = 200  # to more tasks than this, Spark sorts all lines before it deals them out
+
 
 def single_order_customers(lines: DataFrame) -> DataFrame:
     """Identified customers with exactly one distinct non-NULL invoice."""
@@ -63,11 +67,14 @@ def repeat_driver_products(lines: DataFrame, min_customers: int = 20, n: int = 1
     """Products whose buyers place the most distinct orders per buyer.
 
     Lines are brought together by customer and by invoice before pairs with a product are
-    told apart, so no task has to remember the pairs of all the files it reads.
+    told apart, so no task has to remember the pairs of all the files it reads. The number of
+    tasks follows the lines, not their bytes: lines compress well, and pairs in memory don't.
     """
+    n_lines = lines.count()
+    tasks = max(min(n_lines // LINES_PER_TASK + 1, UNSORTED_TASKS), n_lines // MOST_LINES_PER_TASK)
 
     def distinct_per_product(column: str, name: str) -> DataFrame:
-        pairs = lines.where(F.col(column).isNotNull()).select(DESCRIPTION, column).repartition(column).distinct()
+        pairs = lines.where(F.col(column).isNotNull()).select(DESCRIPTION, column).repartition(tasks, column).distinct()
         return pairs.groupBy(DESCRIPTION).agg(F.count(F.lit(1)).alias(name))
 
     buyers = distinct_per_product(CUSTOMER_ID, "unique_customers").filter(F.col("unique_customers") >= min_customers)

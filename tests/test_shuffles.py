@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from orderlens.operators import products
 from orderlens.operators.products import repeat_driver_products
 from orderlens.operators.quality import duplicate_line_report
 from orderlens.schema import LINE_EVENT_SCHEMA, ORDER_LINE_SCHEMA
@@ -63,3 +65,10 @@ def test_repeated_lines_are_brought_together_once(spark):
 def test_products_are_paired_with_buyers_after_the_shuffle(spark):
     lines = spark.createDataFrame([], ORDER_LINE_SCHEMA)
     assert "Expand" not in _plan(repeat_driver_products(lines))
+
+
+def test_more_lines_are_paired_with_buyers_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(products, "LINES_PER_TASK", 10, raising=False)
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in ORDER_LINE_SCHEMA.fields]
+    plan = _plan(repeat_driver_products(spark.range(120).select(*columns).withColumn("customer_id", F.rand().cast("long"))))
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, 13\)", plan)
