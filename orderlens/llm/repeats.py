@@ -13,13 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.frames import join_split, read_table, stored_table
-from orderlens.llm.neighbours import packed, unpacked
+from orderlens.llm.neighbours import packed
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 50
@@ -108,7 +108,7 @@ def suffix_array(codes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndar
         key = key << np.uint64(9) | padded[i : len(codes) + i]
     while True:
         order = np.argsort(key, kind="stable")
-        rank = np.empty(len(codes), np.int64)
+        rank = np.empty(len(codes), np.int32)
         rank[order] = np.cumsum(np.concatenate([[1], np.diff(key[order]) != 0]))
         levels.append((size, rank))
         if rank[order[-1]] == len(codes):
@@ -309,33 +309,39 @@ def cut_ranges(
 
 
 def _cut_column(text: Column, found: Column, whole_characters: bool) -> Column:
-    """A struct of ``kept`` and ``n_spans``; both null where ``found`` has no ranges."""
+    """A struct of ``kept`` and ``n_spans`` for a column made by :func:`packed`.
 
-    @F.pandas_udf("kept binary, n_spans long")
-    def cut(texts: pd.Series, *bounds: pd.Series) -> pd.DataFrame:
-        rows = [
-            (None, None) if t is None else cut_ranges(t, zip(a, b, strict=True), zip(c, d, strict=True), whole_characters)
-            for t, a, b, c, d in zip(texts, *bounds, strict=True)
-        ]
-        return pd.DataFrame({"kept": [r[0] for r in rows], "n_spans": pd.array([r[1] for r in rows], "Int64")})
+    One step unpacks texts and cuts them: Spark gives each Python step of a task a process
+    of its own, and keeps it for later tasks.
+    """
+
+    @F.arrow_udf("kept binary, n_spans long")
+    def cut(texts: pa.Array, *bounds: pa.Array) -> pa.Array:
+        read = zstandard.ZstdDecompressor().decompress
+        kept, n_spans = [], []
+        for data, *ends in zip(texts, *bounds, strict=True):
+            a, b, c, d = (x.as_py() or () for x in ends)
+            rest, n = cut_ranges(read(data.as_py()), zip(a, b, strict=True), zip(c, d, strict=True), whole_characters)
+            kept.append(rest)
+            n_spans.append(n)
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(n_spans, pa.int64())], ["kept", "n_spans"])
 
-    bounds = [found[name][end] for name in ("ranges", "firsts") for end in ("start", "end")]
-    return cut(F.when(found["ranges"].isNotNull(), text), *bounds)
+    return cut(text, *[found[name][end] for name in ("ranges", "firsts") for end in ("start", "end")])
 
 
 def _with_cut(docs: DataFrame, keep_first: bool, whole_characters: bool) -> DataFrame:
-    """``docs`` as the struct ``doc``, with its ``text`` in bytes and what :func:`_cut_column` gives."""
+    """``docs`` as the struct ``doc``, with its text's ``n_bytes`` and what :func:`_cut_column` gives."""
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(
         "doc_id", F.hash(text).alias("text_hash"), text.cast("binary").alias("text"), F.struct(*docs.drop("text").columns).alias("doc")
     )
     ranges = repeated_ranges(keyed.select("doc_id", "text_hash", "text"), keep_first)
     # Whole texts move here, which costs least when they are compressed.
-    moved = keyed.withColumn("text", packed(F.col("text")))
+    moved = keyed.withColumn("n_bytes", F.octet_length("text").cast("long")).withColumn("text", packed(F.col("text")))
     same = moved.doc_id.eqNullSafe(ranges.doc_id) & (moved.text_hash == ranges.text_hash)
     found = F.struct("ranges", "firsts").alias("found")
-    joined = moved.join(ranges, same, "left").select("doc", unpacked(F.col("text")).cast("binary").alias("text"), found)
-    return joined.select("doc", "text", _cut_column(F.col("text"), F.col("found"), whole_characters).alias("cut"))
+    joined = moved.join(ranges, same, "left").select("doc", "n_bytes", "text", found)
+    return joined.select("doc", "n_bytes", _cut_column(F.col("text"), F.col("found"), whole_characters).alias("cut"))
 
 
 def measure_repeats(docs: DataFrame) -> DataFrame:
@@ -345,13 +351,12 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
     in any other place too, in the same text or another. Null texts count as empty;
     repeated rows repeat each other's text; other columns are ignored.
     """
-    kept = F.coalesce("cut.kept", "text")
     return _with_cut(docs.select("doc_id", "text"), False, False).select(
         "doc.doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        (F.octet_length("text") - F.octet_length(kept)).cast("long").alias("n_removed"),
-        F.coalesce("cut.n_spans", F.lit(0)).alias("n_spans"),
-        F.sha2(kept, 256).alias("kept_sha256"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("cut.kept")).alias("n_removed"),
+        "cut.n_spans",
+        F.sha2("cut.kept", 256).alias("kept_sha256"),
     )
 
 
@@ -363,7 +368,7 @@ def remove_repeats(docs: DataFrame, keep_first: bool = True) -> DataFrame:
     alike. Every row stays, with an empty text if all of it goes. ``n_chars``, if there, follows
     the new text; null texts become empty.
     """
-    cut = _with_cut(docs, keep_first, True).withColumn("text", F.coalesce("cut.kept", "text").cast("string"))
+    cut = _with_cut(docs, keep_first, True).withColumn("text", F.col("cut.kept").cast("string"))
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return cut.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 

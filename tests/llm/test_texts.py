@@ -58,6 +58,13 @@ def test_repeats_match_a_count_of_all_strings(spark, monkeypatch):
     assert {r[0]: tuple(r[1:]) for r in repeats.measure_repeats(docs).collect()} == want
 
 
+def test_texts_are_unpacked_and_cut_in_one_python_step(spark):
+    docs = spark.range(9).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab"), 150).alias("text"))
+    for found in (repeats.measure_repeats(docs), repeats.remove_repeats(docs)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 2  # texts are packed in the first
+
+
 def _without_later_copies(texts, size=repeats.MIN_BYTES):
     """The bytes left when every string of ``size`` bytes stays where it occurs first."""
     data = [t.encode() for t in texts]
